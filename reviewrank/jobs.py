@@ -14,7 +14,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewrank.plans import catalog as catalog_plans
+from reviewrank.plans import reviews as review_plans
 from reviewrank.plans import search
+from reviewrank.plans import vectors as vector_plans
 from reviewrank.session import checkpoint_dir
 from reviewrank.sources import tables
 
@@ -93,3 +96,148 @@ def recommend_like_review(
     if review_id is None:
         review_id = search.first_valid_review_id(vectors)
     return search.recommend_like_review(vectors, tables.catalog(spark, store), review_id, k, n)
+
+
+# --- catalog ----------------------------------------------------------------------
+
+
+def bayesian_rank(spark: SparkSession, store: str) -> DataFrame:
+    """The whole catalog ranked by Bayesian average, priors from the catalog itself."""
+    return catalog_plans.rank_catalog(tables.catalog(spark, store))
+
+
+def bayesian_rank_by_category(spark: SparkSession, store: str) -> DataFrame:
+    """Catalog ranked within each main category, priors per category."""
+    return catalog_plans.rank_catalog_by_category(tables.catalog(spark, store))
+
+
+def top_products_by_category(spark: SparkSession, store: str, n: int = 5) -> DataFrame:
+    """The n best products of each main category by Bayesian average."""
+    return catalog_plans.rank_catalog_by_category(tables.catalog(spark, store), n=n)
+
+
+def catalog_priors_approx(spark: SparkSession, store: str, accuracy: int = 10_000) -> DataFrame:
+    """Catalog-wide priors estimated with bounded rank error."""
+    return catalog_plans.catalog_priors_approx(tables.catalog(spark, store), accuracy)
+
+
+def flatten_catalog(spark: SparkSession, store: str) -> DataFrame:
+    """Catalog rows in flat display form."""
+    return catalog_plans.flatten_catalog(tables.catalog(spark, store))
+
+
+def dedupe_catalog(spark: SparkSession, store: str) -> DataFrame:
+    """One catalog row per product."""
+    return catalog_plans.dedupe_catalog(tables.catalog(spark, store))
+
+
+def lookup_catalog(spark: SparkSession, store: str, keys: list[str | None] | None = None) -> DataFrame:
+    """Catalog rows for a list of product keys (default: the products behind the first
+    valid search's hits, the way a search looks up its candidates)."""
+    if keys is None:
+        hits = knn_single(spark, store)
+        keys = [r[0] for r in hits.select("parent_asin").distinct().collect()]
+    return catalog_plans.lookup_catalog(tables.catalog(spark, store), keys)
+
+
+def publish_catalog(
+    spark: SparkSession, store: str, table: str = "catalog", path: str | None = None
+) -> DataFrame:
+    """Publish the staged catalog as a named SQL table and read it back by name."""
+    if path is None:
+        path = work_folder(spark, "catalog-table")
+    return catalog_plans.publish_catalog(tables.catalog(spark, store), table, path)
+
+
+def recommend_from_table(
+    spark: SparkSession, store: str, table: str = "catalog", path: str | None = None, k: int = 100
+) -> DataFrame:
+    """Search with every request vector; rank all candidates fetched by key from the
+    published catalog table, in flat display form."""
+    published = publish_catalog(spark, store, table, path)
+    return catalog_plans.recommend_from_table(
+        tables.searches(spark, store), tables.vectors(spark, store), published, k
+    )
+
+
+def validate_catalog_paths(
+    spark: SparkSession, store: str, table: str = "catalog", path: str | None = None, k: int = 100
+) -> DataFrame:
+    """Top five per search through the Parquet catalog and through the SQL table, side by side."""
+    from_files = recommend_batch(spark, store, k, 5)
+    published = publish_catalog(spark, store, table, path)
+    from_table = catalog_plans.recommend_from_table(
+        tables.searches(spark, store), tables.vectors(spark, store), published, k, n=5
+    )
+    return catalog_plans.compare_catalog_paths(from_files, from_table)
+
+
+# --- reviews ----------------------------------------------------------------------
+
+
+def dedupe_reviews(spark: SparkSession, store: str) -> DataFrame:
+    """Each review once, re-deliveries dropped."""
+    return review_plans.dedupe_reviews(tables.reviews(spark, store))
+
+
+def rating_from_reviews(spark: SparkSession, store: str) -> DataFrame:
+    """Per product review count and mean rating, recomputed from reviews."""
+    return review_plans.rating_from_reviews(tables.reviews(spark, store))
+
+
+def rank_from_reviews(spark: SparkSession, store: str) -> DataFrame:
+    """All reviewed products ranked by Bayesian average of recomputed ratings."""
+    return review_plans.rank_from_reviews(tables.reviews(spark, store))
+
+
+def catalog_rating_check(spark: SparkSession, store: str) -> DataFrame:
+    """Shown catalog ratings against ratings recomputed from reviews."""
+    return review_plans.catalog_rating_check(tables.catalog(spark, store), tables.reviews(spark, store))
+
+
+def orphan_products(spark: SparkSession, store: str) -> DataFrame:
+    """Reviewed products that have no catalog row."""
+    return review_plans.orphan_products(tables.reviews(spark, store), tables.catalog(spark, store))
+
+
+def review_text_quality(spark: SparkSession, store: str) -> DataFrame:
+    """Review texts profiled as null, empty, blank or text."""
+    return review_plans.review_text_quality(tables.reviews(spark, store))
+
+
+def reviews_without_vectors(spark: SparkSession, store: str) -> DataFrame:
+    """Reviews with text that still lack a valid stored vector."""
+    return review_plans.reviews_without_vectors(tables.reviews(spark, store), tables.vectors(spark, store))
+
+
+def review_row_range(spark: SparkSession, store: str, start: int = 0, end: int = 50_000) -> DataFrame:
+    """Reviews at positions [start, end) in review_id order (default: the first batch)."""
+    return review_plans.review_row_range(tables.reviews(spark, store), start, end)
+
+
+# --- stored vectors ---------------------------------------------------------------
+
+
+def valid_vectors(spark: SparkSession, store: str) -> DataFrame:
+    """Stored vectors fit for search."""
+    return vector_plans.valid_vectors(tables.vectors(spark, store))
+
+
+def vector_stats(spark: SparkSession, store: str) -> DataFrame:
+    """Per-batch counts of processed, valid, null, wrong-length and non-finite vectors."""
+    return vector_plans.vector_stats(tables.vectors(spark, store))
+
+
+def normalize_vectors(spark: SparkSession, store: str) -> DataFrame:
+    """Valid search vectors scaled to unit length."""
+    return vector_plans.normalize_vectors(tables.searches(spark, store))
+
+
+def read_vector_batches(spark: SparkSession, store: str, batches: list[int] | None = None) -> DataFrame:
+    """Stored vectors of the chosen batches, every batch by default."""
+    return vector_plans.read_vector_batches(tables.vectors(spark, store), batches)
+
+
+def vector_batch_overlaps(spark: SparkSession, store: str) -> DataFrame:
+    """Reviews stored in more than one vector row."""
+    return vector_plans.vector_batch_overlaps(tables.vectors(spark, store))

@@ -58,14 +58,20 @@ def sorted_row_number(
     before = Window.partitionBy(*[F.col(g) for g in groups]).orderBy("_task").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop(
-        "_n"
+    renamed = {g: f"_group{i}" for i, g in enumerate(groups)}
+    offsets = counts.withColumn(
+        "_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))
+    ).select(
+        F.col("_task").alias("_otask"),
+        *[F.col(g).alias(r) for g, r in renamed.items()],
+        "_offset",
+        "_first",
     )
     if counts.count() <= _BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
-    cond = [ranged["_task"] == offsets["_task"]] + [ranged[g].eqNullSafe(offsets[g]) for g in groups]
+    cond = [F.col("_task") == F.col("_otask")] + [
+        F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()
+    ]
     joined = ranged.join(offsets, cond, "inner")
-    number = (offsets["_offset"] + (ranged["_pos"] - offsets["_first"]) + F.lit(start)).cast(
-        "bigint"
-    )
-    return joined.select(*[ranged[c] for c in df.columns], number.alias(name))
+    number = (F.col("_offset") + (F.col("_pos") - F.col("_first")) + F.lit(start)).cast("bigint")
+    return joined.select(*df.columns, number.alias(name))

@@ -136,12 +136,14 @@ def bayesian_rank_by_group(
     With ``n``, ``row_number() <= n`` lets Spark cut every partition to ``n`` rows
     per group before the shuffle; without it the full numbering is skew-safe too.
     """
-    priors = df.groupBy(group).agg(*prior_aggregates(rating, count, q))
+    priors = (
+        df.groupBy(group)
+        .agg(*prior_aggregates(rating, count, q))
+        .withColumnRenamed(group, "_group")
+    )
     if priors.count() <= _BROADCAST_GROUPS:
         priors = F.broadcast(priors)
-    joined = df.join(priors, df[group].eqNullSafe(priors[group]), "inner").select(
-        *[df[c] for c in df.columns], priors["prior_mean"], priors["prior_weight"]
-    )
+    joined = df.join(priors, df[group].eqNullSafe(priors["_group"]), "inner").drop("_group")
     scored = joined.withColumn(
         SCORE, bayes_average(rating, count, F.col("prior_mean"), F.col("prior_weight"))
     ).drop("prior_mean", "prior_weight")
