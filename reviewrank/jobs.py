@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrank.plans import catalog as catalog_plans
+from reviewrank.plans import ingest as ingest_plans
 from reviewrank.plans import reviews as review_plans
 from reviewrank.plans import search
 from reviewrank.plans import vectors as vector_plans
 from reviewrank.session import checkpoint_dir
+from reviewrank.sources import feed as feed_source
 from reviewrank.sources import tables
+from reviewrank.sources.parquet import write_parquet
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
@@ -241,3 +244,59 @@ def read_vector_batches(spark: SparkSession, store: str, batches: list[int] | No
 def vector_batch_overlaps(spark: SparkSession, store: str) -> DataFrame:
     """Reviews stored in more than one vector row."""
     return vector_plans.vector_batch_overlaps(tables.vectors(spark, store))
+
+
+# --- feed and ingestion -----------------------------------------------------------
+
+
+def ingest_reviews(
+    spark: SparkSession, store: str, path: str | None = None, rows_per_shard: int = 7_000_000
+) -> DataFrame:
+    """Raw reviews into a Parquet store of range shards; returns the store read back."""
+    path = path or work_folder(spark, "review-shards")
+    return ingest_plans.ingest_reviews(tables.reviews(spark, store), path, rows_per_shard)
+
+
+def shard_manifest(
+    spark: SparkSession, store: str, path: str | None = None, rows_per_shard: int = 7_000_000
+) -> DataFrame:
+    """Rows and id ranges of each shard of the review store that ingestion writes."""
+    return ingest_plans.shard_manifest(ingest_reviews(spark, store, path, rows_per_shard))
+
+
+def ingest_catalog(
+    spark: SparkSession, store: str, path: str | None = None, quarantine_path: str | None = None
+) -> DataFrame:
+    """The raw catalog feed parsed into Parquet, bad lines set aside."""
+    path = path or work_folder(spark, "catalog-feed")
+    quarantine_path = quarantine_path or work_folder(spark, "catalog-feed-quarantine")
+    return ingest_plans.ingest_catalog(tables.feed(spark, store), path, quarantine_path)
+
+
+def quarantine_feed_lines(spark: SparkSession, store: str) -> DataFrame:
+    """Feed lines the catalog ingest sets aside, with the reason."""
+    return feed_source.quarantined_lines(tables.feed(spark, store))
+
+
+def infer_feed_schema(spark: SparkSession, store: str, sample_rows: int = 150_000) -> DataFrame:
+    """The catalog schema inferred from the leading feed lines."""
+    return feed_source.schema_rows(tables.feed(spark, store), sample_rows)
+
+
+def feed_schema_drift(spark: SparkSession, store: str) -> DataFrame:
+    """Feed fields the catalog schema lacks."""
+    return feed_source.schema_drift(tables.feed(spark, store))
+
+
+def catalog_changes(spark: SparkSession, store: str) -> DataFrame:
+    """Which products the feed would add, change or leave unchanged."""
+    return ingest_plans.catalog_changes(tables.catalog(spark, store), tables.feed(spark, store))
+
+
+def upsert_catalog(spark: SparkSession, store: str, table_path: str | None = None) -> DataFrame:
+    """Merge the feed into the catalog table in place (staged from product_records when
+    no table path is given) and return the merged table."""
+    if table_path is None:
+        table_path = work_folder(spark, "catalog")
+        write_parquet(tables.catalog(spark, store), table_path)
+    return ingest_plans.upsert_catalog(spark, table_path, tables.feed(spark, store))
