@@ -14,7 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewrank.functions.encoders import MODEL_NAME, OnnxSentenceEncoder, SentenceTransformerEncoder
 from reviewrank.plans import catalog as catalog_plans
+from reviewrank.plans import embedding as embedding_plans
 from reviewrank.plans import ingest as ingest_plans
 from reviewrank.plans import reviews as review_plans
 from reviewrank.plans import search
@@ -300,3 +302,71 @@ def upsert_catalog(spark: SparkSession, store: str, table_path: str | None = Non
         table_path = work_folder(spark, "catalog")
         write_parquet(tables.catalog(spark, store), table_path)
     return ingest_plans.upsert_catalog(spark, table_path, tables.feed(spark, store))
+
+
+# --- embedding --------------------------------------------------------------------
+
+
+def embed_reviews_hashing(spark: SparkSession, store: str, dim: int = 384) -> DataFrame:
+    """Every review text as a unit hashing vector (the lexical stand-in encoder)."""
+    return embedding_plans.embed_reviews_hashing(tables.reviews(spark, store), dim)
+
+
+def embed_queries_hashing(spark: SparkSession, store: str, dim: int = 384) -> DataFrame:
+    """Every search text as hashing token counts, not normalised."""
+    return embedding_plans.embed_queries_hashing(tables.searches(spark, store), dim)
+
+
+def recommend_text_hashing(spark: SparkSession, store: str, k: int = 100, n: int = 5) -> DataFrame:
+    """Text search end to end with the hashing encoder on reviews and searches."""
+    return embedding_plans.recommend_text_hashing(
+        tables.searches(spark, store), tables.reviews(spark, store), tables.catalog(spark, store), k, n
+    )
+
+
+def sentence_encoder(spark: SparkSession):
+    """The all-MiniLM-L6-v2 encoder factory configured for this session.
+
+    ``spark.reviewrank.encoder.onnxDir`` names a folder (reachable from every
+    executor) with an ONNX export of the model and its ``tokenizer.json``; without it
+    the sentence-transformers package loads the model by name on the executors.
+    """
+    onnx_dir = spark.conf.get("spark.reviewrank.encoder.onnxDir", None)
+    if onnx_dir:
+        return OnnxSentenceEncoder(onnx_dir)
+    return SentenceTransformerEncoder(spark.conf.get("spark.reviewrank.encoder.model", MODEL_NAME))
+
+
+def embed_reviews(spark: SparkSession, store: str, path: str | None = None, encoder=None) -> DataFrame:
+    """Every review text embedded with the sentence model into batches of 50,000 rows."""
+    path = path or work_folder(spark, "review-vectors")
+    return embedding_plans.embed_reviews(
+        tables.reviews(spark, store), encoder or sentence_encoder(spark), path
+    )
+
+
+def embed_review_batch(
+    spark: SparkSession, store: str, b: int = 0, path: str | None = None, encoder=None
+) -> DataFrame:
+    """One 50,000-row batch embedded with the sentence model, overwriting only that batch."""
+    path = path or work_folder(spark, "review-vectors")
+    return embedding_plans.embed_review_batch(
+        tables.reviews(spark, store), encoder or sentence_encoder(spark), path, b
+    )
+
+
+def embed_queries(spark: SparkSession, store: str, encoder=None) -> DataFrame:
+    """Every search text embedded with the sentence model, not normalised."""
+    return embedding_plans.embed_queries(tables.searches(spark, store), encoder or sentence_encoder(spark))
+
+
+def recommend_text(spark: SparkSession, store: str, encoder=None, k: int = 100, n: int = 5) -> DataFrame:
+    """Top n products per search text, encoded with the sentence model."""
+    return embedding_plans.recommend_text(
+        tables.searches(spark, store),
+        tables.vectors(spark, store),
+        tables.catalog(spark, store),
+        encoder or sentence_encoder(spark),
+        k,
+        n,
+    )

@@ -8,8 +8,8 @@ Plan
 2. Each corpus partition is scanned once per pass by a ``mapInArrow`` kernel that
    keeps, per query, the running ``k`` smallest ``(distance, id)`` pairs. The kernel
    pre-selects with a BLAS inner product and recomputes the survivors' distances
-   directly as the sum of squared differences in double, so ties are broken on exact
-   values. The corpus is never shuffled or collected.
+   directly as the sum of squared differences, accumulated left to right in double,
+   so ties are broken on exact values. The corpus is never shuffled or collected.
 3. The per-partition top-k rows (``partitions x queries x k`` at most) are merged by a
    per-query ``row_number`` window; Spark cuts each partition to ``k`` rows before the
    shuffle (``WindowGroupLimit``).
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewrank.functions.vectors import DIM
+from reviewrank.operators.partitioning import spread
 
 # Queries scored together in one matrix product inside the kernel.
 _QUERY_BLOCK = 128
@@ -113,7 +114,9 @@ def _knn_kernel(query_ids, query_matrix, k, id_col, carry_col, vector_col, dim):
                 else:
                     r, c = np.nonzero(np.ones_like(approx, dtype=bool))
                 diff = x[r] - qb[c]
-                exact = np.einsum("ij,ij->i", diff, diff)
+                # Accumulate left to right, as a sequential sum in double does, so
+                # equal distances of different rows compare equal bit for bit.
+                exact = np.cumsum(diff * diff, axis=1)[:, -1]
                 best.offer(c + lo, exact, ids[r], payload[r])
         if len(best.q):
             yield pa.RecordBatch.from_arrays(
@@ -167,8 +170,10 @@ def exact_knn(
             T.StructField("distance", T.DoubleType()),
         ]
     )
-    scan = corpus.select(
-        F.col(id_col).cast("bigint").alias(id_col), F.col(carry_col).cast("string"), vector
+    scan = spread(
+        corpus.select(
+            F.col(id_col).cast("bigint").alias(id_col), F.col(carry_col).cast("string"), vector
+        )
     )
     qsel = queries.select(F.col(query_id).cast("bigint").alias(query_id), F.col(query_vector))
     n_queries = qsel.count()
