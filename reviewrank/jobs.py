@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrank.functions.encoders import MODEL_NAME, OnnxSentenceEncoder, SentenceTransformerEncoder
+from reviewrank.plans import approx as approx_plans
 from reviewrank.plans import catalog as catalog_plans
 from reviewrank.plans import embedding as embedding_plans
 from reviewrank.plans import ingest as ingest_plans
@@ -370,3 +371,28 @@ def recommend_text(spark: SparkSession, store: str, encoder=None, k: int = 100,
         k,
         n,
     )
+
+
+# --- partitioned and approximate search -------------------------------------------
+
+
+def partition_vectors_kmeans(spark: SparkSession, store: str, k: int = 256) -> DataFrame:
+    """Stored vectors clustered into k groups of nearby vectors."""
+    return approx_plans.partition_vectors_kmeans(tables.vectors(spark, store), k)
+
+
+def knn_approx(spark: SparkSession, store: str, k: int = 100) -> DataFrame:
+    """Approximate k nearest stored vectors per search, from the nearest clusters."""
+    return approx_plans.knn_approx(tables.searches(spark, store), tables.vectors(spark, store), k)
+
+
+def recommend_approx(spark: SparkSession, store: str, k: int = 100, n: int = 5) -> DataFrame:
+    """Top n products per search from the approximate search."""
+    return approx_plans.recommend_approx(
+        tables.searches(spark, store), tables.vectors(spark, store), tables.catalog(spark, store), k, n
+    )
+
+
+def similar_reviews(spark: SparkSession, store: str, k: int = 10) -> DataFrame:
+    """Each embedded review's k most similar other reviews."""
+    return approx_plans.similar_reviews(tables.vectors(spark, store), k)

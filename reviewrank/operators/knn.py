@@ -83,12 +83,37 @@ class _RunningTopK:
         self.q, self.dist, self.ids, self.payload = qa[keep], da[keep], ia[keep], pa_[keep]
 
 
-def _knn_kernel(query_ids, query_matrix, k, id_col, carry_col, vector_col, dim):
-    """Build the per-partition ``mapInArrow`` function for one pass of queries."""
+def _score_block(best, x, qb, q_index, ids, payload, k, qsq_block):
+    """Offer the top ``k`` rows of ``x`` for each query in ``qb`` to ``best``."""
+    n = len(x)
+    kk = min(k, n)
+    xsq = (x * x).sum(axis=1)
+    # Inner-product pre-selection; the constant |q|^2 is left out.
+    approx = xsq[:, None] - 2.0 * (x @ qb.T)
+    if n > kk:
+        kth = np.partition(approx, kk - 1, axis=0)[kk - 1]
+        slack = 1e-9 * (1.0 + xsq.max() + qsq_block)
+        r, c = np.nonzero(approx <= kth + slack)
+    else:
+        r, c = np.nonzero(np.ones_like(approx, dtype=bool))
+    diff = x[r] - qb[c]
+    # Accumulate left to right, as a sequential sum in double does, so equal
+    # distances of different rows compare equal bit for bit.
+    exact = np.cumsum(diff * diff, axis=1)[:, -1]
+    best.offer(q_index[c], exact, ids[r], payload[r])
+
+
+def _knn_kernel(query_ids, query_matrix, k, id_col, carry_col, vector_col, dim, probes=None, cluster_col=None):
+    """Build the per-partition ``mapInArrow`` function for one pass of queries.
+
+    With ``probes`` (cluster -> indices of the queries that search it), each row is
+    scored only against the queries probing its cluster.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         qids = query_ids.value if hasattr(query_ids, "value") else query_ids
         qmat = query_matrix.value if hasattr(query_matrix, "value") else query_matrix
+        lists = probes.value if hasattr(probes, "value") else probes
         nq = len(qids)
         qsq = (qmat * qmat).sum(axis=1)
         best = _RunningTopK(nq, k)
@@ -100,24 +125,23 @@ def _knn_kernel(query_ids, query_matrix, k, id_col, carry_col, vector_col, dim):
                 continue
             ids = batch.column(id_col).to_numpy(zero_copy_only=False)[rows].astype(np.int64)
             payload = np.asarray(batch.column(carry_col).to_pylist(), dtype=object)[rows]
-            xsq = (x * x).sum(axis=1)
-            n = len(rows)
-            kk = min(k, n)
-            for lo in range(0, nq, _QUERY_BLOCK):
-                qb = qmat[lo : lo + _QUERY_BLOCK]
-                # Inner-product pre-selection; the constant |q|^2 is left out.
-                approx = xsq[:, None] - 2.0 * (x @ qb.T)
-                if n > kk:
-                    kth = np.partition(approx, kk - 1, axis=0)[kk - 1]
-                    slack = 1e-9 * (1.0 + xsq.max() + qsq[lo : lo + _QUERY_BLOCK])
-                    r, c = np.nonzero(approx <= kth + slack)
-                else:
-                    r, c = np.nonzero(np.ones_like(approx, dtype=bool))
-                diff = x[r] - qb[c]
-                # Accumulate left to right, as a sequential sum in double does, so
-                # equal distances of different rows compare equal bit for bit.
-                exact = np.cumsum(diff * diff, axis=1)[:, -1]
-                best.offer(c + lo, exact, ids[r], payload[r])
+            if lists is None:
+                for lo in range(0, nq, _QUERY_BLOCK):
+                    block = np.arange(lo, min(lo + _QUERY_BLOCK, nq))
+                    _score_block(best, x, qmat[block], block, ids, payload, k, qsq[block])
+                continue
+            clusters = batch.column(cluster_col).to_numpy(zero_copy_only=False)[rows]
+            order = np.argsort(clusters, kind="stable")
+            values, starts = np.unique(clusters[order], return_index=True)
+            ends = list(starts[1:]) + [len(order)]
+            for cluster, lo, hi in zip(values, starts, ends):
+                queries_here = lists.get(int(cluster))
+                if queries_here is None:
+                    continue
+                seg = order[lo:hi]
+                for qlo in range(0, len(queries_here), _QUERY_BLOCK):
+                    block = queries_here[qlo : qlo + _QUERY_BLOCK]
+                    _score_block(best, x[seg], qmat[block], block, ids[seg], payload[seg], k, qsq[block])
         if len(best.q):
             yield pa.RecordBatch.from_arrays(
                 [
@@ -139,6 +163,43 @@ def _query_arrays(queries: DataFrame, query_id: str, vector: str, dim: int):
     return qids[rows], qmat
 
 
+def _hit_schema(id_col: str, carry_col: str) -> T.StructType:
+    return T.StructType(
+        [
+            T.StructField("query_id", T.LongType()),
+            T.StructField(id_col, T.LongType()),
+            T.StructField(carry_col, T.StringType()),
+            T.StructField("distance", T.DoubleType()),
+        ]
+    )
+
+
+def _query_passes(queries: DataFrame, query_id: str, query_vector: str, max_queries_per_pass: int):
+    """The query table cut into passes of about ``max_queries_per_pass`` rows each."""
+    qsel = queries.select(F.col(query_id).cast("bigint").alias(query_id), F.col(query_vector))
+    n_queries = qsel.count()
+    passes = max(1, math.ceil(n_queries / max_queries_per_pass))
+    if passes == 1:
+        return [qsel]
+    bucket = F.pmod(F.xxhash64(query_id), F.lit(passes))
+    return [qsel.where(bucket == i) for i in range(passes)]
+
+
+def _merge_hits(partial: DataFrame | None, spark, k: int, id_col: str, carry_col: str) -> DataFrame:
+    """Per-query top ``k`` of the per-partition candidates, numbered from 1."""
+    if partial is None:
+        empty = spark.createDataFrame([], _hit_schema(id_col, carry_col))
+        return empty.select(
+            "query_id", F.lit(None).cast("int").alias("hit_rank"), id_col, carry_col, "distance"
+        )
+    w = Window.partitionBy("query_id").orderBy(F.col("distance"), F.col(id_col))
+    return (
+        partial.withColumn("hit_rank", F.row_number().over(w))
+        .where(F.col("hit_rank") <= k)
+        .select("query_id", "hit_rank", id_col, carry_col, "distance")
+    )
+
+
 def exact_knn(
     corpus: DataFrame,
     queries: DataFrame,
@@ -162,46 +223,95 @@ def exact_knn(
     ``min(k, valid rows)`` rows per query.
     """
     spark = corpus.sparkSession
-    out_schema = T.StructType(
-        [
-            T.StructField("query_id", T.LongType()),
-            T.StructField(id_col, T.LongType()),
-            T.StructField(carry_col, T.StringType()),
-            T.StructField("distance", T.DoubleType()),
-        ]
-    )
+    sc = spark.sparkContext
     scan = spread(
         corpus.select(
             F.col(id_col).cast("bigint").alias(id_col), F.col(carry_col).cast("string"), vector
         )
     )
-    qsel = queries.select(F.col(query_id).cast("bigint").alias(query_id), F.col(query_vector))
-    n_queries = qsel.count()
-    passes = max(1, math.ceil(n_queries / max_queries_per_pass))
-    if passes == 1:
-        chunks = [qsel]
-    else:
-        bucket = F.pmod(F.xxhash64(query_id), F.lit(passes))
-        chunks = [qsel.where(bucket == i) for i in range(passes)]
     partial = None
-    for chunk in chunks:
+    for chunk in _query_passes(queries, query_id, query_vector, max_queries_per_pass):
         qids, qmat = _query_arrays(chunk, query_id, query_vector, dim)
         if len(qids) == 0:
             continue
-        sc = spark.sparkContext
+        kernel = _knn_kernel(sc.broadcast(qids), sc.broadcast(qmat), k, id_col, carry_col, vector, dim)
+        part = scan.mapInArrow(kernel, _hit_schema(id_col, carry_col))
+        partial = part if partial is None else partial.unionByName(part)
+    return _merge_hits(partial, spark, k, id_col, carry_col)
+
+
+def probe_lists(
+    qmat: np.ndarray, centres: np.ndarray, sizes: np.ndarray, min_rows: int, min_probes: int
+) -> dict[int, np.ndarray]:
+    """Clusters each query searches: its nearest centres, in order, until they hold at
+    least ``min_rows`` rows and number at least ``min_probes``. Returned inverted, as
+    cluster -> indices of the queries that probe it."""
+    usable = sizes > 0
+    d = (centres * centres).sum(axis=1)[None, :] - 2.0 * (qmat @ centres.T)
+    d[:, ~usable] = np.inf
+    order = np.argsort(d, axis=1, kind="stable")
+    held = np.cumsum(sizes[order], axis=1)
+    need = np.maximum(np.argmax(held >= min_rows, axis=1) + 1, min_probes)
+    need = np.where(held[:, -1] < min_rows, usable.sum(), need)
+    inverted: dict[int, list[int]] = {}
+    for qi in range(len(qmat)):
+        for c in order[qi, : min(int(need[qi]), int(usable.sum()))]:
+            inverted.setdefault(int(c), []).append(qi)
+    return {c: np.asarray(v, dtype=np.int64) for c, v in inverted.items()}
+
+
+def approximate_knn(
+    corpus: DataFrame,
+    queries: DataFrame,
+    centres: np.ndarray,
+    sizes: np.ndarray,
+    k: int = 100,
+    *,
+    cluster_col: str = "cluster",
+    min_rows: int | None = None,
+    min_probes: int | None = None,
+    id_col: str = "review_id",
+    carry_col: str = "parent_asin",
+    vector: str = "embedding",
+    query_id: str = "query_id",
+    query_vector: str = "embedding",
+    dim: int = DIM,
+    max_queries_per_pass: int = 1024,
+) -> DataFrame:
+    """Approximate ``k`` nearest rows per query, searching only the nearest clusters.
+
+    ``corpus`` carries a ``cluster_col`` from a k-means partition with ``centres``
+    and cluster ``sizes``. Each query probes its nearest clusters until they hold at
+    least ``min_rows`` rows (default ``20 k``) and number at least ``min_probes``
+    (default ``max(8, clusters / 64)``); each corpus row is scored only against the
+    queries that probe its cluster, so the work per query shrinks from the whole
+    corpus to the probed clusters. Distances are exact and the output has the same
+    shape as :func:`exact_knn`; rows a query did not probe can be missed.
+    """
+    spark = corpus.sparkSession
+    sc = spark.sparkContext
+    nlist = len(centres)
+    min_rows = min_rows if min_rows is not None else 20 * k
+    min_probes = min_probes if min_probes is not None else max(8, nlist // 64)
+    scan = spread(
+        corpus.select(
+            F.col(id_col).cast("bigint").alias(id_col),
+            F.col(carry_col).cast("string"),
+            vector,
+            F.col(cluster_col).cast("int").alias(cluster_col),
+        )
+    ).sortWithinPartitions(cluster_col)
+    centres = np.nan_to_num(np.asarray(centres, dtype=np.float64))
+    partial = None
+    for chunk in _query_passes(queries, query_id, query_vector, max_queries_per_pass):
+        qids, qmat = _query_arrays(chunk, query_id, query_vector, dim)
+        if len(qids) == 0:
+            continue
+        lists = probe_lists(qmat, centres, np.asarray(sizes), min_rows, min_probes)
         kernel = _knn_kernel(
-            sc.broadcast(qids), sc.broadcast(qmat), k, id_col, carry_col, vector, dim
+            sc.broadcast(qids), sc.broadcast(qmat), k, id_col, carry_col, vector, dim,
+            probes=sc.broadcast(lists), cluster_col=cluster_col,
         )
-        part = scan.mapInArrow(kernel, out_schema)
+        part = scan.mapInArrow(kernel, _hit_schema(id_col, carry_col))
         partial = part if partial is None else partial.unionByName(part)
-    if partial is None:
-        empty = spark.createDataFrame([], out_schema)
-        return empty.select(
-            "query_id", F.lit(None).cast("int").alias("hit_rank"), id_col, carry_col, "distance"
-        )
-    w = Window.partitionBy("query_id").orderBy(F.col("distance"), F.col(id_col))
-    return (
-        partial.withColumn("hit_rank", F.row_number().over(w))
-        .where(F.col("hit_rank") <= k)
-        .select("query_id", "hit_rank", id_col, carry_col, "distance")
-    )
+    return _merge_hits(partial, spark, k, id_col, carry_col)
