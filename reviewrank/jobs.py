@@ -23,6 +23,7 @@ from reviewrank.plans import reviews as review_plans
 from reviewrank.plans import search
 from reviewrank.plans import vectors as vector_plans
 from reviewrank.session import checkpoint_dir
+from reviewrank.streaming import jobs as streams
 from reviewrank.sources import feed as feed_source
 from reviewrank.sources import tables
 from reviewrank.sources.parquet import write_parquet
@@ -396,3 +397,73 @@ def recommend_approx(spark: SparkSession, store: str, k: int = 100, n: int = 5)
 def similar_reviews(spark: SparkSession, store: str, k: int = 10) -> DataFrame:
     """Each embedded review's k most similar other reviews."""
     return approx_plans.similar_reviews(tables.vectors(spark, store), k)
+
+
+# --- streams ----------------------------------------------------------------------
+
+
+def ingest_reviews_stream(
+    spark: SparkSession, store: str, path: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Stream review_records into the review store until drained; return the store."""
+    path = path or work_folder(spark, "review-store")
+    checkpoint = checkpoint or work_folder(spark, "review-store-progress")
+    source = streams.table_stream(spark, store, "review_records", tables.REVIEW_SCHEMA)
+    streams.ingest_reviews_stream(source, path, checkpoint).awaitTermination()
+    return spark.read.parquet(path).select(*tables.REVIEW_COLUMNS)
+
+
+def ingest_feed_stream(
+    spark: SparkSession,
+    store: str,
+    state_root: str | None = None,
+    quarantine_root: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """Stream the catalog feed into a catalog that starts as product_records; return the
+    catalog once the stream has drained."""
+    if state_root is None:
+        state_root = work_folder(spark, "catalog-state")
+        streams.stage_catalog_state(tables.catalog(spark, store), state_root)
+    quarantine_root = quarantine_root or work_folder(spark, "catalog-quarantine")
+    checkpoint = checkpoint or work_folder(spark, "catalog-feed-progress")
+    source = streams.table_stream(spark, store, "product_feed", tables.FEED_SCHEMA)
+    streams.ingest_feed_stream(source, state_root, quarantine_root, checkpoint).awaitTermination()
+    return streams.read_catalog_state(spark, state_root)
+
+
+def recommend_stream(
+    spark: SparkSession,
+    store: str,
+    out_root: str | None = None,
+    checkpoint: str | None = None,
+    k: int = 100,
+    n: int = 5,
+) -> DataFrame:
+    """Answer streamed search requests against the stored vectors and catalog; return
+    all answers once the stream has drained."""
+    out_root = out_root or work_folder(spark, "answers")
+    checkpoint = checkpoint or work_folder(spark, "answers-progress")
+    source = streams.table_stream(spark, store, "search_requests", tables.SEARCH_SCHEMA)
+    streams.recommend_stream(
+        source, tables.vectors(spark, store), tables.catalog(spark, store), out_root, checkpoint, k, n
+    ).awaitTermination()
+    columns = ["query_id", "rank", "bayes_average_rating", *tables.CATALOG_COLUMNS]
+    return streams.read_answers(spark, out_root, columns)
+
+
+def embed_reviews_stream(
+    spark: SparkSession,
+    store: str,
+    path: str | None = None,
+    checkpoint: str | None = None,
+    encoder=None,
+) -> DataFrame:
+    """Stream review_records through the sentence model into the vector store."""
+    path = path or work_folder(spark, "vector-store")
+    checkpoint = checkpoint or work_folder(spark, "vector-store-progress")
+    source = streams.table_stream(spark, store, "review_records", tables.REVIEW_SCHEMA)
+    streams.embed_reviews_stream(
+        source, encoder or sentence_encoder(spark), path, checkpoint
+    ).awaitTermination()
+    return spark.read.parquet(path).select("review_id", "parent_asin", "embedding")
