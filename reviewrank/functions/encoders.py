@@ -80,7 +80,9 @@ def hash_embed(text: Column | str, dim: int = 384, normalize: bool = True) -> Co
 
     Null, empty or token-less text gives null.
     """
-    return _bucket_counts(dim, normalize)(hash_buckets(text, dim))
+    # Non-deterministic in Spark's eyes only: it keeps a filter on the result from
+    # evaluating the UDF a second time.
+    return _bucket_counts(dim, normalize).asNondeterministic()(hash_buckets(text, dim))
 
 
 # --- sentence encoders ------------------------------------------------------------

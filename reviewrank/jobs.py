@@ -64,16 +64,18 @@ def distinct_hit_products(spark: SparkSession, store: str, k: int = 100) -> Data
 
 def candidate_products(spark: SparkSession, store: str, k: int = 100) -> DataFrame:
     """Catalog rows of each search's hit products."""
+    stats: dict = {}
     queries = search.valid_queries(tables.searches(spark, store))
-    hits = search.knn_hits(queries, tables.vectors(spark, store), k)
-    return search.candidate_products(hits, tables.catalog(spark, store), queries.count() * k)
+    hits = search.knn_hits(queries, tables.vectors(spark, store), k, stats=stats)
+    return search.candidate_products(hits, tables.catalog(spark, store), stats["queries"] * k)
 
 
 def rating_priors(spark: SparkSession, store: str, k: int = 100) -> DataFrame:
     """Per search, the two Bayesian priors of its candidates and the counts behind them."""
+    stats: dict = {}
     queries = search.valid_queries(tables.searches(spark, store))
-    hits = search.knn_hits(queries, tables.vectors(spark, store), k)
-    return search.rating_priors(hits, tables.catalog(spark, store), queries.count() * k)
+    hits = search.knn_hits(queries, tables.vectors(spark, store), k, stats=stats)
+    return search.rating_priors(hits, tables.catalog(spark, store), stats["queries"] * k)
 
 
 def recommend(

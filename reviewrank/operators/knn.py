@@ -83,6 +83,34 @@ class _RunningTopK:
         self.q, self.dist, self.ids, self.payload = qa[keep], da[keep], ia[keep], pa_[keep]
 
 
+# Pairs whose exact distance is computed at once: bounds the difference matrix.
+_PAIR_CHUNK = 16_384
+
+
+def _exact_distances(x: np.ndarray, qb: np.ndarray, r: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Sum of squared differences of ``x[r]`` and ``qb[c]``, accumulated left to right.
+
+    Rows holding the same vector (copies of a review, identical texts) share one
+    computation per query, so a wide tie costs one distance, not one per row.
+    """
+    rows = np.unique(r)
+    _, vec_id = np.unique(x[rows], axis=0, return_inverse=True)
+    vid = np.empty(len(x), dtype=np.int64)
+    vid[rows] = vec_id.reshape(-1)
+    first_row = np.empty(vec_id.max() + 1, dtype=np.int64)
+    first_row[vec_id.reshape(-1)] = rows
+    pair = vid[r] * len(qb) + c
+    uniq, back = np.unique(pair, return_inverse=True)
+    ur, uc = first_row[uniq // len(qb)], uniq % len(qb)
+    out = np.empty(len(uniq))
+    for lo in range(0, len(uniq), _PAIR_CHUNK):
+        diff = x[ur[lo : lo + _PAIR_CHUNK]] - qb[uc[lo : lo + _PAIR_CHUNK]]
+        # Accumulate left to right, as a sequential sum in double does, so equal
+        # distances of different rows compare equal bit for bit.
+        out[lo : lo + _PAIR_CHUNK] = np.cumsum(diff * diff, axis=1)[:, -1]
+    return out[back.reshape(-1)]
+
+
 def _score_block(best, x, qb, q_index, ids, payload, k, qsq_block):
     """Offer the top ``k`` rows of ``x`` for each query in ``qb`` to ``best``."""
     n = len(x)
@@ -96,10 +124,7 @@ def _score_block(best, x, qb, q_index, ids, payload, k, qsq_block):
         r, c = np.nonzero(approx <= kth + slack)
     else:
         r, c = np.nonzero(np.ones_like(approx, dtype=bool))
-    diff = x[r] - qb[c]
-    # Accumulate left to right, as a sequential sum in double does, so equal
-    # distances of different rows compare equal bit for bit.
-    exact = np.cumsum(diff * diff, axis=1)[:, -1]
+    exact = _exact_distances(x, qb, r, c)
     best.offer(q_index[c], exact, ids[r], payload[r])
 
 
@@ -157,10 +182,11 @@ def _knn_kernel(query_ids, query_matrix, k, id_col, carry_col, vector_col, dim,
 
 
 def _query_arrays(queries: DataFrame, query_id: str, vector: str, dim: int):
+    """``(ids, matrix, rows fetched)`` of the valid query vectors of a small table."""
     table = queries.select(query_id, vector).toArrow()
     qids = table.column(query_id).to_numpy(zero_copy_only=False).astype(np.int64)
     rows, qmat = _vector_matrix(table.column(vector), dim)
-    return qids[rows], qmat
+    return qids[rows], qmat, table.num_rows
 
 
 def _hit_schema(id_col: str, carry_col: str) -> T.StructType:
@@ -174,15 +200,40 @@ def _hit_schema(id_col: str, carry_col: str) -> T.StructType:
     )
 
 
-def _query_passes(queries: DataFrame, query_id: str, query_vector: str, max_queries_per_pass: int):
-    """The query table cut into passes of about ``max_queries_per_pass`` rows each."""
+def _query_passes(
+    queries: DataFrame,
+    query_id: str,
+    query_vector: str,
+    max_queries_per_pass: int,
+    dim: int,
+    stats: dict | None = None,
+):
+    """The valid query vectors as ``(ids, matrix)`` arrays, in passes of at most about
+    ``max_queries_per_pass`` rows.
+
+    One bounded fetch (``limit(max + 1)``) serves the usual case of a single pass;
+    a larger query table is cut by a hash of the id and fetched pass by pass, so the
+    driver never holds more than one pass. ``stats["queries"]`` receives the number
+    of valid queries.
+    """
     qsel = queries.select(F.col(query_id).cast("bigint").alias(query_id), F.col(query_vector))
-    n_queries = qsel.count()
-    passes = max(1, math.ceil(n_queries / max_queries_per_pass))
-    if passes == 1:
-        return [qsel]
+    qids, qmat, fetched = _query_arrays(
+        qsel.limit(max_queries_per_pass + 1), query_id, query_vector, dim
+    )
+    if fetched <= max_queries_per_pass:
+        if stats is not None:
+            stats["queries"] = len(qids)
+        yield qids, qmat
+        return
+    passes = max(2, math.ceil(qsel.count() / max_queries_per_pass))
     bucket = F.pmod(F.xxhash64(query_id), F.lit(passes))
-    return [qsel.where(bucket == i) for i in range(passes)]
+    total = 0
+    for i in range(passes):
+        qids, qmat, _ = _query_arrays(qsel.where(bucket == i), query_id, query_vector, dim)
+        total += len(qids)
+        yield qids, qmat
+    if stats is not None:
+        stats["queries"] = total
 
 
 def _merge_hits(partial: DataFrame | None, spark, k: int, id_col: str, carry_col: str) -> DataFrame:
@@ -212,6 +263,7 @@ def exact_knn(
     query_vector: str = "embedding",
     dim: int = DIM,
     max_queries_per_pass: int = 1024,
+    stats: dict | None = None,
 ) -> DataFrame:
     """The ``k`` nearest corpus rows of every query by squared L2 distance.
 
@@ -220,7 +272,8 @@ def exact_knn(
     ``query_vector``; invalid query vectors find nothing. Returns
     ``query_id bigint, hit_rank int, <id_col> bigint, <carry_col> string,
     distance double`` with ``hit_rank`` from 1 in ``(distance, id)`` order and
-    ``min(k, valid rows)`` rows per query.
+    ``min(k, valid rows)`` rows per query. ``stats["queries"]`` (if given) receives
+    the number of valid queries, which bounds the result at ``queries x k`` rows.
     """
     spark = corpus.sparkSession
     sc = spark.sparkContext
@@ -230,8 +283,7 @@ def exact_knn(
         )
     )
     partial = None
-    for chunk in _query_passes(queries, query_id, query_vector, max_queries_per_pass):
-        qids, qmat = _query_arrays(chunk, query_id, query_vector, dim)
+    for qids, qmat in _query_passes(queries, query_id, query_vector, max_queries_per_pass, dim, stats):
         if len(qids) == 0:
             continue
         kernel = _knn_kernel(sc.broadcast(qids), sc.broadcast(qmat), k, id_col, carry_col, vector, dim)
@@ -277,6 +329,7 @@ def approximate_knn(
     query_vector: str = "embedding",
     dim: int = DIM,
     max_queries_per_pass: int = 1024,
+    stats: dict | None = None,
 ) -> DataFrame:
     """Approximate ``k`` nearest rows per query, searching only the nearest clusters.
 
@@ -303,8 +356,7 @@ def approximate_knn(
     ).sortWithinPartitions(cluster_col)
     centres = np.nan_to_num(np.asarray(centres, dtype=np.float64))
     partial = None
-    for chunk in _query_passes(queries, query_id, query_vector, max_queries_per_pass):
-        qids, qmat = _query_arrays(chunk, query_id, query_vector, dim)
+    for qids, qmat in _query_passes(queries, query_id, query_vector, max_queries_per_pass, dim, stats):
         if len(qids) == 0:
             continue
         lists = probe_lists(qmat, centres, np.asarray(sizes), min_rows, min_probes)

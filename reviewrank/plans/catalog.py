@@ -138,11 +138,11 @@ def recommend_from_table(
     table through a pushed-down ``IN`` filter. Every candidate is returned (unless
     ``n`` is given), in flat display form.
     """
-    queries = search.valid_queries(searches)
-    hits = materialize(search.knn_hits(queries, vectors, k))
+    stats: dict = {}
+    hits = materialize(search.knn_hits(search.valid_queries(searches), vectors, k, stats=stats))
     keys = [r[0] for r in hits.select("parent_asin").distinct().collect()]
     fetched = lookup_catalog(table, keys)
-    cands = search.candidate_products(hits, fetched, queries.count() * k)
+    cands = search.candidate_products(hits, fetched, stats["queries"] * k)
     ranked = search.rank_candidates(cands, n)
     return ranked.select("query_id", "rank", SCORE, *[flatten_column(c) for c in CATALOG_COLUMNS])
 

@@ -43,10 +43,12 @@ def recommend_text_hashing(
     dim: int = 384,
 ) -> DataFrame:
     """Text search with the hashing encoder on both sides, then the Bayesian ranking."""
-    corpus = embed_reviews_hashing(reviews, dim).where(F.col("embedding").isNotNull())
+    # Null vectors (no tokens) are skipped by the search itself.
+    corpus = embed_reviews_hashing(reviews, dim)
     queries = embed_queries_hashing(searches, dim).where(F.col("embedding").isNotNull())
-    hits = search.knn_hits(queries, corpus, k, dim)
-    cands = search.candidate_products(hits, catalog, queries.count() * k)
+    stats: dict = {}
+    hits = search.knn_hits(queries, corpus, k, dim, stats)
+    cands = search.candidate_products(hits, catalog, stats["queries"] * k)
     return search.rank_candidates(cands, n)
 
 

@@ -32,8 +32,14 @@ def valid_queries(searches: DataFrame, dim: int = DIM) -> DataFrame:
     return searches.where(is_valid_vector("embedding", dim)).select("query_id", "embedding")
 
 
-def knn_hits(queries: DataFrame, vectors: DataFrame, k: int = K, dim: int = DIM) -> DataFrame:
-    """Exact ``k`` nearest valid review vectors of every query vector."""
+def knn_hits(
+    queries: DataFrame, vectors: DataFrame, k: int = K, dim: int = DIM, stats: dict | None = None
+) -> DataFrame:
+    """Exact ``k`` nearest valid review vectors of every query vector.
+
+    ``stats["queries"]`` receives the number of valid queries, so callers can bound
+    the hit table (queries x k rows) without another pass.
+    """
     return exact_knn(
         vectors.select("review_id", "parent_asin", "embedding"),
         queries,
@@ -41,6 +47,7 @@ def knn_hits(queries: DataFrame, vectors: DataFrame, k: int = K, dim: int = DIM)
         id_col="review_id",
         carry_col="parent_asin",
         dim=dim,
+        stats=stats,
     )
 
 
@@ -134,10 +141,6 @@ def rank_candidates(cands: DataFrame, n: int | None = TOP_N, by: str = "query_id
     )
 
 
-def _bound(queries: DataFrame, k: int) -> int:
-    return queries.count() * k
-
-
 def recommend_batch(
     searches: DataFrame,
     vectors: DataFrame,
@@ -147,9 +150,9 @@ def recommend_batch(
     dim: int = DIM,
 ) -> DataFrame:
     """Top ``n`` products for every search that carries a valid vector."""
-    queries = valid_queries(searches, dim)
-    hits = knn_hits(queries, vectors, k, dim)
-    cands = candidate_products(hits, catalog, _bound(queries, k))
+    stats: dict = {}
+    hits = knn_hits(valid_queries(searches, dim), vectors, k, dim, stats)
+    cands = candidate_products(hits, catalog, stats["queries"] * k)
     return rank_candidates(cands, n)
 
 
