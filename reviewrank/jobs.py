@@ -173,12 +173,14 @@ def validate_catalog_paths(
     spark: SparkSession, store: str, table: str = "catalog", path: str | None = None, k: int = 100
 ) -> DataFrame:
     """Top five per search through the Parquet catalog and through the SQL table, side by side."""
-    from_files = recommend_batch(spark, store, k, 5)
     published = publish_catalog(spark, store, table, path)
-    from_table = catalog_plans.recommend_from_table(
-        tables.searches(spark, store), tables.vectors(spark, store), published, k, n=5
+    return catalog_plans.validate_catalog_paths(
+        tables.searches(spark, store),
+        tables.vectors(spark, store),
+        tables.catalog(spark, store),
+        published,
+        k,
     )
-    return catalog_plans.compare_catalog_paths(from_files, from_table)
 
 
 # --- reviews ----------------------------------------------------------------------

@@ -140,11 +140,35 @@ def recommend_from_table(
     """
     stats: dict = {}
     hits = materialize(search.knn_hits(search.valid_queries(searches), vectors, k, stats=stats))
+    ranked = rank_from_table(hits, table, stats["queries"] * k, n)
+    return ranked.select("query_id", "rank", SCORE, *[flatten_column(c) for c in CATALOG_COLUMNS])
+
+
+def rank_from_table(hits: DataFrame, table: DataFrame, max_hit_rows: int, n: int | None) -> DataFrame:
+    """Rank each search's candidates fetched from ``table`` by the hits' distinct keys.
+
+    ``hits`` should be materialised: its keys are collected (at most ``max_hit_rows``)
+    to become the pushed-down ``IN`` filter, and it is joined again afterwards.
+    """
     keys = [r[0] for r in hits.select("parent_asin").distinct().collect()]
     fetched = lookup_catalog(table, keys)
-    cands = search.candidate_products(hits, fetched, stats["queries"] * k)
-    ranked = search.rank_candidates(cands, n)
-    return ranked.select("query_id", "rank", SCORE, *[flatten_column(c) for c in CATALOG_COLUMNS])
+    cands = search.candidate_products(hits, fetched, max_hit_rows)
+    return search.rank_candidates(cands, n)
+
+
+def validate_catalog_paths(
+    searches: DataFrame, vectors: DataFrame, catalog: DataFrame, table: DataFrame, k: int = search.K
+) -> DataFrame:
+    """Top five per search through the catalog files and through the catalog table.
+
+    One search serves both paths: its hits are written once to the checkpoint folder.
+    """
+    stats: dict = {}
+    hits = materialize(search.knn_hits(search.valid_queries(searches), vectors, k, stats=stats))
+    bound = stats["queries"] * k
+    from_files = search.rank_candidates(search.candidate_products(hits, catalog, bound), search.TOP_N)
+    from_table = rank_from_table(hits, table, bound, search.TOP_N)
+    return compare_catalog_paths(from_files, from_table)
 
 
 def flatten_column(name: str):

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from reviewrank.functions.vectors import DIM, is_valid_vector
 from reviewrank.operators.knn import exact_knn
 from reviewrank.operators.ranking import SCORE, rank_within_queries
+from reviewrank.session import materialize
 from reviewrank.sources.tables import CATALOG_COLUMNS
 
 K = 100
@@ -56,8 +57,11 @@ def attach_reviews(hits: DataFrame, reviews: DataFrame) -> DataFrame:
 
     Only the hit ids are looked up: the review table is semi-joined against the
     broadcast ids before copies are collapsed, so it is never shuffled whole. A hit
-    whose review is missing keeps its row with nulls.
+    whose review is missing keeps its row with nulls. The hits (at most queries x k
+    rows) are written once to the checkpoint folder, as both sides of the join use
+    them.
     """
+    hits = materialize(hits)
     ids = hits.select("review_id").distinct()
     found = (
         reviews.join(F.broadcast(ids), "review_id", "left_semi")
@@ -108,7 +112,12 @@ def candidate_products(
 
 
 def rating_priors(hits: DataFrame, catalog: DataFrame, max_hit_rows: int | None = None) -> DataFrame:
-    """Per search: distinct hit products, candidate rows, rated rows and the two priors."""
+    """Per search: distinct hit products, candidate rows, rated rows and the two priors.
+
+    The hits are written once to the checkpoint folder, since both the product counts
+    and the candidates read them.
+    """
+    hits = materialize(hits)
     cands = candidate_products(hits, catalog, max_hit_rows)
     rating = F.when(~F.isnan("average_rating"), F.col("average_rating"))
     per_query = cands.groupBy("query_id").agg(
