@@ -2,9 +2,10 @@
 
 Plan
 ----
-1. The query vectors are counted and broadcast in passes of at most
-   ``max_queries_per_pass`` rows, so the broadcast never exceeds
-   ``max_queries_per_pass * dim * 8`` bytes however large the query table grows.
+1. Up to ``max_queries_per_pass`` query vectors (about 3 MB at the default) are
+   fetched in one bounded read and broadcast. A larger query table is never pulled
+   through the driver: the search switches to the cluster-pruned exact join of
+   :mod:`reviewrank.operators.selfknn`.
 2. Each corpus partition is scanned once per pass by a ``mapInArrow`` kernel that
    keeps, per query, the running ``k`` smallest ``(distance, id)`` pairs. The kernel
    pre-selects with a BLAS inner product and recomputes the survivors' distances
@@ -20,7 +21,6 @@ hits.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewrank.functions.vectors import DIM
+from reviewrank.functions.vectors import DIM, is_valid_vector
 from reviewrank.operators.partitioning import spread
 
 # Queries scored together in one matrix product inside the kernel.
@@ -200,40 +200,11 @@ def _hit_schema(id_col: str, carry_col: str) -> T.StructType:
     )
 
 
-def _query_passes(
-    queries: DataFrame,
-    query_id: str,
-    query_vector: str,
-    max_queries_per_pass: int,
-    dim: int,
-    stats: dict | None = None,
-):
-    """The valid query vectors as ``(ids, matrix)`` arrays, in passes of at most about
-    ``max_queries_per_pass`` rows.
-
-    One bounded fetch (``limit(max + 1)``) serves the usual case of a single pass;
-    a larger query table is cut by a hash of the id and fetched pass by pass, so the
-    driver never holds more than one pass. ``stats["queries"]`` receives the number
-    of valid queries.
-    """
+def _bounded_queries(queries: DataFrame, query_id: str, query_vector: str, limit: int, dim: int):
+    """``(ids, matrix, fetched)``: the valid query vectors among at most ``limit + 1``
+    rows, fetched in one bounded read; ``fetched > limit`` means the table is larger."""
     qsel = queries.select(F.col(query_id).cast("bigint").alias(query_id), F.col(query_vector))
-    qids, qmat, fetched = _query_arrays(
-        qsel.limit(max_queries_per_pass + 1), query_id, query_vector, dim
-    )
-    if fetched <= max_queries_per_pass:
-        if stats is not None:
-            stats["queries"] = len(qids)
-        yield qids, qmat
-        return
-    passes = max(2, math.ceil(qsel.count() / max_queries_per_pass))
-    bucket = F.pmod(F.xxhash64(query_id), F.lit(passes))
-    total = 0
-    for i in range(passes):
-        qids, qmat, _ = _query_arrays(qsel.where(bucket == i), query_id, query_vector, dim)
-        total += len(qids)
-        yield qids, qmat
-    if stats is not None:
-        stats["queries"] = total
+    return _query_arrays(qsel.limit(limit + 1), query_id, query_vector, dim)
 
 
 def _merge_hits(partial: DataFrame | None, spark, k: int, id_col: str, carry_col: str) -> DataFrame:
@@ -282,13 +253,25 @@ def exact_knn(
             F.col(id_col).cast("bigint").alias(id_col), F.col(carry_col).cast("string"), vector
         )
     )
+    qids, qmat, fetched = _bounded_queries(queries, query_id, query_vector, max_queries_per_pass, dim)
+    if fetched > max_queries_per_pass:
+        # Too many queries to broadcast: search cluster by cluster instead, exactly.
+        from reviewrank.operators.selfknn import clustered_knn
+
+        qsel = queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.col(query_vector))
+        valid = qsel.where(is_valid_vector(query_vector, dim))
+        if stats is not None:
+            stats["queries"] = valid.count()
+        return clustered_knn(
+            scan.where(is_valid_vector(vector, dim)), valid, k, id_col=id_col, carry_col=carry_col,
+            vector=vector, query_vector=query_vector, dim=dim,
+        )
+    if stats is not None:
+        stats["queries"] = len(qids)
     partial = None
-    for qids, qmat in _query_passes(queries, query_id, query_vector, max_queries_per_pass, dim, stats):
-        if len(qids) == 0:
-            continue
+    if len(qids):
         kernel = _knn_kernel(sc.broadcast(qids), sc.broadcast(qmat), k, id_col, carry_col, vector, dim)
-        part = scan.mapInArrow(kernel, _hit_schema(id_col, carry_col))
-        partial = part if partial is None else partial.unionByName(part)
+        partial = scan.mapInArrow(kernel, _hit_schema(id_col, carry_col))
     return _merge_hits(partial, spark, k, id_col, carry_col)
 
 
@@ -355,15 +338,29 @@ def approximate_knn(
         )
     ).sortWithinPartitions(cluster_col)
     centres = np.nan_to_num(np.asarray(centres, dtype=np.float64))
+    qids, qmat, fetched = _bounded_queries(queries, query_id, query_vector, max_queries_per_pass, dim)
+    if fetched > max_queries_per_pass:
+        # Too many queries to broadcast: probe the same clusters from a distributed
+        # query table instead.
+        from reviewrank.operators.selfknn import clustered_knn
+
+        qsel = queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.col(query_vector))
+        valid = qsel.where(is_valid_vector(query_vector, dim))
+        if stats is not None:
+            stats["queries"] = valid.count()
+        return clustered_knn(
+            corpus, valid, k, id_col=id_col, carry_col=carry_col, vector=vector,
+            query_vector=query_vector, dim=dim, exact=False,
+            partition=(corpus, centres, np.asarray(sizes)), min_rows=min_rows, min_probes=min_probes,
+        )
+    if stats is not None:
+        stats["queries"] = len(qids)
     partial = None
-    for qids, qmat in _query_passes(queries, query_id, query_vector, max_queries_per_pass, dim, stats):
-        if len(qids) == 0:
-            continue
+    if len(qids):
         lists = probe_lists(qmat, centres, np.asarray(sizes), min_rows, min_probes)
         kernel = _knn_kernel(
             sc.broadcast(qids), sc.broadcast(qmat), k, id_col, carry_col, vector, dim,
             probes=sc.broadcast(lists), cluster_col=cluster_col,
         )
-        part = scan.mapInArrow(kernel, _hit_schema(id_col, carry_col))
-        partial = part if partial is None else partial.unionByName(part)
+        partial = scan.mapInArrow(kernel, _hit_schema(id_col, carry_col))
     return _merge_hits(partial, spark, k, id_col, carry_col)

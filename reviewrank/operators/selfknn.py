@@ -1,0 +1,296 @@
+"""Exact k nearest neighbours for a query table as large as the corpus.
+
+When every row is a query (or the query table is otherwise too large to broadcast),
+the query side cannot travel through the driver. The corpus is partitioned with
+k-means instead, and the search runs in two phases of cluster-by-cluster block
+scoring:
+
+1. every point searches its nearest clusters, enough to hold several times ``k``
+   rows, which yields a provisional ``k``-th distance ``tau``;
+2. every point then searches each further cluster ``C`` whose lower bound
+   ``(|q - centre_C| - radius_C)^2`` does not exceed ``tau``. By the triangle
+   inequality no unsearched row can be nearer than ``tau``, so the merged top ``k``
+   is exact, ties included.
+
+A (query, cluster) pair travels as one row and the pairs of rows inside a cluster are
+scored in a pandas ``cogroup`` kernel that keeps only each query's top ``k``; pairs
+are never materialised as rows. Clusters larger than ``chunk_rows`` are split into
+member chunks so that no task holds a whole large cluster. The work grows with the
+number of points times the rows of the clusters they search, not with the square of
+the table.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from reviewrank.operators.kmeans import kmeans_assign
+from reviewrank.operators.knn import _RunningTopK, _exact_distances
+from reviewrank.session import materialize
+
+
+def _radii(assigned: DataFrame, centres: np.ndarray, vector: str, cluster_col: str, dim: int) -> np.ndarray:
+    """Largest distance from each cluster's centre to one of its rows (k values back)."""
+    spark = assigned.sparkSession
+    bc = spark.sparkContext.broadcast(centres)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        c = bc.value
+        for batch in batches:
+            x = batch.column(vector).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
+            lab = batch.column(cluster_col).to_numpy(zero_copy_only=False).astype(np.int64)
+            d = np.sqrt(((x - c[lab]) ** 2).sum(axis=1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(lab.astype(np.int32)), pa.array(d)], names=[cluster_col, "r"]
+            )
+
+    schema = T.StructType([T.StructField(cluster_col, T.IntegerType()), T.StructField("r", T.DoubleType())])
+    rows = (
+        assigned.select(cluster_col, vector)
+        .mapInArrow(run, schema)
+        .groupBy(cluster_col)
+        .agg(F.max("r").alias("r"))
+        .collect()
+    )
+    radii = np.zeros(len(centres))
+    for r in rows:
+        radii[r[cluster_col]] = r["r"]
+    return radii
+
+
+def _probe_kernel(plan_bc, vector: str, dim: int, need: int, min_probes: int, phase: int):
+    """Emit ``(query_id, embedding, cluster, chunk)`` for the clusters a point searches.
+
+    Phase 1: the nearest clusters holding at least ``need`` rows (and at least
+    ``min_probes`` clusters). Phase 2: the other clusters whose lower bound does not
+    exceed the point's provisional ``tau``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centres, sizes, radii, chunks = plan_bc.value
+        usable = sizes > 0
+        csq = (centres * centres).sum(axis=1)
+        for batch in batches:
+            emb = batch.column(vector)
+            x = emb.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
+            ids = batch.column("query_id").to_numpy(zero_copy_only=False).astype(np.int64)
+            d2 = np.maximum((x * x).sum(axis=1)[:, None] + csq[None, :] - 2.0 * (x @ centres.T), 0.0)
+            d2[:, ~usable] = np.inf
+            order = np.argsort(d2, axis=1, kind="stable")
+            held = np.cumsum(sizes[order], axis=1)
+            first = np.maximum(np.argmax(held >= need, axis=1) + 1, min_probes)
+            first = np.where(held[:, -1] < need, usable.sum(), first)
+            first = np.minimum(first, usable.sum())
+            if phase == 2:
+                tau = batch.column("tau").to_numpy(zero_copy_only=False).astype(np.float64)
+                lower = np.maximum(np.sqrt(d2) - radii[None, :], 0.0) ** 2
+                allowed = lower <= tau[:, None] * (1.0 + 1e-9) + 1e-12
+            out_q, out_row, out_c = [], [], []
+            for i in range(len(x)):
+                if phase == 1:
+                    picked = order[i, : first[i]]
+                else:
+                    searched = np.zeros(len(centres), dtype=bool)
+                    searched[order[i, : first[i]]] = True
+                    picked = np.nonzero(allowed[i] & ~searched & usable)[0]
+                for c in picked:
+                    for j in range(int(chunks[c])):
+                        out_q.append(ids[i])
+                        out_row.append(i)
+                        out_c.append((int(c), j))
+            if not out_q:
+                continue
+            rows = np.asarray(out_row, dtype=np.int64)
+            cj = np.asarray(out_c, dtype=np.int32).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.asarray(out_q, dtype=np.int64)),
+                    emb.take(pa.array(rows)),
+                    pa.array(cj[:, 0]),
+                    pa.array(cj[:, 1]),
+                ],
+                names=["query_id", vector, "cluster", "chunk"],
+            )
+
+    return run
+
+
+def _score_groups(k: int, dim: int, id_col: str, carry_col: str, vector: str, exclude_self: bool):
+    """Per (cluster, chunk): the top ``k`` member rows of every query (a row never
+    neighbours itself when ``exclude_self``)."""
+
+    def run(queries: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame(
+            {"query_id": pd.Series(dtype="int64"), id_col: pd.Series(dtype="int64"),
+             carry_col: pd.Series(dtype="object"), "distance": pd.Series(dtype="float64")}
+        )
+        if queries.empty or members.empty:
+            return empty
+        q = np.stack(queries[vector].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
+        m = np.stack(members[vector].map(lambda v: np.asarray(v, dtype=np.float64)).to_numpy())
+        qid = queries["query_id"].to_numpy(dtype=np.int64)
+        mid = members[id_col].to_numpy(dtype=np.int64)
+        payload = members[carry_col].to_numpy(dtype=object)
+        msq = (m * m).sum(axis=1)
+        best = _RunningTopK(len(q), k)
+        for lo in range(0, len(q), 256):
+            qb = q[lo : lo + 256]
+            approx = msq[:, None] - 2.0 * (m @ qb.T)
+            if exclude_self:
+                approx[mid[:, None] == qid[None, lo : lo + 256]] = np.inf
+            kk = min(k, len(m))
+            if len(m) > kk:
+                kth = np.partition(approx, kk - 1, axis=0)[kk - 1]
+                slack = 1e-9 * (1.0 + msq.max() + (qb * qb).sum(axis=1))
+                r, c = np.nonzero(approx <= kth + slack)
+            else:
+                r, c = np.nonzero(np.isfinite(approx))
+            if exclude_self:
+                keep = mid[r] != qid[lo + c]
+                r, c = r[keep], c[keep]
+            if len(r) == 0:
+                continue
+            exact = _exact_distances(m, qb, r, c)
+            best.offer(lo + c, exact, mid[r], payload[r])
+        if len(best.q) == 0:
+            return empty
+        return pd.DataFrame(
+            {"query_id": qid[best.q], id_col: best.ids, carry_col: best.payload, "distance": best.dist}
+        )
+
+    return run
+
+
+def _block_scores(
+    probes: DataFrame, members: DataFrame, k: int, dim: int, id_col: str, carry_col: str, vector: str,
+    exclude_self: bool,
+) -> DataFrame:
+    schema = f"query_id bigint, {id_col} bigint, {carry_col} string, distance double"
+    return (
+        probes.groupBy("cluster", "chunk")
+        .cogroup(members.groupBy("cluster", "chunk"))
+        .applyInPandas(_score_groups(k, dim, id_col, carry_col, vector, exclude_self), schema)
+    )
+
+
+def clustered_knn(
+    corpus: DataFrame,
+    queries: DataFrame,
+    k: int,
+    *,
+    exclude_self: bool = False,
+    id_col: str = "review_id",
+    carry_col: str = "parent_asin",
+    vector: str = "embedding",
+    query_vector: str = "embedding",
+    dim: int = 384,
+    nlist: int | None = None,
+    chunk_rows: int = 20_000,
+    min_probes: int = 2,
+    min_rows: int | None = None,
+    seed: int = 17,
+    exact: bool = True,
+    partition: tuple | None = None,
+) -> DataFrame:
+    """Exact ``k`` nearest corpus rows of every query, by cluster-pruned block scoring.
+
+    ``corpus`` holds ``id_col``, ``carry_col`` and a valid ``dim``-vector per row;
+    ``queries`` holds ``query_id`` and a valid ``query_vector``. Returns
+    ``query_id, hit_rank, <id_col>, <carry_col>, distance`` ordered by squared L2
+    (sequential sum in double), ties to the smaller id. With ``exclude_self`` a corpus
+    row whose id equals the query id is never a hit.
+
+    ``exact=False`` stops after the first phase: each query searches only its nearest
+    clusters holding ``min_rows`` rows (default ``4 (k + 1)``), an approximate search.
+    ``partition`` reuses an existing k-means partition ``(rows with a cluster column,
+    centres, sizes)`` instead of training one.
+    """
+    spark = corpus.sparkSession
+    base = corpus.select(F.col(id_col).cast("bigint").alias(id_col), F.col(carry_col).cast("string"), vector)
+    qsel = queries.select(F.col("query_id").cast("bigint").alias("query_id"), F.col(query_vector).alias(vector))
+    n = base.count()
+    out_cols = ["query_id", "hit_rank", id_col, carry_col, "distance"]
+    if n == 0:
+        empty = spark.createDataFrame([], f"query_id bigint, {id_col} bigint, {carry_col} string, distance double")
+        return empty.select("query_id", F.lit(None).cast("int").alias("hit_rank"), id_col, carry_col, "distance")
+    if partition is None:
+        nlist = nlist or max(1, min(4096, int(round(math.sqrt(n)))))
+        assigned, centres, sizes = kmeans_assign(
+            base, k=nlist, vector_col=vector, dim=dim, max_iter=5, polish_rounds=0, seed=seed
+        )
+    else:
+        assigned, centres, sizes = partition
+    centres = np.where(np.isnan(centres), 0.0, centres)
+    radii = _radii(assigned, centres, vector, "cluster", dim)
+    chunks = np.maximum(1, np.ceil(sizes / chunk_rows)).astype(np.int64)
+    plan_bc = spark.sparkContext.broadcast((centres, sizes, radii, chunks))
+    chunk_of = F.element_at(F.array(*[F.lit(int(c)) for c in chunks]), F.col("cluster") + 1)
+    members = assigned.select(
+        "cluster", F.pmod(F.xxhash64(id_col), chunk_of).cast("int").alias("chunk"), id_col, carry_col, vector
+    )
+    probe_schema = T.StructType(
+        [
+            T.StructField("query_id", T.LongType()),
+            T.StructField(vector, T.ArrayType(T.FloatType())),
+            T.StructField("cluster", T.IntegerType()),
+            T.StructField("chunk", T.IntegerType()),
+        ]
+    )
+    want = k
+    need = min_rows if min_rows is not None else 4 * (k + 1)
+    first_probes = qsel.mapInArrow(
+        _probe_kernel(plan_bc, vector, dim, need, min_probes, 1), probe_schema
+    )
+    first = _block_scores(first_probes, members, want, dim, id_col, carry_col, vector, exclude_self)
+    ranked = Window.partitionBy("query_id").orderBy("distance", id_col)
+    if not exact:
+        return (
+            first.withColumn("hit_rank", F.row_number().over(ranked))
+            .where(F.col("hit_rank") <= want)
+            .select(*out_cols)
+        )
+    first = materialize(first)
+    kth = (
+        first.withColumn("_r", F.row_number().over(ranked))
+        .where(F.col("_r") == want)
+        .select("query_id", F.col("distance").alias("tau"))
+    )
+    with_tau = qsel.join(kth, "query_id", "left").select(
+        "query_id", vector, F.coalesce("tau", F.lit(float("inf"))).alias("tau")
+    )
+    second_probes = with_tau.mapInArrow(
+        _probe_kernel(plan_bc, vector, dim, need, min_probes, 2), probe_schema
+    )
+    second = _block_scores(second_probes, members, want, dim, id_col, carry_col, vector, exclude_self)
+    both = first.unionByName(second)
+    return (
+        both.withColumn("hit_rank", F.row_number().over(ranked))
+        .where(F.col("hit_rank") <= want)
+        .select(*out_cols)
+    )
+
+
+def exact_self_knn(
+    points: DataFrame,
+    k: int = 10,
+    *,
+    id_col: str = "review_id",
+    carry_col: str = "parent_asin",
+    vector: str = "embedding",
+    dim: int = 384,
+    **options,
+) -> DataFrame:
+    """Each row's ``k`` nearest other rows; ``points`` holds distinct ids with valid vectors."""
+    queries = points.select(F.col(id_col).alias("query_id"), F.col(vector))
+    return clustered_knn(
+        points, queries, k, exclude_self=True, id_col=id_col, carry_col=carry_col, vector=vector,
+        query_vector=vector, dim=dim, **options,
+    )
