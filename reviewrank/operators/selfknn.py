@@ -36,6 +36,9 @@ from reviewrank.operators.kmeans import kmeans_assign
 from reviewrank.operators.knn import _RunningTopK, _exact_distances
 from reviewrank.session import materialize
 
+# Query rows whose distances to every centre are held at once.
+_PROBE_BLOCK = 1024
+
 
 def _radii(assigned: DataFrame, centres: np.ndarray, vector: str, cluster_col: str, dim: int) -> np.ndarray:
     """Largest distance from each cluster's centre to one of its rows (k values back)."""
@@ -77,48 +80,52 @@ def _probe_kernel(plan_bc, vector: str, dim: int, need: int, min_probes: int, ph
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centres, sizes, radii, chunks = plan_bc.value
         usable = sizes > 0
+        n_usable = int(usable.sum())
         csq = (centres * centres).sum(axis=1)
         for batch in batches:
             emb = batch.column(vector)
-            x = emb.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
             ids = batch.column("query_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            d2 = np.maximum((x * x).sum(axis=1)[:, None] + csq[None, :] - 2.0 * (x @ centres.T), 0.0)
-            d2[:, ~usable] = np.inf
-            order = np.argsort(d2, axis=1, kind="stable")
-            held = np.cumsum(sizes[order], axis=1)
-            first = np.maximum(np.argmax(held >= need, axis=1) + 1, min_probes)
-            first = np.where(held[:, -1] < need, usable.sum(), first)
-            first = np.minimum(first, usable.sum())
-            if phase == 2:
-                tau = batch.column("tau").to_numpy(zero_copy_only=False).astype(np.float64)
-                lower = np.maximum(np.sqrt(d2) - radii[None, :], 0.0) ** 2
-                allowed = lower <= tau[:, None] * (1.0 + 1e-9) + 1e-12
-            out_q, out_row, out_c = [], [], []
-            for i in range(len(x)):
+            tau_all = (
+                batch.column("tau").to_numpy(zero_copy_only=False).astype(np.float64) if phase == 2 else None
+            )
+            x_all = emb.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dim)
+            # Row blocks bound the rows x clusters matrices held at once.
+            for lo in range(0, len(x_all), _PROBE_BLOCK):
+                x = x_all[lo : lo + _PROBE_BLOCK]
+                d2 = np.maximum((x * x).sum(axis=1)[:, None] + csq[None, :] - 2.0 * (x @ centres.T), 0.0)
+                d2[:, ~usable] = np.inf
+                order = np.argsort(d2, axis=1, kind="stable")
+                held = np.cumsum(sizes[order], axis=1)
+                first = np.maximum(np.argmax(held >= need, axis=1) + 1, min_probes)
+                first = np.where(held[:, -1] < need, n_usable, first)
+                first = np.minimum(first, n_usable)
+                near = np.arange(len(centres))[None, :] < first[:, None]
                 if phase == 1:
-                    picked = order[i, : first[i]]
+                    rows, pos = np.nonzero(near)
+                    picked = order[rows, pos]
                 else:
-                    searched = np.zeros(len(centres), dtype=bool)
-                    searched[order[i, : first[i]]] = True
-                    picked = np.nonzero(allowed[i] & ~searched & usable)[0]
-                for c in picked:
-                    for j in range(int(chunks[c])):
-                        out_q.append(ids[i])
-                        out_row.append(i)
-                        out_c.append((int(c), j))
-            if not out_q:
-                continue
-            rows = np.asarray(out_row, dtype=np.int64)
-            cj = np.asarray(out_c, dtype=np.int32).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.asarray(out_q, dtype=np.int64)),
-                    emb.take(pa.array(rows)),
-                    pa.array(cj[:, 0]),
-                    pa.array(cj[:, 1]),
-                ],
-                names=["query_id", vector, "cluster", "chunk"],
-            )
+                    searched = np.zeros_like(near)
+                    np.put_along_axis(searched, order, near, axis=1)
+                    lower = np.maximum(np.sqrt(d2) - radii[None, :], 0.0) ** 2
+                    tau = tau_all[lo : lo + _PROBE_BLOCK]
+                    allowed = (lower <= tau[:, None] * (1.0 + 1e-9) + 1e-12) & ~searched & usable[None, :]
+                    rows, picked = np.nonzero(allowed)
+                if len(rows) == 0:
+                    continue
+                reps = chunks[picked]
+                rows = np.repeat(rows, reps)
+                clusters = np.repeat(picked, reps)
+                starts = np.repeat(np.cumsum(reps) - reps, reps)
+                chunk = np.arange(len(rows)) - starts
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(ids[lo + rows]),
+                        emb.take(pa.array(lo + rows)),
+                        pa.array(clusters.astype(np.int32)),
+                        pa.array(chunk.astype(np.int32)),
+                    ],
+                    names=["query_id", vector, "cluster", "chunk"],
+                )
 
     return run
 

@@ -66,3 +66,21 @@ def test_lookup_catalog_edges(spark, data_dir):
     got = catalog.lookup_catalog(cat, some + some + [None, "missing"])
     assert got.count() == cat.where(cat.parent_asin.isin(some)).count()
     assert catalog.lookup_catalog(cat, []).count() == 0
+
+
+def test_large_query_tables_search_cluster_by_cluster(spark, data_dir):
+    # A pass size of 3 forces the distributed paths used for query tables too large
+    # to broadcast.
+    from reviewrank.operators.knn import approximate_knn, exact_knn
+    from reviewrank.plans import approx, search
+
+    store = f"{data_dir}/sf0.01"
+    vectors = tables.vectors(spark, store)
+    queries = search.valid_queries(tables.searches(spark, store))
+    broadcast = {tuple(r) for r in exact_knn(vectors, queries, 100).collect()}
+    clustered = {tuple(r) for r in exact_knn(vectors, queries, 100, max_queries_per_pass=3).collect()}
+    assert clustered == broadcast
+    assigned, centres, sizes = approx.ivf_index(vectors)
+    found = approximate_knn(assigned, queries, centres, sizes, 100, max_queries_per_pass=3).collect()
+    hits = {(q, r) for q, _, r, _, _ in broadcast}
+    assert len({(row.query_id, row.review_id) for row in found} & hits) >= 0.9 * len(hits)
