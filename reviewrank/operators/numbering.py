@@ -43,9 +43,16 @@ def sorted_row_number(
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(c).asc_nulls_first() for c in partition_by] + [_as_col(c) for c in order_by]
+    # A unique last key lets the range partitioner split rows that tie on the whole
+    # order (copies of one row), however many there are.
+    keys = (
+        [F.col(c).asc_nulls_first() for c in partition_by]
+        + [_as_col(c) for c in order_by]
+        + [F.col("_tiebreak")]
+    )
     ranged = (
-        df.repartitionByRange(n, *keys)
+        df.withColumn("_tiebreak", F.monotonically_increasing_id())
+        .repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_task", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())

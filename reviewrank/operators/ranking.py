@@ -5,8 +5,9 @@ themselves: ``C``, the exact 25th percentile (linear interpolation) of the shown
 ratings, and ``m``, the exact median of the rating counts. NaN ratings count as
 missing. Three shapes of input are handled, each with its own plan:
 
-* many small groups of candidates (one per search): one window per group computes
-  the priors, the score and the rank in a single shuffle;
+* many small groups of candidates (one per search): copies are collapsed with a
+  count, then one window per group computes the weighted priors, the score and the
+  rank;
 * one table ranked as a whole: the priors are two scalars from a global aggregate
   (partial aggregation, no shuffle of rows) and the rank is a skew-safe dense
   numbering;
@@ -57,27 +58,42 @@ def rank_within_queries(
     rating: str = "average_rating",
     count: str = "rating_number",
 ) -> DataFrame:
-    """Score and rank each group of ``by`` (a search's candidates, about ``k`` rows).
+    """Score and rank each group of ``by`` (a search's candidates).
 
     Adds ``rank`` and ``bayes_average_rating``; keeps ``rank <= n`` unless ``n`` is
-    None. The groups are bounded by the search depth, so one window per group is the
-    cheapest plan: priors, score and rank come out of a single shuffle on ``by``.
+    None. Candidate rows sharing a key are copies, so they are first collapsed to one
+    row with a copy count (partially, before the shuffle): however many copies a
+    product has, each search's window holds at most one row per distinct product.
+    The priors are exact percentiles weighted by the copy counts, and the copies come
+    back as consecutive ranks only for the rows that are kept.
     """
+    others = [c for c in candidates.columns if c not in (by, key)]
+    collapsed = candidates.groupBy(by, key).agg(
+        F.first(F.struct(*others)).alias("_row"), F.count(F.lit(1)).alias("_copies")
+    )
+    flat = collapsed.select(by, key, "_copies", *[F.col(f"_row.{c}").alias(c) for c in others])
     whole = Window.partitionBy(by)
-    scored = candidates.withColumn(
+    scored = flat.withColumn(
         SCORE,
         bayes_average(
             rating,
             count,
-            F.percentile(nan_to_null(rating), q).over(whole),
-            F.percentile(F.col(count).cast("double"), 0.5).over(whole),
+            F.percentile(nan_to_null(rating), q, F.col("_copies")).over(whole),
+            F.percentile(F.col(count).cast("double"), 0.5, F.col("_copies")).over(whole),
         ),
     )
     ordered = Window.partitionBy(by).orderBy(*score_order(SCORE, key))
-    ranked = scored.withColumn("rank", F.row_number().over(ordered))
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    first_rank = F.coalesce(F.sum("_copies").over(before), F.lit(0)) + F.lit(1)
+    placed = scored.withColumn("_first", first_rank)
+    copies = F.col("_copies")
     if n is not None:
-        ranked = ranked.where(F.col("rank") <= n)
-    return ranked
+        placed = placed.where(F.col("_first") <= n)
+        copies = F.least(copies, F.lit(n) - F.col("_first") + F.lit(1))
+    expanded = placed.withColumn("_i", F.explode(F.sequence(F.lit(0), copies - F.lit(1))))
+    return expanded.withColumn("rank", (F.col("_first") + F.col("_i")).cast("int")).drop(
+        "_first", "_i", "_copies"
+    )
 
 
 def global_priors(

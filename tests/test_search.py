@@ -111,3 +111,24 @@ def test_result_does_not_depend_on_partitioning(spark, data_dir):
     a = {tuple(r) for r in search.knn_hits(queries, vectors).collect()}
     b = {tuple(r) for r in search.knn_hits(queries, vectors.repartition(13)).collect()}
     assert a == b
+
+
+def test_many_copies_of_one_product_rank_like_brute_force(golden, spark):
+    import pandas as pd
+
+    searches, vectors, _ = golden
+    rows = []
+    for k, (r, n) in RATINGS.items():
+        copies = 200 if k == "B" else (2 if k == "D" else 1)
+        rows += [(k, "cat", f"title {k}", r, n, [], [], "1", [], [], "store", [], "")] * copies
+    catalog = spark.createDataFrame(rows, CATALOG_SCHEMA)
+    got = search.recommend_batch(searches, vectors, catalog, k=100, n=None, dim=2)
+    frame = pd.DataFrame(rows, columns=[f.name for f in CATALOG_SCHEMA.fields])
+    c = frame.average_rating.quantile(0.25)
+    m = frame.rating_number.median()
+    frame["score"] = (frame.average_rating * frame.rating_number + c * m) / (frame.rating_number + m)
+    expected = frame.sort_values(["score", "parent_asin"], ascending=[False, True])
+    assert ranking(got) == [(a, round(s, 6)) for a, s in zip(expected.parent_asin, expected.score)]
+    assert [r.rank for r in got.orderBy("rank").collect()] == list(range(1, len(rows) + 1))
+    top = search.recommend_batch(searches, vectors, catalog, k=100, n=5, dim=2)
+    assert ranking(top) == ranking(got)[:5]
