@@ -285,6 +285,10 @@ def clustered_knn(
     )
 
 
+# Largest table of per-vector answers that is broadcast back to repeated vectors.
+_BROADCAST_GROUPS = 1_000_000
+
+
 def exact_self_knn(
     points: DataFrame,
     k: int = 10,
@@ -295,9 +299,39 @@ def exact_self_knn(
     dim: int = 384,
     **options,
 ) -> DataFrame:
-    """Each row's ``k`` nearest other rows; ``points`` holds distinct ids with valid vectors."""
-    queries = points.select(F.col(id_col).alias("query_id"), F.col(vector))
-    return clustered_knn(
-        points, queries, k, exclude_self=True, id_col=id_col, carry_col=carry_col, vector=vector,
+    """Each row's ``k`` nearest other rows; ``points`` holds distinct ids with valid vectors.
+
+    Rows with identical vectors tie at distance zero and break ties by id, so only the
+    ``k + 1`` smallest ids of a group of identical vectors can be anyone's neighbour.
+    Those representatives are picked with a per-vector ``row_number`` that Spark cuts
+    to ``k + 1`` rows per task before the shuffle, so a vector repeated across a large
+    share of the table never gathers in one task. The search then runs over the
+    representatives only; every other member of a group has the same answer (its own
+    id is not among the representatives), computed once per group and joined back.
+    """
+    base = points.select(F.col(id_col).cast("bigint").alias(id_col), F.col(carry_col).cast("string"), vector)
+    same_vector = Window.partitionBy(vector).orderBy(id_col)
+    reps = materialize(
+        base.withColumn("_r", F.row_number().over(same_vector)).where(F.col("_r") <= k + 1).drop("_r")
+    )
+    rest = base.join(reps.select(id_col), id_col, "left_anti")
+    groups = rest.groupBy(vector).agg(F.min(id_col).alias("query_id"))
+    rep_queries = reps.select(F.col(id_col).alias("query_id"), F.col(vector))
+    own = clustered_knn(
+        reps, rep_queries, k, exclude_self=True, id_col=id_col, carry_col=carry_col, vector=vector,
+        query_vector=vector, dim=dim, **options,
+    )
+    n_groups = groups.count()
+    if n_groups == 0:
+        return own
+    shared = clustered_knn(
+        reps, groups, k, exclude_self=False, id_col=id_col, carry_col=carry_col, vector=vector,
         query_vector=vector, dim=dim, **options,
+    ).withColumnRenamed("query_id", "_group")
+    members = rest.join(groups.withColumnRenamed("query_id", "_group"), vector).select(
+        F.col(id_col).alias("query_id"), "_group"
     )
+    if n_groups * k <= _BROADCAST_GROUPS:
+        shared = F.broadcast(shared)
+    expanded = members.join(shared, "_group").select("query_id", "hit_rank", id_col, carry_col, "distance")
+    return own.unionByName(expanded)

@@ -84,3 +84,21 @@ def test_large_query_tables_search_cluster_by_cluster(spark, data_dir):
     found = approximate_knn(assigned, queries, centres, sizes, 100, max_queries_per_pass=3).collect()
     hits = {(q, r) for q, _, r, _, _ in broadcast}
     assert len({(row.query_id, row.review_id) for row in found} & hits) >= 0.9 * len(hits)
+
+
+def test_similar_rows_with_many_identical_vectors(spark):
+    # Made-up vectors: one vector repeated 300 times, a few others near it.
+    from reviewrank.operators.selfknn import exact_self_knn
+
+    dim = 4
+    rows = [(i, f"P{i % 7}", [1.0, 0.0, 0.0, 0.0]) for i in range(300)]
+    rows += [(1000 + i, "Q", [1.0, 0.1 * (i + 1), 0.0, 0.0]) for i in range(5)]
+    rows += [(2000 + i, "R", [0.0, 0.0, 1.0, 0.01 * i]) for i in range(30)]
+    df = spark.createDataFrame(rows, "review_id bigint, parent_asin string, embedding array<float>")
+    got = exact_self_knn(df, 10, dim=dim, nlist=4).collect()
+    vec = {i: np.asarray(v, dtype=np.float32).astype(np.float64) for i, _, v in rows}
+    want = set()
+    for i in vec:
+        others = sorted(((np.cumsum((vec[i] - vec[j]) ** 2)[-1], j) for j in vec if j != i))[:10]
+        want |= {(i, r + 1, j) for r, (_, j) in enumerate(others)}
+    assert {(r.query_id, r.hit_rank, r.review_id) for r in got} == want
