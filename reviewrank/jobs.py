@@ -54,7 +54,10 @@ def knn_batch(spark: SparkSession, store: str, k: int = 100) -> DataFrame:
 
 def attach_hit_reviews(spark: SparkSession, store: str, k: int = 100) -> DataFrame:
     """Each search's hits with the review behind them, in hit order."""
-    return search.attach_reviews(knn_batch(spark, store, k), tables.reviews(spark, store))
+    stats: dict = {}
+    queries = search.valid_queries(tables.searches(spark, store))
+    hits = search.knn_hits(queries, tables.vectors(spark, store), k, stats=stats)
+    return search.attach_reviews(hits, tables.reviews(spark, store), stats["queries"] * k)
 
 
 def distinct_hit_products(spark: SparkSession, store: str, k: int = 100) -> DataFrame:

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewrank.operators.kmeans import kmeans_assign
+from reviewrank.operators.kmeans import seeded_partition
 from reviewrank.operators.knn import _RunningTopK, _exact_distances
 from reviewrank.session import materialize
 
@@ -203,7 +203,6 @@ def clustered_knn(
     chunk_rows: int = 20_000,
     min_probes: int = 2,
     min_rows: int | None = None,
-    seed: int = 17,
     exact: bool = True,
     partition: tuple | None = None,
 ) -> DataFrame:
@@ -230,9 +229,7 @@ def clustered_knn(
         return empty.select("query_id", F.lit(None).cast("int").alias("hit_rank"), id_col, carry_col, "distance")
     if partition is None:
         nlist = nlist or max(1, min(4096, int(round(math.sqrt(n)))))
-        assigned, centres, sizes = kmeans_assign(
-            base, k=nlist, vector_col=vector, dim=dim, max_iter=5, polish_rounds=0, seed=seed
-        )
+        assigned, centres, sizes = seeded_partition(base, nlist, vector, dim)
     else:
         assigned, centres, sizes = partition
     centres = np.where(np.isnan(centres), 0.0, centres)

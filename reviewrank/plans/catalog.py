@@ -147,11 +147,15 @@ def recommend_from_table(
 def rank_from_table(hits: DataFrame, table: DataFrame, max_hit_rows: int, n: int | None) -> DataFrame:
     """Rank each search's candidates fetched from ``table`` by the hits' distinct keys.
 
-    ``hits`` should be materialised: its keys are collected (at most ``max_hit_rows``)
-    to become the pushed-down ``IN`` filter, and it is joined again afterwards.
+    ``hits`` should be materialised, as it is read twice. Up to 10,000 distinct keys are
+    collected into an ``IN`` filter that reaches the table's scan (or a JDBC
+    ``WHERE``); more keys are semi-joined instead.
     """
-    keys = [r[0] for r in hits.select("parent_asin").distinct().collect()]
-    fetched = lookup_catalog(table, keys)
+    keys = hits.select("parent_asin").where(F.col("parent_asin").isNotNull()).distinct()
+    if keys.count() <= _IN_LIST_LIMIT:
+        fetched = lookup_catalog(table, [r[0] for r in keys.collect()])
+    else:
+        fetched = table.join(keys, "parent_asin", "left_semi").select(*CATALOG_COLUMNS)
     cands = search.candidate_products(hits, fetched, max_hit_rows)
     return search.rank_candidates(cands, n)
 

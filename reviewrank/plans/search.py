@@ -52,19 +52,22 @@ def knn_hits(
     )
 
 
-def attach_reviews(hits: DataFrame, reviews: DataFrame) -> DataFrame:
+def attach_reviews(hits: DataFrame, reviews: DataFrame, max_hit_rows: int | None = None) -> DataFrame:
     """Hits with the rating, title, text, author and date of their review.
 
-    Only the hit ids are looked up: the review table is semi-joined against the
-    broadcast ids before copies are collapsed, so it is never shuffled whole. A hit
+    Only the hit ids are looked up: the review table is semi-joined against the hit
+    ids (broadcast when ``max_hit_rows``, searches x k, is within the broadcast limit)
+    before copies are collapsed. A hit
     whose review is missing keeps its row with nulls. The hits (at most queries x k
     rows) are written once to the checkpoint folder, as both sides of the join use
     them.
     """
     hits = materialize(hits)
     ids = hits.select("review_id").distinct()
+    if max_hit_rows is not None and max_hit_rows <= _BROADCAST_HITS:
+        ids = F.broadcast(ids)
     found = (
-        reviews.join(F.broadcast(ids), "review_id", "left_semi")
+        reviews.join(ids, "review_id", "left_semi")
         .select("review_id", "rating", "title", "text", "user_id", "reviewed_at")
         .dropDuplicates(["review_id"])
     )
