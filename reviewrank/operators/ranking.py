@@ -67,11 +67,9 @@ def rank_within_queries(
     The priors are exact percentiles weighted by the copy counts, and the copies come
     back as consecutive ranks only for the rows that are kept.
     """
-    others = [c for c in candidates.columns if c not in (by, key)]
-    collapsed = candidates.groupBy(by, key).agg(
-        F.first(F.struct(*others)).alias("_row"), F.count(F.lit(1)).alias("_copies")
-    )
-    flat = collapsed.select(by, key, "_copies", *[F.col(f"_row.{c}").alias(c) for c in others])
+    # Copies are equal in every column, so grouping on all of them collapses exactly
+    # the copies, with a hash aggregate (partial before the shuffle).
+    flat = candidates.groupBy(*candidates.columns).agg(F.count(F.lit(1)).alias("_copies"))
     whole = Window.partitionBy(by)
     scored = flat.withColumn(
         SCORE,

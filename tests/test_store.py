@@ -46,3 +46,12 @@ def test_parquet_files_use_zstd_and_bounded_row_groups(spark, data_dir, scratch)
             group = meta.row_group(g)
             assert group.num_rows <= 100_000
             assert group.column(0).compression == "ZSTD"
+
+
+def test_rerun_replaces_the_shard_store(spark, data_dir, scratch):
+    reviews = tables.reviews(spark, f"{data_dir}/sf0.01")
+    path = f"{scratch}/shards"
+    ingest.ingest_reviews(reviews, path, rows_per_shard=2000)
+    again = ingest.ingest_reviews(reviews, path, rows_per_shard=2000)
+    assert again.count() == reviews.count()
+    assert sorted(r.shard for r in again.select("shard").distinct().collect()) == [0, 1, 2]
