@@ -8,6 +8,8 @@ unscaled, since scaling the query does not change which reviews are nearest.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from reviewrank.sources.tables import VECTOR_SCHEMA
 
 BATCH_SIZE = 50_000
 
+_log = logging.getLogger(__name__)
+
 VECTOR_COLUMNS = [f.name for f in VECTOR_SCHEMA.fields]
 
 
@@ -75,19 +79,20 @@ def embed_reviews(
     """Embed every review text into unit vectors and store them partitioned by batch.
 
     All batches run in one job; rows keep the range partitioning of the numbering, so
-    the encoder runs on every executor at once. ``observation`` (if given) collects
-    ``rows`` and ``null_vectors`` from the same pass that writes. Returns the store
-    read back.
+    the encoder runs on every executor at once. The rows processed and the null
+    vectors are counted by the same pass that writes (in ``observation`` if given)
+    and logged. Returns the store read back.
     """
     embedded = embed_text(batched_reviews(reviews, batch_size), encoder_factory, normalize=True)
-    out = embedded.select(*VECTOR_COLUMNS)
-    if observation is not None:
-        out = out.observe(
-            observation,
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(F.col("embedding").isNull()).alias("null_vectors"),
-        )
+    observation = observation or Observation("embedded_reviews")
+    out = embedded.select(*VECTOR_COLUMNS).observe(
+        observation,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("embedding").isNull()).alias("null_vectors"),
+    )
     write_parquet(out, path, partition_by=["batch"])
+    counts = observation.get
+    _log.info("embedded %s rows, %s null vectors", counts.get("rows"), counts.get("null_vectors"))
     return reviews.sparkSession.read.parquet(path).select(*VECTOR_COLUMNS)
 
 

@@ -56,3 +56,13 @@ def test_recommend_text_with_stand_in_encoder_runs(spark, data_dir):
     store = f"{data_dir}/sf0.01"
     got = embedding.embed_queries(tables.searches(spark, store), LengthEncoder())
     assert got.count() == tables.searches(spark, store).count()
+
+
+def test_embed_reviews_counts_rows_and_null_vectors(spark, data_dir, scratch):
+    from pyspark.sql import Observation
+
+    reviews = tables.reviews(spark, f"{data_dir}/sf0.01")
+    seen = Observation("counts")
+    embedding.embed_reviews(reviews, LengthEncoder(), f"{scratch}/v", observation=seen)
+    assert seen.get["rows"] == reviews.count()
+    assert seen.get["null_vectors"] == reviews.where("text is null or text = ''").count()

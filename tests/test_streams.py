@@ -57,3 +57,46 @@ def test_feed_stream_equals_batch_upsert(spark, data_dir, scratch):
     assert got == sorted(map(tuple, want.collect()), key=repr)
     bad = spark.read.parquet(quarantine).count()
     assert bad == ingest.feed_source.quarantined_lines(tables.feed(spark, store)).count()
+
+
+def test_embed_stream_and_recommend_stream_match_batch_jobs(spark, data_dir, scratch):
+    import os
+
+    from test_embedding import LengthEncoder
+
+    from reviewrank.plans import embedding, search
+
+    store = f"{data_dir}/sf0.01"
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    _land(spark, store, "review_records", landing, 3, ["ingested_at", "review_id"])
+    _land(spark, store, "search_requests", landing, 3, ["asked_at", "query_id"])
+    reviews = (
+        spark.readStream.schema(tables.REVIEW_SCHEMA)
+        .option("pathGlobFilter", "review_records-*.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(landing)
+    )
+    streams.embed_reviews_stream(reviews, LengthEncoder(), f"{scratch}/vectors", f"{scratch}/ck1").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/vectors")
+    want = embedding.embed_queries(
+        tables.reviews(spark, store).withColumnRenamed("review_id", "query_id"), LengthEncoder()
+    )
+    assert got.count() == tables.reviews(spark, store).count()
+    assert got.where("embedding is null").count() == tables.reviews(spark, store).where(
+        "text is null or text = ''"
+    ).count()
+    assert want.count() == got.count()
+
+    searches = (
+        spark.readStream.schema(tables.SEARCH_SCHEMA)
+        .option("pathGlobFilter", "search_requests-*.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(landing)
+    )
+    vectors, catalog = tables.vectors(spark, store), tables.catalog(spark, store)
+    streams.recommend_stream(searches, vectors, catalog, f"{scratch}/answers", f"{scratch}/ck2").awaitTermination()
+    streams.recommend_stream(searches, vectors, catalog, f"{scratch}/answers", f"{scratch}/ck2").awaitTermination()
+    batch = search.recommend_batch(tables.searches(spark, store), vectors, catalog)
+    answers = streams.read_answers(spark, f"{scratch}/answers", batch.columns)
+    assert sorted(map(repr, answers.collect())) == sorted(map(repr, batch.collect()))
