@@ -46,3 +46,10 @@ def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
     """Read a written store with ``columns`` in the given order."""
     df = spark.read.parquet(path)
     return df.select(*[F.col(c) for c in columns])
+
+
+def write_vector_batch(df: DataFrame, path: str, batch: int) -> None:
+    """Write ``df`` as batch ``batch`` of a vector store partitioned by ``batch``,
+    replacing that batch only; the files of every other batch stay as they are."""
+    rows = df.withColumn("batch", F.lit(batch).cast("int"))
+    write_parquet(rows, path, partition_by=["batch"], dynamic=True)

@@ -149,3 +149,16 @@ def vectors(spark: SparkSession, store: str) -> DataFrame:
 
 def searches(spark: SparkSession, store: str) -> DataFrame:
     return read_table(spark, store, "search_requests")
+
+
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Reorder and cast ``df`` to ``schema`` by name: missing nullable columns become
+    null, extra columns are dropped, and values that cannot be converted fail."""
+    return df.to(schema)
+
+
+def relabel(df: DataFrame, names: list[str]) -> DataFrame:
+    """Rename the columns by position; the number of names must match exactly."""
+    if len(names) != len(df.columns):
+        raise ValueError(f"{len(names)} names for {len(df.columns)} columns")
+    return df.toDF(*names)

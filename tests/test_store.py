@@ -55,3 +55,29 @@ def test_rerun_replaces_the_shard_store(spark, data_dir, scratch):
     again = ingest.ingest_reviews(reviews, path, rows_per_shard=2000)
     assert again.count() == reviews.count()
     assert sorted(r.shard for r in again.select("shard").distinct().collect()) == [0, 1, 2]
+
+
+def test_write_vector_batch_leaves_other_batches(spark, scratch):
+    from reviewrank.sources.parquet import write_vector_batch
+
+    rows = spark.createDataFrame([(1, "A", [1.0]), (2, "B", [2.0])], "review_id bigint, parent_asin string, embedding array<float>")
+    path = f"{scratch}/v"
+    for b in range(3):
+        write_vector_batch(rows, path, b)
+    before = sorted(glob.glob(f"{path}/batch=1/*") + glob.glob(f"{path}/batch=2/*"))
+    write_vector_batch(rows.limit(1), path, 0)
+    assert sorted(glob.glob(f"{path}/batch=1/*") + glob.glob(f"{path}/batch=2/*")) == before
+    counts = {r.batch: r["count"] for r in spark.read.parquet(path).groupBy("batch").count().collect()}
+    assert counts == {0: 1, 1: 2, 2: 2}
+
+
+def test_conform_and_relabel(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1, "x", 9)], "review_id bigint, parent_asin string, extra int")
+    got = tables.conform(df, tables.VECTOR_SCHEMA)
+    assert got.columns == ["review_id", "parent_asin", "embedding", "batch"]
+    assert got.first().embedding is None
+    assert tables.relabel(df, ["a", "b", "c"]).columns == ["a", "b", "c"]
+    with pytest.raises(ValueError):
+        tables.relabel(df, ["a", "b"])
