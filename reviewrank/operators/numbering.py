@@ -35,11 +35,13 @@ def sorted_row_number(
     name: str = "row_number",
     num_partitions: int | None = None,
     start: int = 1,
+    weight: str | None = None,
 ) -> DataFrame:
     """Add ``name``: ``start, start + 1, ...`` within each ``partition_by`` group in ``order_by`` order.
 
     Rows that tie on the whole order are numbered in either order. Group keys compare
-    null-safely, so a null key forms one group.
+    null-safely, so a null key forms one group. With ``weight`` (a count column) each
+    row stands for that many positions and gets the first of them.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,8 +61,15 @@ def sorted_row_number(
     )
     ranged = materialize(ranged)
     groups = list(partition_by)
+    size = F.lit(1) if weight is None else F.col(weight)
+    if weight is not None:
+        # Positions taken by the rows before each row within its own task.
+        within = Window.partitionBy("_task", *groups).orderBy("_pos").rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        ranged = ranged.withColumn("_pos", F.coalesce(F.sum(size).over(within), F.lit(0)))
     counts = ranged.groupBy("_task", *groups).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
+        F.sum(size).alias("_n"), F.min("_pos").alias("_first")
     )
     before = Window.partitionBy(*[F.col(g) for g in groups]).orderBy("_task").rowsBetween(
         Window.unboundedPreceding, -1

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reviewrank.functions.encoders import embed_text, hash_embed
 from reviewrank.operators.partitioning import spread
 from reviewrank.plans import search
-from reviewrank.plans.reviews import with_row_index
+from reviewrank.plans.reviews import row_slice, with_row_index
 from reviewrank.sources.parquet import write_parquet
 from reviewrank.sources.tables import VECTOR_SCHEMA
 
@@ -101,11 +101,14 @@ def embed_review_batch(
 ) -> DataFrame:
     """Embed the rows of batch ``b`` and overwrite that batch only.
 
+    Only the batch's key span of the review table is read (see ``row_slice``).
     Dynamic partition overwrite replaces ``batch=b`` and leaves every other batch's
     files untouched, so a stopped run restarts batch by batch. A batch past the last
     row writes nothing. Returns batch ``b`` read back.
     """
-    rows = batched_reviews(reviews, batch_size).where(F.col("batch") == F.lit(b))
+    rows = row_slice(
+        reviews.select("review_id", "parent_asin", "text"), b * batch_size, (b + 1) * batch_size
+    ).withColumn("batch", F.lit(b).cast("int"))
     spark = reviews.sparkSession
     if rows.isEmpty():
         return spark.createDataFrame([], VECTOR_SCHEMA)

@@ -145,12 +145,48 @@ def with_row_index(reviews: DataFrame, order_by: str = "review_id", name: str =
     return sorted_row_number(reviews, [F.col(order_by).asc_nulls_first()], name=name, start=0)
 
 
+# Slices of up to this many rows broadcast their id positions to the fetched rows.
+_BROADCAST_SLICE = 2_000_000
+
+
+def id_positions(reviews: DataFrame, key: str = "review_id") -> DataFrame:
+    """``key, copies, first``: each distinct key's number of rows and the 0-based
+    position of its first row when all rows are ordered by ``key``.
+
+    Only the narrow table of distinct keys (copies collapsed map-side) is numbered,
+    so the wide rows are never sorted or written to find positions.
+    """
+    ids = reviews.groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
+    return sorted_row_number(ids, [F.col(key).asc_nulls_first()], name="first", start=0, weight="copies")
+
+
+def row_slice(reviews: DataFrame, start: int, end: int, key: str = "review_id") -> DataFrame:
+    """Rows at positions ``[start, end)`` in ``key`` order, with ``row_index``.
+
+    The positions of the distinct keys locate the slice; its key span becomes a
+    ``BETWEEN`` filter pushed into the scan, so only that span is read. Copies of a
+    key are identical, so one copy is kept and expanded into the positions the slice
+    covers, however many copies there are.
+    """
+    if end <= start:
+        return reviews.where(F.lit(False)).select(F.lit(0).cast("bigint").alias("row_index"), *reviews.columns)
+    pos = id_positions(reviews, key)
+    wanted = pos.where((F.col("first") < end) & (F.col("first") + F.col("copies") > start))
+    span = wanted.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if span["n"] == 0:
+        return reviews.where(F.lit(False)).select(F.lit(0).cast("bigint").alias("row_index"), *reviews.columns)
+    rows = reviews.where(F.col(key).between(span["lo"], span["hi"])).dropDuplicates([key])
+    if span["n"] <= _BROADCAST_SLICE:
+        wanted = F.broadcast(wanted)
+    joined = rows.join(wanted, key)
+    lo = F.greatest(F.col("first"), F.lit(start))
+    hi = F.least(F.col("first") + F.col("copies"), F.lit(end)) - F.lit(1)
+    return joined.select(F.explode(F.sequence(lo, hi)).alias("row_index"), *reviews.columns)
+
+
 def review_row_range(reviews: DataFrame, start: int, end: int) -> DataFrame:
     """Rows at positions ``[start, end)`` in review_id order, with their position."""
-    indexed = with_row_index(reviews)
-    return indexed.where((F.col("row_index") >= start) & (F.col("row_index") < end)).select(
-        "row_index", *REVIEW_COLUMNS
-    )
+    return row_slice(reviews.select(*REVIEW_COLUMNS), start, end).select("row_index", *REVIEW_COLUMNS)
 
 
 

@@ -81,3 +81,19 @@ def test_conform_and_relabel(spark):
     assert tables.relabel(df, ["a", "b", "c"]).columns == ["a", "b", "c"]
     with pytest.raises(ValueError):
         tables.relabel(df, ["a", "b"])
+
+
+def test_row_slices_cover_all_rows_with_many_copies(spark):
+    from reviewrank.plans.reviews import row_slice
+
+    # Made-up rows: id 5 is delivered 40 times.
+    rows = [(i, f"t{i}") for i in range(20)] + [(5, "t5")] * 40 + [(7, "t7")]
+    df = spark.createDataFrame(rows, "review_id bigint, text string")
+    whole = sorted((r.row_index, r.review_id) for r in row_slice(df, 0, 1000).collect())
+    assert [i for i, _ in whole] == list(range(len(rows)))
+    assert [k for _, k in whole] == sorted(k for k, _ in rows)
+    parts = []
+    for lo in range(0, 70, 9):
+        parts += [(r.row_index, r.review_id) for r in row_slice(df, lo, lo + 9).collect()]
+    assert sorted(parts) == whole
+    assert row_slice(df, 10, 10).count() == 0
