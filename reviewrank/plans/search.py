@@ -172,12 +172,13 @@ def recommend(
     searches: DataFrame,
     vectors: DataFrame,
     catalog: DataFrame,
-    query_id: int,
+    query_id,
     k: int = K,
     n: int | None = TOP_N,
     dim: int = DIM,
 ) -> DataFrame:
-    """Top ``n`` products for one search; an invalid vector gives no rows."""
+    """Top ``n`` products for one search (an id or an id ``Column``); an invalid vector
+    gives no rows."""
     one = searches.where(F.col("query_id") == F.lit(query_id))
     return recommend_batch(one, vectors, catalog, k, n, dim)
 
@@ -185,12 +186,13 @@ def recommend(
 def recommend_like_review(
     vectors: DataFrame,
     catalog: DataFrame,
-    review_id: int,
+    review_id,
     k: int = K,
     n: int | None = TOP_N,
     dim: int = DIM,
 ) -> DataFrame:
-    """Use a stored review's vector as the query; it may find itself."""
+    """Use a stored review's vector (an id or an id ``Column``) as the query; it may
+    find itself."""
     query = (
         vectors.where((F.col("review_id") == F.lit(review_id)) & is_valid_vector("embedding", dim))
         .select(F.col("review_id").alias("query_id"), "embedding")
@@ -202,14 +204,15 @@ def recommend_like_review(
     return ranked.withColumnRenamed("query_id", "query_review_id")
 
 
-def first_valid_query_id(searches: DataFrame, dim: int = DIM) -> int | None:
-    """Smallest ``query_id`` whose vector is valid, or None."""
-    return valid_queries(searches, dim).agg(F.min("query_id")).first()[0]
+def first_valid_query_id(searches: DataFrame, dim: int = DIM):
+    """Smallest ``query_id`` whose vector is valid, as a scalar subquery ``Column``
+    (null when there is none); it is evaluated inside the plan that uses it."""
+    return valid_queries(searches, dim).agg(F.min("query_id")).scalar()
 
 
-def first_valid_review_id(vectors: DataFrame, dim: int = DIM) -> int | None:
-    """Smallest ``review_id`` with a valid stored vector, or None."""
-    return vectors.where(is_valid_vector("embedding", dim)).agg(F.min("review_id")).first()[0]
+def first_valid_review_id(vectors: DataFrame, dim: int = DIM):
+    """Smallest ``review_id`` with a valid stored vector, as a scalar subquery ``Column``."""
+    return vectors.where(is_valid_vector("embedding", dim)).agg(F.min("review_id")).scalar()
 
 
 # Reference SQL (DuckDB dialect) for the search jobs, over views named after the
