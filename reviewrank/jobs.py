@@ -214,6 +214,13 @@ def orphan_products(spark: SparkSession, store: str) -> DataFrame:
     return review_plans.orphan_products(tables.reviews(spark, store), tables.catalog(spark, store))
 
 
+def products_without_vectors(spark: SparkSession, store: str) -> DataFrame:
+    """Catalog products with reviews but no vector fit for search."""
+    return review_plans.products_without_vectors(
+        tables.reviews(spark, store), tables.vectors(spark, store), tables.catalog(spark, store)
+    )
+
+
 def review_text_quality(spark: SparkSession, store: str) -> DataFrame:
     """Review texts profiled as null, empty, blank or text."""
     return review_plans.review_text_quality(tables.reviews(spark, store))

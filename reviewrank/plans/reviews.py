@@ -190,6 +190,40 @@ def review_row_range(reviews: DataFrame, start: int, end: int) -> DataFrame:
 
 
 
+def products_without_vectors(reviews: DataFrame, vectors: DataFrame, catalog: DataFrame, dim: int = 384) -> DataFrame:
+    """Catalog products with reviews but no stored vector fit for search.
+
+    A search only reaches a product through a review vector, so these products can
+    never be recommended until their reviews are embedded. Per product: its distinct
+    reviews, those with text (which the embedding job would encode) and the stored
+    vector rows that exist but are unfit. Grouping happens on (product, review) first,
+    so a hot product is spread before the per-product step.
+    """
+    per_id = reviews.groupBy("parent_asin", "review_id").agg(
+        F.max(F.when(F.col("text").isNotNull() & (F.length("text") > 0), 1).otherwise(0)).alias("has_text")
+    )
+    per_product = per_id.groupBy("parent_asin").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("has_text").cast("bigint").alias("reviews_with_text")
+    )
+    known = catalog.select("parent_asin").where(F.col("parent_asin").isNotNull()).distinct()
+    vector_rows = vectors.groupBy("parent_asin").agg(
+        F.count_if(is_valid_vector("embedding", dim)).alias("valid"),
+        F.count(F.lit(1)).alias("unfit_vectors"),
+    )
+    searchable = vector_rows.where(F.col("valid") > 0).select("parent_asin")
+    return (
+        per_product.join(known, "parent_asin", "left_semi")
+        .join(searchable, "parent_asin", "left_anti")
+        .join(vector_rows.select("parent_asin", "unfit_vectors"), "parent_asin", "left")
+        .select(
+            "parent_asin",
+            "reviews",
+            "reviews_with_text",
+            F.coalesce("unfit_vectors", F.lit(0)).cast("bigint").alias("unfit_vectors"),
+        )
+    )
+
+
 # Reference SQL (DuckDB dialect) for the review jobs, over views named after the tables.
 
 _REVIEW_COLUMNS_SQL = (
@@ -270,3 +304,26 @@ WITH i AS (
 )
 SELECT * FROM i WHERE row_index >= 0 AND row_index < 50000
 """
+
+PRODUCTS_WITHOUT_VECTORS_SQL = """
+WITH r AS (
+    SELECT parent_asin, review_id,
+           max(CASE WHEN text IS NOT NULL AND length(text) > 0 THEN 1 ELSE 0 END) AS has_text
+    FROM review_records GROUP BY parent_asin, review_id
+),
+p AS (
+    SELECT parent_asin, count(*)::BIGINT AS reviews, sum(has_text)::BIGINT AS reviews_with_text
+    FROM r GROUP BY parent_asin
+),
+v AS (
+    SELECT parent_asin,
+           count_if(embedding IS NOT NULL AND len(embedding) = 384
+                    AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0) AS valid,
+           count(*) AS unfit_vectors
+    FROM review_vectors GROUP BY parent_asin
+)
+SELECT p.parent_asin, p.reviews, p.reviews_with_text, coalesce(v.unfit_vectors, 0)::BIGINT AS unfit_vectors
+FROM p LEFT JOIN v USING (parent_asin)
+WHERE p.parent_asin IN (SELECT parent_asin FROM product_records)
+  AND coalesce(v.valid, 0) = 0
+"""
