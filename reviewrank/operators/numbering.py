@@ -83,7 +83,8 @@ def sorted_row_number(
         "_offset",
         "_first",
     )
-    if counts.count() <= _BROADCAST_ROWS:
+    # Without groups the table has one row per task; with groups it is checked.
+    if not groups or counts.count() <= _BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
     cond = [F.col("_task") == F.col("_otask")] + [
         F.col(g).eqNullSafe(F.col(r)) for g, r in renamed.items()
