@@ -307,6 +307,16 @@ def exact_self_knn(
     id is not among the representatives), computed once per group and joined back.
     """
     base = points.select(F.col(id_col).cast("bigint").alias(id_col), F.col(carry_col).cast("string"), vector)
+    # One grouped count (partial per task) finds the vectors repeated more than k + 1
+    # times; usually there are none and every row is its own representative.
+    crowded = base.groupBy(vector).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > k + 1)
+    n_groups = crowded.count()
+    if n_groups == 0:
+        queries = base.select(F.col(id_col).alias("query_id"), F.col(vector))
+        return clustered_knn(
+            base, queries, k, exclude_self=True, id_col=id_col, carry_col=carry_col, vector=vector,
+            query_vector=vector, dim=dim, **options,
+        )
     same_vector = Window.partitionBy(vector).orderBy(id_col)
     reps = materialize(
         base.withColumn("_r", F.row_number().over(same_vector)).where(F.col("_r") <= k + 1).drop("_r")
@@ -318,9 +328,6 @@ def exact_self_knn(
         reps, rep_queries, k, exclude_self=True, id_col=id_col, carry_col=carry_col, vector=vector,
         query_vector=vector, dim=dim, **options,
     )
-    n_groups = groups.count()
-    if n_groups == 0:
-        return own
     shared = clustered_knn(
         reps, groups, k, exclude_self=False, id_col=id_col, carry_col=carry_col, vector=vector,
         query_vector=vector, dim=dim, **options,
