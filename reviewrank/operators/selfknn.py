@@ -34,6 +34,7 @@ from pyspark.sql import types as T
 
 from reviewrank.operators.kmeans import seeded_partition
 from reviewrank.operators.knn import _RunningTopK, _exact_distances
+from reviewrank.operators.partitioning import spread
 from reviewrank.session import materialize
 
 # Query rows whose distances to every centre are held at once.
@@ -178,12 +179,20 @@ def _score_groups(k: int, dim: int, id_col: str, carry_col: str, vector: str, ex
 
 def _block_scores(
     probes: DataFrame, members: DataFrame, k: int, dim: int, id_col: str, carry_col: str, vector: str,
-    exclude_self: bool,
+    exclude_self: bool, parts: int,
 ) -> DataFrame:
+    """Score every (cluster, chunk) block in a pandas cogroup kernel.
+
+    Both sides are hash-partitioned on the block key into ``parts`` partitions, a
+    number fixed from the block count: the scoring is compute-heavy, so it keeps that
+    many tasks however small the shuffled data is.
+    """
     schema = f"query_id bigint, {id_col} bigint, {carry_col} string, distance double"
+    left = probes.repartition(parts, "cluster", "chunk")
+    right = members.repartition(parts, "cluster", "chunk")
     return (
-        probes.groupBy("cluster", "chunk")
-        .cogroup(members.groupBy("cluster", "chunk"))
+        left.groupBy("cluster", "chunk")
+        .cogroup(right.groupBy("cluster", "chunk"))
         .applyInPandas(_score_groups(k, dim, id_col, carry_col, vector, exclude_self), schema)
     )
 
@@ -220,8 +229,12 @@ def clustered_knn(
     centres, sizes)`` instead of training one.
     """
     spark = corpus.sparkSession
-    base = corpus.select(F.col(id_col).cast("bigint").alias(id_col), F.col(carry_col).cast("string"), vector)
-    qsel = queries.select(F.col("query_id").cast("bigint").alias("query_id"), F.col(query_vector).alias(vector))
+    base = spread(
+        corpus.select(F.col(id_col).cast("bigint").alias(id_col), F.col(carry_col).cast("string"), vector)
+    )
+    qsel = spread(
+        queries.select(F.col("query_id").cast("bigint").alias("query_id"), F.col(query_vector).alias(vector))
+    )
     n = base.count()
     out_cols = ["query_id", "hit_rank", id_col, carry_col, "distance"]
     if n == 0:
@@ -253,7 +266,9 @@ def clustered_knn(
     first_probes = qsel.mapInArrow(
         _probe_kernel(plan_bc, vector, dim, need, min_probes, 1), probe_schema
     )
-    first = _block_scores(first_probes, members, want, dim, id_col, carry_col, vector, exclude_self)
+    blocks = int(chunks[sizes > 0].sum())
+    parts = max(1, min(blocks, max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    first = _block_scores(first_probes, members, want, dim, id_col, carry_col, vector, exclude_self, parts)
     ranked = Window.partitionBy("query_id").orderBy("distance", id_col)
     if not exact:
         return (
@@ -273,7 +288,7 @@ def clustered_knn(
     second_probes = with_tau.mapInArrow(
         _probe_kernel(plan_bc, vector, dim, need, min_probes, 2), probe_schema
     )
-    second = _block_scores(second_probes, members, want, dim, id_col, carry_col, vector, exclude_self)
+    second = _block_scores(second_probes, members, want, dim, id_col, carry_col, vector, exclude_self, parts)
     both = first.unionByName(second)
     return (
         both.withColumn("hit_rank", F.row_number().over(ranked))
