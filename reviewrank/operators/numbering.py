@@ -1,10 +1,10 @@
 """Dense row numbers over a sort order, without funnelling a group into one task.
 
 ``row_number()`` over a window holds a whole partition-by group in one task, and with
-no partition-by clause the whole table. Here the table is range-partitioned on the
-full sort key instead, so a hot group is spread over many tasks; each task numbers
-its rows locally and adds the row count of all earlier tasks (per group), which is
-taken from a table of one row per (task, group).
+no partition-by clause the whole table. Here the table is sorted globally on the
+full sort key instead (a range exchange), so a hot group is spread over many tasks;
+each task numbers its rows locally and adds the row count of all earlier tasks (per
+group), which is taken from a table of one row per (task, group).
 
 The range-partitioned, locally sorted table is written to the shared checkpoint
 folder first: range bounds are sampled, so the numbering and the counts must read
@@ -43,8 +43,6 @@ def sorted_row_number(
     null-safely, so a null key forms one group. With ``weight`` (a count column) each
     row stands for that many positions and gets the first of them.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A unique last key lets the range partitioner split rows that tie on the whole
     # order (copies of one row), however many there are.
     keys = (
@@ -52,12 +50,15 @@ def sorted_row_number(
         + [_as_col(c) for c in order_by]
         + [F.col("_tiebreak")]
     )
-    ranged = (
-        df.withColumn("_tiebreak", F.monotonically_increasing_id())
-        .repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_task", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
+    tagged = df.withColumn("_tiebreak", F.monotonically_increasing_id())
+    if num_partitions is None:
+        # A global sort: its range exchange is sized by the session (and coalesced by
+        # adaptive execution), so the partition count follows the data.
+        ordered = tagged.orderBy(*keys)
+    else:
+        ordered = tagged.repartitionByRange(num_partitions, *keys).sortWithinPartitions(*keys)
+    ranged = ordered.withColumn("_task", F.spark_partition_id()).withColumn(
+        "_pos", F.monotonically_increasing_id()
     )
     ranged = materialize(ranged)
     groups = list(partition_by)
