@@ -35,6 +35,9 @@ from reviewrank.operators.partitioning import spread
 # Queries scored together in one matrix product inside the kernel.
 _QUERY_BLOCK = 128
 
+# Query count from which a corpus scan of few splits is spread over every core.
+_SPREAD_QUERIES = 16
+
 
 def _vector_matrix(column: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``column`` that are valid ``dim``-vectors, as a float64 matrix.
@@ -248,12 +251,13 @@ def exact_knn(
     """
     spark = corpus.sparkSession
     sc = spark.sparkContext
-    scan = spread(
-        corpus.select(
-            F.col(id_col).cast("bigint").alias(id_col), F.col(carry_col).cast("string"), vector
-        )
+    scan = corpus.select(
+        F.col(id_col).cast("bigint").alias(id_col), F.col(carry_col).cast("string"), vector
     )
     qids, qmat, fetched = _bounded_queries(queries, query_id, query_vector, max_queries_per_pass, dim)
+    if len(qids) >= _SPREAD_QUERIES:
+        # Enough scoring work per row to be worth spreading a scan of few splits.
+        scan = spread(scan)
     if fetched > max_queries_per_pass:
         # Too many queries to broadcast: search cluster by cluster instead, exactly.
         from reviewrank.operators.selfknn import clustered_knn
