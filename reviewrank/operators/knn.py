@@ -2,11 +2,11 @@
 
 Plan
 ----
-1. Up to ``max_queries_per_pass`` query vectors (about 3 MB at the default) are
+1. Up to ``max_broadcast_queries`` query vectors (about 3 MB at the default) are
    fetched in one bounded read and broadcast. A larger query table is never pulled
    through the driver: the search switches to the cluster-pruned exact join of
    :mod:`reviewrank.operators.selfknn`.
-2. Each corpus partition is scanned once per pass by a ``mapInArrow`` kernel that
+2. Each corpus partition is scanned once by a ``mapInArrow`` kernel that
    keeps, per query, the running ``k`` smallest ``(distance, id)`` pairs. The kernel
    pre-selects with a BLAS inner product and recomputes the survivors' distances
    directly as the sum of squared differences, accumulated left to right in double,
@@ -132,7 +132,7 @@ def _score_block(best, x, qb, q_index, ids, payload, k, qsq_block):
 
 
 def _knn_kernel(query_ids, query_matrix, k, id_col, carry_col, vector_col, dim, probes=None, cluster_col=None):
-    """Build the per-partition ``mapInArrow`` function for one pass of queries.
+    """Build the per-partition ``mapInArrow`` function for the broadcast queries.
 
     With ``probes`` (cluster -> indices of the queries that search it), each row is
     scored only against the queries probing its cluster.
@@ -236,7 +236,7 @@ def exact_knn(
     query_id: str = "query_id",
     query_vector: str = "embedding",
     dim: int = DIM,
-    max_queries_per_pass: int = 1024,
+    max_broadcast_queries: int = 1024,
     stats: dict | None = None,
 ) -> DataFrame:
     """The ``k`` nearest corpus rows of every query by squared L2 distance.
@@ -254,11 +254,11 @@ def exact_knn(
     scan = corpus.select(
         F.col(id_col).cast("bigint").alias(id_col), F.col(carry_col).cast("string"), vector
     )
-    qids, qmat, fetched = _bounded_queries(queries, query_id, query_vector, max_queries_per_pass, dim)
+    qids, qmat, fetched = _bounded_queries(queries, query_id, query_vector, max_broadcast_queries, dim)
     if len(qids) >= _SPREAD_QUERIES:
         # Enough scoring work per row to be worth spreading a scan of few splits.
         scan = spread(scan)
-    if fetched > max_queries_per_pass:
+    if fetched > max_broadcast_queries:
         # Too many queries to broadcast: search cluster by cluster instead, exactly.
         from reviewrank.operators.selfknn import clustered_knn
 
@@ -315,7 +315,7 @@ def approximate_knn(
     query_id: str = "query_id",
     query_vector: str = "embedding",
     dim: int = DIM,
-    max_queries_per_pass: int = 1024,
+    max_broadcast_queries: int = 1024,
     stats: dict | None = None,
 ) -> DataFrame:
     """Approximate ``k`` nearest rows per query, searching only the nearest clusters.
@@ -342,8 +342,8 @@ def approximate_knn(
         )
     ).sortWithinPartitions(cluster_col)
     centres = np.nan_to_num(np.asarray(centres, dtype=np.float64))
-    qids, qmat, fetched = _bounded_queries(queries, query_id, query_vector, max_queries_per_pass, dim)
-    if fetched > max_queries_per_pass:
+    qids, qmat, fetched = _bounded_queries(queries, query_id, query_vector, max_broadcast_queries, dim)
+    if fetched > max_broadcast_queries:
         # Too many queries to broadcast: probe the same clusters from a distributed
         # query table instead.
         from reviewrank.operators.selfknn import clustered_knn

@@ -78,10 +78,10 @@ def test_large_query_tables_search_cluster_by_cluster(spark, data_dir):
     vectors = tables.vectors(spark, store)
     queries = search.valid_queries(tables.searches(spark, store))
     broadcast = {tuple(r) for r in exact_knn(vectors, queries, 100).collect()}
-    clustered = {tuple(r) for r in exact_knn(vectors, queries, 100, max_queries_per_pass=3).collect()}
+    clustered = {tuple(r) for r in exact_knn(vectors, queries, 100, max_broadcast_queries=3).collect()}
     assert clustered == broadcast
     assigned, centres, sizes = approx.ivf_index(vectors)
-    found = approximate_knn(assigned, queries, centres, sizes, 100, max_queries_per_pass=3).collect()
+    found = approximate_knn(assigned, queries, centres, sizes, 100, max_broadcast_queries=3).collect()
     hits = {(q, r) for q, _, r, _, _ in broadcast}
     assert len({(row.query_id, row.review_id) for row in found} & hits) >= 0.9 * len(hits)
 

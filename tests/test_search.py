@@ -88,14 +88,14 @@ def test_invalid_query_finds_nothing(golden, spark):
     assert search.recommend_batch(bad, vectors, catalog, dim=2).count() == 0
 
 
-def test_many_queries_equal_single_runs_and_passes(spark, data_dir):
+def test_many_queries_equal_single_runs_and_the_clustered_path(spark, data_dir):
     store = f"{data_dir}/sf0.01"
     vectors = spark.read.parquet(f"{store}/review_vectors.parquet")
     searches = spark.read.parquet(f"{store}/search_requests.parquet")
     queries = search.valid_queries(searches)
     together = {tuple(r) for r in search.knn_hits(queries, vectors).collect()}
-    # One query per pass: the query table is broadcast in bounded passes.
-    split = exact_knn(vectors, queries, 100, max_queries_per_pass=1)
+    # A broadcast limit of one query sends the search down the clustered path.
+    split = exact_knn(vectors, queries, 100, max_broadcast_queries=1)
     assert {tuple(r) for r in split.collect()} == together
     ids = [r.query_id for r in queries.collect()]
     single = set()
