@@ -66,3 +66,18 @@ def test_embed_reviews_counts_rows_and_null_vectors(spark, data_dir, scratch):
     embedding.embed_reviews(reviews, LengthEncoder(), f"{scratch}/v", observation=seen)
     assert seen.get["rows"] == reviews.count()
     assert seen.get["null_vectors"] == reviews.where("text is null or text = ''").count()
+
+
+def test_model_jobs_run_with_any_encoder_factory(spark, data_dir):
+    from reviewrank import jobs
+
+    store = f"{data_dir}/sf0.01"
+    n_reviews = tables.reviews(spark, store).count()
+    assert jobs.embed_reviews(spark, store, encoder=LengthEncoder()).count() == n_reviews
+    batch = jobs.embed_review_batch(spark, store, b=0, encoder=LengthEncoder())
+    assert batch.count() == min(n_reviews, 50_000)
+    assert jobs.embed_queries(spark, store, encoder=LengthEncoder()).count() == tables.searches(spark, store).count()
+    # The made-up encoder's vectors have 3 values, so no stored 384-value vector is
+    # comparable and the search finds nothing; the plan still runs end to end.
+    assert jobs.recommend_text(spark, store, encoder=LengthEncoder()).count() == 0
+    assert jobs.embed_reviews_stream(spark, store, encoder=LengthEncoder()).count() == n_reviews
