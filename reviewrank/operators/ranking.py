@@ -17,8 +17,6 @@ missing. Three shapes of input are handled, each with its own plan:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -166,10 +164,3 @@ def bayesian_rank_by_group(
         return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     numbered = sorted_row_number(scored, score_order(SCORE, key), partition_by=[group], name="rank")
     return numbered.withColumn("rank", F.col("rank").cast("int"))
-
-
-def select_ranked(df: DataFrame, leading: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Project ``leading`` columns, ``rank``, the score and then ``columns``."""
-    return df.select(
-        *leading, F.col("rank").cast("int").alias("rank"), F.col(SCORE).cast("double"), *columns
-    )

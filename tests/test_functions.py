@@ -71,3 +71,12 @@ def test_display_text(spark):
     assert rows[0].d == "xy\rz\\n" and rows[1].d is None and rows[2].d == ""
     assert rows[0].m == '[{"title":"t","url":null}]' and rows[1].m == "[]" and rows[2].m is None
 
+
+
+def test_to_float32_narrows_doubles(spark):
+    from reviewrank.functions.vectors import to_float32
+
+    df = spark.createDataFrame([([0.1, 2.0],)], "v array<double>")
+    row = df.select(to_float32("v").alias("f")).first()
+    assert df.select(to_float32("v")).schema[0].dataType.simpleString() == "array<float>"
+    assert row.f == pytest.approx([0.1, 2.0], rel=1e-6)
