@@ -102,3 +102,23 @@ def test_similar_rows_with_many_identical_vectors(spark):
         others = sorted(((np.cumsum((vec[i] - vec[j]) ** 2)[-1], j) for j in vec if j != i))[:10]
         want |= {(i, r + 1, j) for r, (_, j) in enumerate(others)}
     assert {(r.query_id, r.hit_rank, r.review_id) for r in got} == want
+
+
+def test_large_clusters_split_into_chunks_stay_exact(spark, data_dir):
+    # Chunks of 7 rows force every cluster to be split across several blocks.
+    from reviewrank.operators.selfknn import clustered_knn, exact_self_knn
+    from reviewrank.plans import search
+
+    store = f"{data_dir}/sf0.01"
+    vectors = tables.vectors(spark, store).where("embedding is not null and size(embedding) = 384")
+    vectors = vectors.where("forall(embedding, x -> x is not null and not isnan(x))")
+    points = vectors.dropDuplicates(["review_id"]).select("review_id", "parent_asin", "embedding")
+    whole = {tuple(r) for r in exact_self_knn(points, 5, nlist=4).collect()}
+    chunked = {tuple(r) for r in exact_self_knn(points, 5, nlist=4, chunk_rows=7).collect()}
+    assert chunked == whole
+    queries = search.valid_queries(tables.searches(spark, store))
+    exact = {tuple(r) for r in search.knn_hits(queries, tables.vectors(spark, store)).collect()}
+    split = clustered_knn(
+        vectors, queries, 100, nlist=6, chunk_rows=11
+    ).collect()
+    assert {tuple(r) for r in split} == exact
