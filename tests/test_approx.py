@@ -122,3 +122,12 @@ def test_large_clusters_split_into_chunks_stay_exact(spark, data_dir):
         vectors, queries, 100, nlist=6, chunk_rows=11
     ).collect()
     assert {tuple(r) for r in split} == exact
+
+
+def test_lookup_catalog_with_a_long_key_list(spark, data_dir):
+    cat = tables.catalog(spark, f"{data_dir}/odd")
+    real = [r.parent_asin for r in cat.select("parent_asin").distinct().collect()]
+    # Made-up keys that match nothing pad the list past the IN-list limit.
+    keys = real + [f"NO{i:08d}" for i in range(12_000)] + [None]
+    got = sorted(map(tuple, catalog.lookup_catalog(cat, keys).collect()), key=repr)
+    assert got == sorted(map(tuple, cat.collect()), key=repr)
