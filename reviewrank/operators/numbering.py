@@ -36,21 +36,26 @@ def sorted_row_number(
     num_partitions: int | None = None,
     start: int = 1,
     weight: str | None = None,
+    tiebreak: bool = True,
 ) -> DataFrame:
     """Add ``name``: ``start, start + 1, ...`` within each ``partition_by`` group in ``order_by`` order.
 
     Rows that tie on the whole order are numbered in either order. Group keys compare
     null-safely, so a null key forms one group. With ``weight`` (a count column) each
     row stands for that many positions and gets the first of them.
+
+    ``tiebreak`` adds a unique last sort key so the range exchange can split rows
+    that tie on the whole order (copies). It is taken from the row's position, which
+    is stable when ``df`` reads files directly; pass ``tiebreak=False`` when the
+    order is already unique, as for aggregated inputs coming out of a shuffle.
     """
     # A unique last key lets the range partitioner split rows that tie on the whole
     # order (copies of one row), however many there are.
-    keys = (
-        [F.col(c).asc_nulls_first() for c in partition_by]
-        + [_as_col(c) for c in order_by]
-        + [F.col("_tiebreak")]
-    )
-    tagged = df.withColumn("_tiebreak", F.monotonically_increasing_id())
+    keys = [F.col(c).asc_nulls_first() for c in partition_by] + [_as_col(c) for c in order_by]
+    tagged = df
+    if tiebreak:
+        keys.append(F.col("_tiebreak"))
+        tagged = df.withColumn("_tiebreak", F.monotonically_increasing_id())
     if num_partitions is None:
         # A global sort: its range exchange is sized by the session (and coalesced by
         # adaptive execution), so the partition count follows the data.

@@ -62,7 +62,7 @@ def rank_from_reviews(reviews: DataFrame, q: float = 0.25) -> DataFrame:
             F.lit(priors["m"]).cast("double"),
         ),
     )
-    ranked = sorted_row_number(scored, score_order(SCORE), name="rank")
+    ranked = sorted_row_number(scored, score_order(SCORE), name="rank", tiebreak=False)
     return ranked.select(
         F.col("rank").cast("int"), "parent_asin", "rated_count", "average_rating", SCORE
     )
@@ -157,7 +157,9 @@ def id_positions(reviews: DataFrame, key: str = "review_id") -> DataFrame:
     so the wide rows are never sorted or written to find positions.
     """
     ids = reviews.groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
-    return sorted_row_number(ids, [F.col(key).asc_nulls_first()], name="first", start=0, weight="copies")
+    return sorted_row_number(
+        ids, [F.col(key).asc_nulls_first()], name="first", start=0, weight="copies", tiebreak=False
+    )
 
 
 def row_slice(reviews: DataFrame, start: int, end: int, key: str = "review_id") -> DataFrame:
