@@ -82,3 +82,19 @@ def test_catalog_changes(spark, feed_df):
     )
     got = {r.parent_asin: (r.change, r.changed_columns) for r in ingest.catalog_changes(catalog, feed_df).collect()}
     assert got == {"P1": ("new", []), "P7": ("unchanged", [])}
+
+
+@pytest.mark.parametrize("tables_dir", ["sf0.01", "odd"])
+def test_inferred_schema_of_the_stored_feeds(spark, data_dir, tables_dir):
+    from reviewrank.sources import tables
+
+    rows = feed.schema_rows(tables.feed(spark, f"{data_dir}/{tables_dir}")).collect()
+    schema = {r.field: r.data_type for r in rows}
+    assert [r.position for r in sorted(rows, key=lambda r: r.field)] == list(range(1, len(rows) + 1))
+    for name in ("parent_asin", "title", "store", "main_category"):
+        assert schema[name] == "string"
+    for name in ("features", "description", "categories"):
+        assert schema[name] == "array<string>"
+    assert schema["images"].startswith("array<struct<")
+    assert schema["average_rating"] in ("double", "string")
+    assert schema["rating_number"] in ("bigint", "double", "string")
