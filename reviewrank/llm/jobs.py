@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewrank.llm import bpe, decontaminate, embedding_dedup, line_dedup, quality, simhash
+from reviewrank.llm import (
+    bpe,
+    decontaminate,
+    embedding_dedup,
+    html_text,
+    language_id,
+    line_dedup,
+    quality,
+    secret_scan,
+    simhash,
+)
 
 
 def _table(spark: SparkSession, store: str, name: str) -> DataFrame:
@@ -66,3 +76,18 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, store: str) -
 def encode_documents(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
     """Pipeline stage: the token ids of every document."""
     return bpe.encode_documents(docs, bpe.vocabulary_path())
+
+
+def page_texts(spark: SparkSession, store: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_main_text(_table(spark, store, "pages"))
+
+
+def document_secrets(spark: SparkSession, store: str) -> DataFrame:
+    """Credentials in every document."""
+    return secret_scan.scan_documents(_table(spark, store, "documents"))
+
+
+def document_languages(spark: SparkSession, store: str) -> DataFrame:
+    """Language of every document."""
+    return language_id.identify_languages(_table(spark, store, "documents"))

@@ -26,28 +26,37 @@ def _ranks(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     return materialize(shared.select(*keys, F.monotonically_increasing_id().alias("_rank")))
 
 
+def suffix_ranks(symbols: DataFrame, sequence: list[str], depth: int) -> DataFrame:
+    """Rank suffixes by their first ``depth`` symbols with prefix doubling.
+
+    ``symbols`` has the columns ``sequence``, ``_pos`` and the symbol's two hashes ``_a`` and
+    ``_b``. Returns ``sequence``, ``_pos`` and ``_rank``. Suffixes with one rank share a prefix of
+    ``depth`` symbols; suffixes that share theirs with no other are left out, as are
+    those that are shorter.
+    """
+    keys = ["_a", "_b"]
+    suffixes = symbols.join(_ranks(symbols, keys), keys).select(*sequence, "_pos", "_rank")
+    sorted_to = 1
+    while sorted_to < depth:
+        step = min(sorted_to, depth - sorted_to)
+        ahead = Window.partitionBy(*sequence).orderBy("_pos").rangeBetween(step, step)
+        pairs = suffixes.select(*sequence, "_pos", F.col("_rank").alias("_a"), F.max("_rank").over(ahead).alias("_b"))
+        pairs = materialize(pairs.where("_b is not null"))
+        suffixes = pairs.join(_ranks(pairs, keys), keys).select(*sequence, "_pos", "_rank")
+        sorted_to += step
+    return suffixes
+
+
 def repeated_lines(docs: DataFrame, min_lines: int) -> DataFrame:
     """Positions covered by later copies: ``_id``, ``_print``, ``_drop`` (array of line numbers from 0)."""
-    lines = docs.select(
+    lines = docs.where("doc_id is not null").select(
         F.col("doc_id").alias("_id"),
         F.xxhash64("text").alias("_print"),
         F.posexplode(F.split("text", "\n")).alias("_pos", "_line"),
-    ).where("_id is not null")
+    )
     # Two independent hashes name a line; the text itself is not shuffled.
-    keys = ["_a", "_b"]
-    suffixes = lines.select(*_DOC, "_pos", F.xxhash64("_line").alias("_a"), F.hash("_line").cast("long").alias("_b"))
-    suffixes = suffixes.join(_ranks(suffixes, keys), keys).select(*_DOC, "_pos", "_rank")
-    depth = 1
-    while depth < min_lines:
-        step = min(depth, min_lines - depth)
-        ahead = Window.partitionBy(*_DOC).orderBy("_pos").rangeBetween(step, step)
-        pairs = materialize(
-            suffixes.select(*_DOC, "_pos", F.col("_rank").alias("_a"), F.max("_rank").over(ahead).alias("_b")).where(
-                "_b is not null"
-            )
-        )
-        suffixes = pairs.join(_ranks(pairs, keys), keys).select(*_DOC, "_pos", "_rank")
-        depth += step
+    symbols = lines.select(*_DOC, "_pos", F.xxhash64("_line").alias("_a"), F.hash("_line").cast("long").alias("_b"))
+    suffixes = suffix_ranks(symbols, _DOC, min_lines)
     place = F.struct(*_DOC, "_pos")
     first = suffixes.groupBy("_rank").agg(F.min(place).alias("_first"))
     later = suffixes.join(first, "_rank").where(place > F.col("_first"))

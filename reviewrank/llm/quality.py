@@ -62,7 +62,7 @@ def text_statistics(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     def start():
         return lambda texts: {"stats": pa.array([_statistics(t or "") for t in texts], pa.list_(pa.float64()))}
 
-    return map_texts(docs, start, "stats array<double>", key, text)
+    return map_texts(docs, start, "stats array<double>", key, text=text)
 
 
 @dataclass

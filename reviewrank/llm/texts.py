@@ -13,26 +13,27 @@ def map_texts(
     docs: DataFrame,
     measure: Callable[[], Callable[[list[str | None]], dict]],
     fields: str,
-    key: str = "doc_id",
+    *keys: str,
     text: str = "text",
 ) -> DataFrame:
-    """One row per row of ``docs``: its key and the columns that ``measure`` computes.
+    """One row per row of ``docs``: its ``keys`` (``doc_id`` by default) and the columns that ``measure`` computes.
 
     ``measure()`` is called once per task and returns a function from a list of whole
     texts (null as ``None``) to a dict of columns; ``fields`` is their DDL. Only the
-    key and the text leave the JVM.
+    keys and the text leave the JVM.
     """
-    schema = f"`{key}` {dict(docs.dtypes)[key]}, {fields}"
+    keys = keys or ("doc_id",)
+    schema = ", ".join([*(f"`{k}` {dict(docs.dtypes)[k]}" for k in keys), fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = measure()
         for batch in batches:
             if batch.num_rows:
-                columns = function(batch.column(1).to_pylist())
-                arrays = [batch.column(0), *(c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values())]
-                yield pa.RecordBatch.from_arrays(arrays, names=[key, *columns])
+                columns = function(batch.column(len(keys)).to_pylist())
+                arrays = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()]
+                yield pa.RecordBatch.from_arrays([*batch.columns[: len(keys)], *arrays], names=[*keys, *columns])
 
-    return docs.select(key, text).mapInArrow(run, schema)
+    return docs.select(*keys, text).mapInArrow(run, schema)
 
 
 def fold(key: str | Column, folds: int) -> Column:
