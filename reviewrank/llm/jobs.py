@@ -15,6 +15,7 @@ from reviewrank.llm import (
     quality,
     secret_scan,
     simhash,
+    suffix_dedup,
 )
 
 
@@ -91,3 +92,9 @@ def document_secrets(spark: SparkSession, store: str) -> DataFrame:
 def document_languages(spark: SparkSession, store: str) -> DataFrame:
     """Language of every document."""
     return language_id.identify_languages(_table(spark, store, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, store: str) -> DataFrame:
+    """Counts and digest of every document without the strings of 50 bytes that occur earlier."""
+    found = suffix_dedup.dedup_substrings(_table(spark, store, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
