@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ GRAM, PIECE = 20, 2_000_000
 SHARD = 48_000_000
 
 _BASE = 0x9E3779B97F4A7C15
+_ANCHOR = ["doc_id", "at", "anchor", "context", "copied"]
 
 
 def _rolling(values: np.ndarray, size: int) -> np.ndarray:
@@ -93,8 +95,16 @@ def _anchor_rows(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(ids: list, texts: list[bytes]) -> pa.RecordBatch:
             owner, at, anchor, context = anchors(texts, size)
-            columns = (np.array(ids)[owner], at.astype(np.int32), anchor.view(np.int64), context.view(np.int64))
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "at", "anchor", "context"])
+            doc = np.array(ids)[owner]
+            # Copies within this task are settled here, and go on to any task instead of the anchor's.
+            order = np.argsort(both := _mixed(anchor) ^ context)
+            starts = np.flatnonzero(np.append(True, np.diff(both[order]) != 0)[: len(order)])
+            least = np.minimum.reduceat(doc[order], starts) if len(order) else doc
+            copied = np.zeros(len(doc), bool)
+            copied[order] = doc[order] > np.repeat(least, np.diff(np.append(starts, len(order))))
+            anchor = np.where(copied, _mixed(doc.view(np.uint64) + at.astype(np.uint64)), anchor)
+            columns = (doc, at.astype(np.int32), anchor.view(np.int64), context.view(np.int64), copied)
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=_ANCHOR)
 
         for batch in batches:
             ids, texts, held = [], [], 0
@@ -109,7 +119,7 @@ def _anchor_rows(docs: DataFrame, size: int) -> DataFrame:
             if texts:
                 yield rows(ids, texts)
 
-    return docs.mapInArrow(run, "doc_id bigint, at int, anchor bigint, context bigint")
+    return docs.mapInArrow(run, "doc_id bigint, at int, anchor bigint, context bigint, copied boolean")
 
 
 def _shared_anchors(found: DataFrame) -> DataFrame:
@@ -118,7 +128,6 @@ def _shared_anchors(found: DataFrame) -> DataFrame:
     ``copied`` rows have a context that an earlier document holds as a whole. The others
     come from the first document with their context, where other contexts have the anchor.
     """
-    names = ["doc_id", "at", "anchor", "context"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         copied: list[pa.RecordBatch] = []
@@ -127,9 +136,11 @@ def _shared_anchors(found: DataFrame) -> DataFrame:
             """Pass on the rows of the first document with each context, and set the copies aside."""
             last: tuple | None = None
             for batch in batches:
+                copied.append(batch.filter(batch["copied"]))
+                batch = batch.filter(pa.compute.invert(batch["copied"]))
                 if not batch.num_rows:
                     continue
-                doc, _, anchor, context = (batch[n].to_numpy() for n in names)
+                doc, _, anchor, context, _ = (batch[n].to_numpy(zero_copy_only=False) for n in _ANCHOR)
                 new = np.append(True, (anchor[1:] != anchor[:-1]) | (context[1:] != context[:-1]))
                 owner = doc[np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))]
                 if last and (anchor[0], context[0]) == last[:2]:
@@ -139,8 +150,8 @@ def _shared_anchors(found: DataFrame) -> DataFrame:
                 yield batch.filter(pa.array(doc == owner))
 
         out = lambda t, flag: pa.RecordBatch.from_arrays(
-            [*(t[n].combine_chunks() if isinstance(t, pa.Table) else t[n] for n in names[:3]), pa.array(np.full(t.num_rows, flag))],
-            names=[*names[:3], "copied"],
+            [*(t[n].combine_chunks() if isinstance(t, pa.Table) else t[n] for n in _ANCHOR[:3]), pa.array(np.full(t.num_rows, flag))],
+            names=[*_ANCHOR[:3], "copied"],
         )
         for t, ends in whole_buckets(firsts(), ["anchor"]):
             doc, context = t["doc_id"].to_numpy(), t["context"].to_numpy()
