@@ -2,7 +2,7 @@
 
 Some pairs of bytes occur inside no token of the vocabulary. No merge can cross such a
 pair, so a word may be cut there and its fragments encoded on their own; the joined ids
-are those of the whole word. Fragments repeat far more often than words, and each task
+are those of the whole word. Fragments repeat far more often than words, and each worker
 remembers the words it has encoded.
 """
 
@@ -12,6 +12,8 @@ import hashlib
 import heapq
 import json
 import os
+import re
+from functools import lru_cache
 from itertools import chain
 
 import pyarrow as pa
@@ -25,8 +27,15 @@ WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 
-#: Words that a task remembers before it starts afresh, and the longest word it remembers.
-REMEMBERED, LONGEST = 400_000, 64
+#: The same split for texts that hold no letters beyond these, which most do; it is faster.
+_OTHERS = re.compile("[^\0-\x7fÀ-ÖØ-öø-ÿ]")
+_SIMPLE = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-zÀ-ÖØ-öø-ÿ]+| ?[0-9]+| ?[^\t-\r A-Za-zÀ-ÖØ-öø-ÿ0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"
+)
+
+#: Words that a worker remembers before it starts afresh, and the longest word it remembers.
+REMEMBERED, LONGEST = 600_000, 64
+_NO_MERGE = (1 << 60, 0)
 
 
 def _byte_letters() -> dict[str, int]:
@@ -50,6 +59,7 @@ class ByteBpe:
         self.ranks = {(self.ids[raw(a)], self.ids[raw(b)]): (r, self.ids[raw(a + b)]) for r, (a, b) in enumerate(merges)}
         self.added = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
         self.bytes = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.added.items()}
+        self.singles = [self.ids.get(bytes([b]), -1) for b in range(256)]
         self.inner = {t[i : i + 2] for t in self.ids for i in range(len(t) - 1)}
         self.stops = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True)))) if self.added else None
         self.words: dict[str, tuple[int, ...]] = {}
@@ -60,8 +70,24 @@ class ByteBpe:
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
     def _merge(self, fragment: bytes) -> list[int]:
-        """Apply merges by rank, leftmost first, over a linked list of tokens."""
-        ids = [self.ids[fragment[i : i + 1]] for i in range(len(fragment))]
+        """Apply merges by rank, leftmost first."""
+        ids = [self.singles[b] for b in fragment]
+        if len(ids) > 200:
+            return self._merge_long(ids)
+        rank = self.ranks.get
+        pairs = [rank(p, _NO_MERGE) for p in zip(ids, ids[1:])]
+        while pairs and (best := min(pairs)) is not _NO_MERGE:
+            i = pairs.index(best)
+            ids[i : i + 2] = [best[1]]
+            del pairs[i]
+            if i:
+                pairs[i - 1] = rank((ids[i - 1], ids[i]), _NO_MERGE)
+            if i < len(pairs):
+                pairs[i] = rank((ids[i], ids[i + 1]), _NO_MERGE)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same over a linked list with a queue, for fragments of any length."""
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         queue: list[tuple[int, int, int, int, int]] = []
 
@@ -96,7 +122,8 @@ class ByteBpe:
         at, known = 0, self.words.get
         for stop in [*(self.stops.finditer(text) if self.stops else ()), None]:
             piece = text[at : stop.start() if stop else len(text)]
-            out.extend(chain.from_iterable([known(w) or self._word(w) for w in WORD.findall(piece)]))
+            words = (WORD if _OTHERS.search(piece) else _SIMPLE).findall(piece)
+            out.extend(chain.from_iterable([known(w) or self._word(w) for w in words]))
             if stop:
                 out.append(self.added[stop[0]])
                 at = stop.end()
@@ -107,6 +134,12 @@ class ByteBpe:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=2)
+def load(path: str) -> ByteBpe:
+    """The tokenizer of a vocabulary file. A worker keeps it, and the words it has met, for its next tasks."""
+    return ByteBpe(path)
+
+
 def vocabulary_path(name: str = "byte_bpe_50k.json") -> str:
     """A vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -119,7 +152,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def start():
-        coder = ByteBpe(vocabulary)
+        coder = load(vocabulary)
 
         def run(texts):
             ids = [coder.encode(t or "") for t in texts]
@@ -134,7 +167,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Decode ``ids`` back to text: ``doc_id`` and ``text``. Null ids give an empty text."""
 
     def start():
-        coder = ByteBpe(vocabulary)
+        coder = load(vocabulary)
         return lambda rows: {"text": pa.array([coder.decode(ids or []) for ids in rows], pa.string())}
 
     return map_texts(encoded, start, "text string", text="ids")
@@ -150,7 +183,7 @@ def round_trip_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     sha = lambda data: hashlib.sha256(data).hexdigest()
 
     def start():
-        coder = ByteBpe(vocabulary)
+        coder = load(vocabulary)
         names = {i: str(i) for i in coder.bytes}
 
         def run(texts):
