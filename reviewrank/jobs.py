@@ -226,6 +226,16 @@ def review_text_quality(spark: SparkSession, store: str) -> DataFrame:
     return review_plans.review_text_quality(tables.reviews(spark, store))
 
 
+def late_reviews(spark: SparkSession, store: str) -> DataFrame:
+    """Reviews that arrived a week or more after they were written, by month and delay."""
+    return review_plans.late_reviews(tables.reviews(spark, store))
+
+
+def search_text_quality(spark: SparkSession, store: str, long_chars: int = 1000) -> DataFrame:
+    """Search texts profiled as null, empty, blank, long or text."""
+    return review_plans.search_text_quality(tables.searches(spark, store), long_chars)
+
+
 def reviews_without_vectors(spark: SparkSession, store: str) -> DataFrame:
     """Reviews with text that still lack a valid stored vector."""
     return review_plans.reviews_without_vectors(tables.reviews(spark, store), tables.vectors(spark, store))
@@ -278,8 +288,12 @@ def ingest_reviews(
 def shard_manifest(
     spark: SparkSession, store: str, path: str | None = None, rows_per_shard: int = 7_000_000
 ) -> DataFrame:
-    """Rows and id ranges of each shard of the review store that ingestion writes."""
-    return ingest_plans.shard_manifest(ingest_reviews(spark, store, path, rows_per_shard))
+    """Rows and id ranges of each shard of the review store at ``path``, which is only read.
+
+    Without a path the reviews are first written to a store of their own.
+    """
+    shards = spark.read.parquet(path) if path else ingest_reviews(spark, store, None, rows_per_shard)
+    return ingest_plans.shard_manifest(shards)
 
 
 def ingest_catalog(

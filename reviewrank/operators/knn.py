@@ -286,6 +286,8 @@ def probe_lists(
     least ``min_rows`` rows and number at least ``min_probes``. Returned inverted, as
     cluster -> indices of the queries that probe it."""
     usable = sizes > 0
+    if not usable.any():
+        return {}
     d = (centres * centres).sum(axis=1)[None, :] - 2.0 * (qmat @ centres.T)
     d[:, ~usable] = np.inf
     order = np.argsort(d, axis=1, kind="stable")

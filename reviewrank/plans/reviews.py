@@ -9,7 +9,7 @@ product key; joins happen after that, on one row per product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewrank.functions.ranking import bayes_average, nan_to_null, score_order
@@ -111,7 +111,7 @@ def text_class(c: str = "text"):
     return (
         F.when(t.isNull(), F.lit("null"))
         .when(F.length(t) == 0, F.lit("empty"))
-        .when(t.rlike("^[ \\t\\n\\r]+$"), F.lit("blank"))
+        .when(t.rlike("^[ \\t\\n\\r]+\\z"), F.lit("blank"))
         .otherwise(F.lit("text"))
     )
 
@@ -329,3 +329,61 @@ FROM p LEFT JOIN v USING (parent_asin)
 WHERE p.parent_asin IN (SELECT parent_asin FROM product_records)
   AND coalesce(v.valid, 0) = 0
 """
+
+
+LATE_REVIEWS_SQL = """
+WITH r AS (
+    SELECT DISTINCT review_id, reviewed_at, ingested_at FROM review_records
+), d AS (
+    SELECT CAST(date_trunc('month', reviewed_at) AS DATE) AS written_month,
+           CAST(floor((epoch_us(ingested_at) - epoch_us(reviewed_at)) / 604800000000) AS INTEGER) AS delay_weeks
+    FROM r
+), m AS (
+    SELECT written_month, count(*) AS month_reviews FROM d GROUP BY written_month
+)
+SELECT written_month, delay_weeks, count(*) AS reviews, any_value(month_reviews) AS month_reviews
+FROM d JOIN m USING (written_month) WHERE delay_weeks >= 1 GROUP BY written_month, delay_weeks
+"""
+
+
+def late_reviews(reviews: DataFrame) -> DataFrame:
+    """Reviews by month written and whole weeks until arrival, from one week on.
+
+    Re-delivered copies count once. ``month_reviews`` counts all reviews of the month. One
+    pass counts every delay; the monthly totals are sums over those few rows.
+    """
+    micros = F.unix_micros("ingested_at") - F.unix_micros("reviewed_at")
+    delays = (
+        reviews.select("review_id", "reviewed_at", "ingested_at")
+        .distinct()
+        .groupBy(
+            F.trunc("reviewed_at", "month").alias("written_month"),
+            F.floor(micros / (7 * 86_400 * 1_000_000)).cast("int").alias("delay_weeks"),
+        )
+        .agg(F.count("*").alias("reviews"))
+    )
+    month = Window.partitionBy("written_month")
+    return delays.withColumn("month_reviews", F.sum("reviews").over(month)).where("delay_weeks >= 1")
+
+
+SEARCH_TEXT_QUALITY_SQL = r"""
+SELECT CASE WHEN text IS NULL THEN 'null' WHEN text = '' THEN 'empty'
+            WHEN regexp_full_match(text, '[ \t\n\r]+') THEN 'blank'
+            WHEN length(text) > 1000 THEN 'long' ELSE 'text' END AS text_class,
+       count(*) AS requests, count(DISTINCT text) AS distinct_texts, coalesce(max(length(text)), 0) AS max_chars
+FROM search_requests GROUP BY ALL
+"""
+
+
+def search_text_quality(searches: DataFrame, long_chars: int = 1000) -> DataFrame:
+    """Requests, distinct texts and longest text (in code points) per text class.
+
+    Ordinary texts of more than ``long_chars`` characters form the class ``long``.
+    """
+    kind = F.when((text_class() == "text") & (F.char_length("text") > long_chars), "long").otherwise(text_class())
+    per_text = searches.groupBy(kind.alias("text_class"), "text").agg(F.count("*").alias("n"))
+    return per_text.groupBy("text_class").agg(
+        F.sum("n").alias("requests"),
+        F.count("text").alias("distinct_texts"),
+        F.coalesce(F.max(F.char_length("text")), F.lit(0)).alias("max_chars"),
+    )

@@ -36,11 +36,22 @@ def _parse_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(_CORRUPT, T.StringType())])
 
 
+def is_json(line: Column) -> Column:
+    """Whether a text is exactly one JSON value; an object may repeat a key.
+
+    The text is parsed as the first of two array elements, so anything that follows the
+    value, such as a second object or a stray brace, is an error or a further element.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), line, F.lit(",0]")), "array<string>", options)
+    return F.coalesce(F.size(listed) == 2, F.lit(False))
+
+
 def line_reason(line: Column, parsed: Column) -> Column:
     """Why a line is bad, or null for a good line. ``parsed`` is the permissive parse."""
     return (
-        F.when(line.isNull() | line.rlike("^[ \\t\\n\\r]*$"), F.lit("empty"))
-        .when(F.try_parse_json(line).isNull(), F.lit("not_json"))
+        F.when(line.isNull() | line.rlike("^[ \\t\\n\\r]*\\z"), F.lit("empty"))
+        .when(~is_json(line), F.lit("not_json"))
         .when(~line.rlike("^[ \\t\\n\\r]*\\{"), F.lit("not_object"))
         .when(parsed[_CORRUPT].isNotNull(), F.lit("bad_value"))
     )
@@ -103,7 +114,7 @@ def object_lines(feed: DataFrame) -> DataFrame:
     """Lines that are valid JSON objects, whatever their field values."""
     line = F.col("line")
     return feed.where(
-        line.isNotNull() & F.try_parse_json(line).isNotNull() & line.rlike("^[ \\t\\n\\r]*\\{")
+        line.isNotNull() & is_json(line) & line.rlike("^[ \\t\\n\\r]*\\{")
     )
 
 

@@ -37,12 +37,15 @@ def table_stream(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (``<name>.parquet`` or files under a
-    folder of that name) as they land in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Stream the Parquet files of table ``name`` in ``folder``: one file called
+    ``<name>.parquet``, or the files that land in a folder of that name."""
+    reader, path = spark.readStream.schema(schema), f"{folder}/{name}.parquet"
+    if any(f.endswith(f"/{name}.parquet") for f in spark.read.schema(schema).parquet(path).inputFiles()):
+        # A stream reads folders only, so a single file is picked from its folder by name.
+        reader, path = reader.option("pathGlobFilter", f"{name}.parquet"), folder
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _start(writer, trigger: dict) -> StreamingQuery:
