@@ -93,21 +93,23 @@ class LanguageModel:
         return found.tolist(), score
 
 
-def fit(examples: DataFrame, per_language: int = 1500, letters: int = 4000) -> LanguageModel | None:
+def fit(examples: DataFrame, per_language: int = 500, letters: int = 4000) -> LanguageModel | None:
     """Learn from ``examples`` (``doc_id``, ``text``, ``lang``).
 
     The machines are fitted on a bounded sample: of each language the ``per_language``
     documents with the smallest hashes of their id, and of these the first ``letters``
     characters. Predictions read whole texts. Without examples there is no model.
     """
-    share = examples.groupBy("lang").count().select("lang", (F.lit(4.0 * per_language) / F.col("count")).alias("share"))
+    # One share for each language, so that rows are drawn where they are read.
+    counts = {r["lang"]: r["count"] for r in examples.groupBy("lang").count().collect()}
+    if not counts:
+        return None
+    shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 2.0 * per_language / n)])
     chance = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(7)), F.lit(1_000_000)) / 1_000_000
-    drawn = examples.join(share, "lang").where(chance < F.col("share"))
+    drawn = examples.where(chance < shares[F.col("lang")])
     near = drawn.select("lang", chance.alias("chance"), F.substring("text", 1, letters).alias("text"))
     near = near.groupBy("lang").agg(F.slice(F.array_sort(F.collect_list(F.struct("chance", "text"))), 1, per_language).alias("rows"))
     rows = [(r.lang, t.text) for r in near.collect() for t in r.rows]
-    if not rows:
-        return None
     # Halves of texts as well, so that short texts are learned too.
     rows += [(lang, t[: 20 + len(t) // 40]) for lang, t in rows]
     x, langs = np.array([_features(t) for _, t in rows]), np.array([lang for lang, _ in rows])
