@@ -54,10 +54,9 @@ def knn_batch(spark: SparkSession, store: str, k: int = 100) -> DataFrame:
 
 def attach_hit_reviews(spark: SparkSession, store: str, k: int = 100) -> DataFrame:
     """Each search's hits with the review behind them, in hit order."""
-    stats: dict = {}
     queries = search.valid_queries(tables.searches(spark, store))
-    hits = search.knn_hits(queries, tables.vectors(spark, store), k, stats=stats)
-    return search.attach_reviews(hits, tables.reviews(spark, store), stats["queries"] * k)
+    hits = search.knn_hits(queries, tables.vectors(spark, store), k)
+    return search.attach_reviews(hits, tables.reviews(spark, store))
 
 
 def distinct_hit_products(spark: SparkSession, store: str, k: int = 100) -> DataFrame:
@@ -67,18 +66,16 @@ def distinct_hit_products(spark: SparkSession, store: str, k: int = 100) -> Data
 
 def candidate_products(spark: SparkSession, store: str, k: int = 100) -> DataFrame:
     """Catalog rows of each search's hit products."""
-    stats: dict = {}
     queries = search.valid_queries(tables.searches(spark, store))
-    hits = search.knn_hits(queries, tables.vectors(spark, store), k, stats=stats)
-    return search.candidate_products(hits, tables.catalog(spark, store), stats["queries"] * k)
+    hits = search.knn_hits(queries, tables.vectors(spark, store), k)
+    return search.candidate_products(hits, tables.catalog(spark, store))
 
 
 def rating_priors(spark: SparkSession, store: str, k: int = 100) -> DataFrame:
     """Per search, the two Bayesian priors of its candidates and the counts behind them."""
-    stats: dict = {}
     queries = search.valid_queries(tables.searches(spark, store))
-    hits = search.knn_hits(queries, tables.vectors(spark, store), k, stats=stats)
-    return search.rating_priors(hits, tables.catalog(spark, store), stats["queries"] * k)
+    hits = search.knn_hits(queries, tables.vectors(spark, store), k)
+    return search.rating_priors(hits, tables.catalog(spark, store))
 
 
 def recommend(
@@ -110,6 +107,23 @@ def recommend_like_review(
     return search.recommend_like_review(vectors, tables.catalog(spark, store), review_id, k, n)
 
 
+def explain_recommendations(spark: SparkSession, store: str, k: int = 100, n: int = 5) -> DataFrame:
+    """Top n products of every search with the number of hits behind them and the nearest review."""
+    return search.explain_recommendations(
+        tables.searches(spark, store), tables.vectors(spark, store), tables.catalog(spark, store),
+        tables.reviews(spark, store), k, n,
+    )
+
+
+def recommendation_changes(spark: SparkSession, store: str, k: int = 100, n: int = 5) -> DataFrame:
+    """How the catalog feed would change the top n products of every search; nothing is written to the catalog."""
+    catalog = tables.catalog(spark, store)
+    return search.compare_catalogs(
+        tables.searches(spark, store), tables.vectors(spark, store), catalog_plans.dedupe_catalog(catalog),
+        ingest_plans.merge_feed(catalog, tables.feed(spark, store)), k, n,
+    )
+
+
 # --- catalog ----------------------------------------------------------------------
 
 
@@ -274,6 +288,11 @@ def vector_batch_overlaps(spark: SparkSession, store: str) -> DataFrame:
     return vector_plans.vector_batch_overlaps(tables.vectors(spark, store))
 
 
+def repair_vector_store(spark: SparkSession, store: str, path: str | None = None) -> DataFrame:
+    """Write the vector store with one row per review to ``path`` and read it back."""
+    return vector_plans.repair_vector_store(tables.vectors(spark, store), path or work_folder(spark, "review-vectors"))
+
+
 # --- feed and ingestion -----------------------------------------------------------
 
 
@@ -342,6 +361,13 @@ def embed_reviews_hashing(spark: SparkSession, store: str, dim: int = 384) -> Da
     return embedding_plans.embed_reviews_hashing(tables.reviews(spark, store), dim)
 
 
+def embed_review_batch_hashing(spark: SparkSession, store: str, b: int = 0, path: str | None = None) -> DataFrame:
+    """The hashing vectors of one 50,000-row batch, stored in place of that batch alone."""
+    return embedding_plans.embed_review_batch_hashing(
+        tables.reviews(spark, store), path or work_folder(spark, "review-vectors"), b
+    )
+
+
 def embed_queries_hashing(spark: SparkSession, store: str, dim: int = 384) -> DataFrame:
     """Every search text as hashing token counts, not normalised."""
     return embedding_plans.embed_queries_hashing(tables.searches(spark, store), dim)
@@ -410,18 +436,38 @@ def partition_vectors_kmeans(spark: SparkSession, store: str, k: int = 256) -> D
     return approx_plans.partition_vectors_kmeans(tables.vectors(spark, store), k)
 
 
-def knn_approx(spark: SparkSession, store: str, k: int = 100) -> DataFrame:
-    """Approximate k nearest stored vectors per search, from the nearest clusters."""
-    return approx_plans.knn_approx(tables.searches(spark, store), tables.vectors(spark, store), k)
+def build_search_index(spark: SparkSession, store: str, path: str | None = None) -> DataFrame:
+    """Store the valid review vectors as a search index of nearby groups and read it back."""
+    return approx_plans.build_search_index(tables.vectors(spark, store), path or work_folder(spark, "search-index"))
+
+
+def _search_index(spark: SparkSession, store: str, index: str | None) -> str:
+    if index is None:
+        index = work_folder(spark, "search-index")
+        build_search_index(spark, store, index)
+    return index
+
 
+def knn_approx(spark: SparkSession, store: str, k: int = 100, index: str | None = None) -> DataFrame:
+    """Approximate k nearest stored vectors per search, from the nearest clusters of the
+    search index at ``index`` (built first when none is given)."""
+    index = _search_index(spark, store, index)
+    return approx_plans.knn_approx(tables.searches(spark, store), tables.vectors(spark, store), index, k)
 
-def recommend_approx(spark: SparkSession, store: str, k: int = 100, n: int = 5) -> DataFrame:
-    """Top n products per search from the approximate search."""
+
+def recommend_approx(spark: SparkSession, store: str, k: int = 100, n: int = 5, index: str | None = None) -> DataFrame:
+    """Top n products per search from the approximate search over ``index``, as for ``knn_approx``."""
+    index = _search_index(spark, store, index)
     return approx_plans.recommend_approx(
-        tables.searches(spark, store), tables.vectors(spark, store), tables.catalog(spark, store), k, n
+        tables.searches(spark, store), tables.vectors(spark, store), tables.catalog(spark, store), index, k, n
     )
 
 
+def similar_reviews_approx(spark: SparkSession, store: str, k: int = 10) -> DataFrame:
+    """About k of the most similar other reviews of each embedded review, for a large corpus."""
+    return approx_plans.similar_reviews_approx(tables.vectors(spark, store), k)
+
+
 def similar_reviews(spark: SparkSession, store: str, k: int = 10) -> DataFrame:
     """Each embedded review's k most similar other reviews."""
     return approx_plans.similar_reviews(tables.vectors(spark, store), k)

@@ -1,22 +1,15 @@
-"""Exact k-nearest-neighbour search of a vector table for a table of query vectors.
-
-Plan
-----
-1. Up to ``max_broadcast_queries`` query vectors (about 3 MB at the default) are
-   fetched in one bounded read and broadcast. A larger query table is never pulled
-   through the driver: the search switches to the cluster-pruned exact join of
-   :mod:`reviewrank.operators.selfknn`.
-2. Each corpus partition is scanned once by a ``mapInArrow`` kernel that
-   keeps, per query, the running ``k`` smallest ``(distance, id)`` pairs. The kernel
-   pre-selects with a BLAS inner product and recomputes the survivors' distances
-   directly as the sum of squared differences, accumulated left to right in double,
-   so ties are broken on exact values. The corpus is never shuffled or collected.
-3. The per-partition top-k rows (``partitions x queries x k`` at most) are merged by a
-   per-query ``row_number`` window; Spark cuts each partition to ``k`` rows before the
-   shuffle (``WindowGroupLimit``).
-
-Ties are broken by the smaller id. Rows stored twice are both kept and can fill two
-hits.
+"""k-nearest-neighbour search of a vector table for a table of query vectors.
+
+Both tables are packed into blocks: rows that hold up to ``BLOCK_ROWS`` vectors each. A
+search is a join of query blocks with corpus blocks, and every joined pair is scored by
+one matrix product. The exact search pairs all blocks; the clustered search pairs those
+of one cluster. So no task holds more than two blocks and the best hits of one query
+block, however many queries or rows there are, and nothing passes through the driver.
+
+Scores are pre-selected by inner products. The survivors' distances are computed again
+as the sum of squared differences, accumulated left to right in double, so ties are
+broken on exact values and then by the smaller id. Rows stored twice are both kept and
+can fill two hits.
 """
 
 from __future__ import annotations
@@ -27,16 +20,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reviewrank.functions.vectors import DIM, is_valid_vector
-from reviewrank.operators.partitioning import spread
+from reviewrank.functions.vectors import DIM
+from reviewrank.session import materialize
 
-# Queries scored together in one matrix product inside the kernel.
-_QUERY_BLOCK = 128
+#: Vectors of a block: at 384 floats each, 1.5 MB.
+BLOCK_ROWS = 1024
 
-# Query count from which a corpus scan of few splits is spread over every core.
-_SPREAD_QUERIES = 16
+# Hits of a query are merged in this many groups first, so no task receives those of all partitions.
+_MERGE_GROUPS = 16
 
 
 def _vector_matrix(column: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,19 +63,23 @@ class _RunningTopK:
         self.q = np.empty(0, dtype=np.int64)
         self.dist = np.empty(0, dtype=np.float64)
         self.ids = np.empty(0, dtype=np.int64)
-        self.payload = np.empty(0, dtype=object)
-
-    def offer(self, q: np.ndarray, dist: np.ndarray, ids: np.ndarray, payload: np.ndarray) -> None:
-        qa = np.concatenate([self.q, q])
-        da = np.concatenate([self.dist, dist])
-        ia = np.concatenate([self.ids, ids])
-        pa_ = np.concatenate([self.payload, payload])
-        order = np.lexsort((ia, da, qa))
-        qs = qa[order]
-        starts = np.searchsorted(qs, np.arange(self.nq))
-        rank = np.arange(len(qs)) - starts[qs]
-        keep = order[rank < self.k]
-        self.q, self.dist, self.ids, self.payload = qa[keep], da[keep], ia[keep], pa_[keep]
+        self.carried = np.empty(0, dtype=object)
+
+    def offer(self, q: np.ndarray, dist: np.ndarray, ids: np.ndarray, carry: pa.Array, rows: np.ndarray) -> None:
+        """Add hits; row ``rows[i]`` of ``carry`` belongs to hit ``i`` and is read only if the hit stays."""
+        held = len(self.q)
+        q, dist, ids = np.append(self.q, q), np.append(self.dist, dist), np.append(self.ids, ids)
+        order = np.lexsort((ids, dist, q))
+        starts = np.searchsorted(q[order], np.arange(self.nq))
+        keep = order[np.arange(len(order)) - starts[q[order]] < self.k]
+        old = keep < held
+        carried = np.empty(len(keep), dtype=object)
+        carried[old] = self.carried[keep[old]]
+        wanted, back = np.unique(rows[keep[~old] - held], return_inverse=True)
+        values = np.empty(len(wanted), dtype=object)
+        values[:] = carry.take(pa.array(wanted)).to_pylist()
+        carried[~old] = values[back]
+        self.q, self.dist, self.ids, self.carried = q[keep], dist[keep], ids[keep], carried
 
 
 # Pairs whose exact distance is computed at once: bounds the difference matrix.
@@ -114,115 +110,120 @@ def _exact_distances(x: np.ndarray, qb: np.ndarray, r: np.ndarray, c: np.ndarray
     return out[back.reshape(-1)]
 
 
-def _score_block(best, x, qb, q_index, ids, payload, k, qsq_block):
-    """Offer the top ``k`` rows of ``x`` for each query in ``qb`` to ``best``."""
-    n = len(x)
-    kk = min(k, n)
+def _score(best: _RunningTopK, x: np.ndarray, queries: np.ndarray, ids: np.ndarray, carry: pa.Array) -> None:
+    """Offer the nearest rows of ``x`` to each of ``queries``."""
+    kk = min(best.k, len(x))
     xsq = (x * x).sum(axis=1)
     # Inner-product pre-selection; the constant |q|^2 is left out.
-    approx = xsq[:, None] - 2.0 * (x @ qb.T)
-    if n > kk:
-        kth = np.partition(approx, kk - 1, axis=0)[kk - 1]
-        slack = 1e-9 * (1.0 + xsq.max() + qsq_block)
-        r, c = np.nonzero(approx <= kth + slack)
-    else:
-        r, c = np.nonzero(np.ones_like(approx, dtype=bool))
-    exact = _exact_distances(x, qb, r, c)
-    best.offer(q_index[c], exact, ids[r], payload[r])
-
-
-def _knn_kernel(query_ids, query_matrix, k, id_col, carry_col, vector_col, dim, probes=None, cluster_col=None):
-    """Build the per-partition ``mapInArrow`` function for the broadcast queries.
-
-    With ``probes`` (cluster -> indices of the queries that search it), each row is
-    scored only against the queries probing its cluster.
+    approx = xsq[:, None] - 2.0 * (x @ queries.T)
+    kth = np.partition(approx, kk - 1, axis=0)[kk - 1]
+    slack = 1e-9 * (1.0 + xsq.max() + (queries * queries).sum(axis=1))
+    r, c = np.nonzero(approx <= kth + slack)
+    best.offer(c, _exact_distances(x, queries, r, c), ids[r], carry, r)
+
+
+def pack_blocks(
+    rows: DataFrame, id_col: str, carry_col: str | None, vector: str, dim: int = DIM, group: str | None = None
+) -> DataFrame:
+    """Pack the valid vectors of ``rows`` into blocks: ``group``, ``ids``, ``carry`` and ``vectors``.
+
+    With ``group``, an integer column by which partitions are sorted, a block holds one group.
     """
+    packed = rows.select(
+        (F.col(group) if group else F.lit(0)).cast("int").alias("group"),
+        F.col(id_col).cast("bigint").alias("id"),
+        (F.col(carry_col) if carry_col else F.lit(None)).cast("string").alias("carry"),
+        F.col(vector).alias("vector"),
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        qids = query_ids.value if hasattr(query_ids, "value") else query_ids
-        qmat = query_matrix.value if hasattr(query_matrix, "value") else query_matrix
-        lists = probes.value if hasattr(probes, "value") else probes
-        nq = len(qids)
-        qsq = (qmat * qmat).sum(axis=1)
-        best = _RunningTopK(nq, k)
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            rows, x = _vector_matrix(batch.column(vector_col), dim)
-            if len(rows) == 0:
+            if not batch.num_rows:
                 continue
-            ids = batch.column(id_col).to_numpy(zero_copy_only=False)[rows].astype(np.int64)
-            payload = np.asarray(batch.column(carry_col).to_pylist(), dtype=object)[rows]
-            if lists is None:
-                for lo in range(0, nq, _QUERY_BLOCK):
-                    block = np.arange(lo, min(lo + _QUERY_BLOCK, nq))
-                    _score_block(best, x, qmat[block], block, ids, payload, k, qsq[block])
+            good, x = _vector_matrix(batch["vector"], dim)
+            if not len(good):
                 continue
-            clusters = batch.column(cluster_col).to_numpy(zero_copy_only=False)[rows]
-            order = np.argsort(clusters, kind="stable")
-            values, starts = np.unique(clusters[order], return_index=True)
-            ends = list(starts[1:]) + [len(order)]
-            for cluster, lo, hi in zip(values, starts, ends):
-                queries_here = lists.get(int(cluster))
-                if queries_here is None:
-                    continue
-                seg = order[lo:hi]
-                for qlo in range(0, len(queries_here), _QUERY_BLOCK):
-                    block = queries_here[qlo : qlo + _QUERY_BLOCK]
-                    _score_block(best, x[seg], qmat[block], block, ids[seg], payload[seg], k, qsq[block])
-        if len(best.q):
+            batch = batch.take(pa.array(good))
+            groups = batch["group"].to_numpy()
+            starts = np.concatenate([[0], np.flatnonzero(groups[1:] != groups[:-1]) + 1])
+            ends = np.append(starts[1:], len(groups))
+            edges = np.concatenate([np.arange(s, e, BLOCK_ROWS) for s, e in zip(starts, ends)] + [[len(groups)]])
+            if pa.types.is_float32(batch["vector"].type.value_type):
+                x = x.astype(np.float32)
+            offsets = pa.array(edges, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(qids[best.q], type=pa.int64()),
-                    pa.array(best.ids, type=pa.int64()),
-                    pa.array(list(best.payload), type=pa.string()),
-                    pa.array(best.dist, type=pa.float64()),
+                    pa.array(groups[edges[:-1]]),
+                    pa.ListArray.from_arrays(offsets, batch["id"]),
+                    pa.ListArray.from_arrays(offsets, batch["carry"]),
+                    pa.array([x[s:e].tobytes() for s, e in zip(edges, edges[1:])], pa.binary()),
                 ],
-                names=["query_id", id_col, carry_col, "distance"],
+                names=["group", "ids", "carry", "vectors"],
             )
 
-    return run
+    return packed.mapInArrow(run, "group int, ids array<bigint>, carry array<string>, vectors binary")
 
 
-def _query_arrays(queries: DataFrame, query_id: str, vector: str, dim: int):
-    """``(ids, matrix, rows fetched)`` of the valid query vectors of a small table."""
-    table = queries.select(query_id, vector).toArrow()
-    qids = table.column(query_id).to_numpy(zero_copy_only=False).astype(np.int64)
-    rows, qmat = _vector_matrix(table.column(vector), dim)
-    return qids[rows], qmat, table.num_rows
+def pack_queries(queries: DataFrame, query_id: str, vector: str, dim: int = DIM, group: str | None = None) -> DataFrame:
+    """Blocks of query vectors, written to the checkpoint folder: ``group``, ``block``, ``query_ids``, ``queries``."""
+    # A shuffle whose partitions adaptive execution sizes by bytes: few queries end up in one block.
+    dealt = queries.repartitionByRange(group, query_id).sortWithinPartitions(group) if group else queries.repartition(query_id)
+    blocks = pack_blocks(dealt, query_id, None, vector, dim, group)
+    return materialize(
+        blocks.select(
+            "group",
+            F.monotonically_increasing_id().alias("block"),
+            F.col("ids").alias("query_ids"),
+            F.col("vectors").alias("queries"),
+        )
+    )
 
 
-def _hit_schema(id_col: str, carry_col: str) -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("query_id", T.LongType()),
-            T.StructField(id_col, T.LongType()),
-            T.StructField(carry_col, T.StringType()),
-            T.StructField("distance", T.DoubleType()),
-        ]
-    )
+def _matrix(block: bytes, rows: int, dim: int) -> np.ndarray:
+    kind = np.float32 if len(block) == 4 * rows * dim else np.float64
+    return np.frombuffer(block, kind).reshape(rows, dim).astype(np.float64)
 
 
-def _bounded_queries(queries: DataFrame, query_id: str, query_vector: str, limit: int, dim: int):
-    """``(ids, matrix, fetched)``: the valid query vectors among at most ``limit + 1``
-    rows, fetched in one bounded read; ``fetched > limit`` means the table is larger."""
-    qsel = queries.select(F.col(query_id).cast("bigint").alias(query_id), F.col(query_vector))
-    return _query_arrays(qsel.limit(limit + 1), query_id, query_vector, dim)
+def search_blocks(pairs: DataFrame, k: int, id_col: str, carry_col: str, dim: int = DIM, other_rows: bool = False) -> DataFrame:
+    """The ``k`` nearest rows of every query over joined blocks, numbered from 1 by distance and id.
 
+    With ``other_rows``, a row with the query's own id is no hit.
+    """
+    wanted = k + 1 if other_rows else k
 
-def _merge_hits(partial: DataFrame | None, spark, k: int, id_col: str, carry_col: str) -> DataFrame:
-    """Per-query top ``k`` of the per-partition candidates, numbered from 1."""
-    if partial is None:
-        empty = spark.createDataFrame([], _hit_schema(id_col, carry_col))
-        return empty.select(
-            "query_id", F.lit(None).cast("int").alias("hit_rank"), id_col, carry_col, "distance"
-        )
-    w = Window.partitionBy("query_id").orderBy(F.col("distance"), F.col(id_col))
-    return (
-        partial.withColumn("hit_rank", F.row_number().over(w))
-        .where(F.col("hit_rank") <= k)
-        .select("query_id", "hit_rank", id_col, carry_col, "distance")
-    )
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, best, query_ids, queries = None, None, None, None
+
+        def found() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [pa.array(query_ids[best.q]), pa.array(best.ids), pa.array(best.carried, pa.string()), pa.array(best.dist)],
+                names=["query_id", id_col, carry_col, "distance"],
+            )
+
+        for batch in batches:
+            for i in range(batch.num_rows):
+                if batch["block"][i].as_py() != block:
+                    if best:
+                        yield found()
+                    block = batch["block"][i].as_py()
+                    query_ids = batch["query_ids"].slice(i, 1).flatten().to_numpy()
+                    queries = _matrix(batch["queries"][i].as_py(), len(query_ids), dim)
+                    best = _RunningTopK(len(queries), wanted)
+                ids = batch["ids"].slice(i, 1).flatten().to_numpy()
+                x = _matrix(batch["vectors"][i].as_py(), len(ids), dim)
+                _score(best, x, queries, ids, batch["carry"].slice(i, 1).flatten())
+        if best:
+            yield found()
+
+    columns = pairs.select("block", "query_ids", "queries", "ids", "carry", "vectors")
+    hits = columns.mapInArrow(run, f"query_id bigint, `{id_col}` bigint, `{carry_col}` string, distance double")
+    if other_rows:
+        hits = hits.where(F.col("query_id") != F.col(id_col))
+    nearest = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy("distance", id_col))
+    hits = hits.withColumn("_group", F.pmod(F.hash(id_col), F.lit(_MERGE_GROUPS)))
+    hits = hits.withColumn("hit_rank", nearest("query_id", "_group")).where(F.col("hit_rank") <= k)
+    hits = hits.withColumn("hit_rank", nearest("query_id")).where(F.col("hit_rank") <= k)
+    return hits.select("query_id", "hit_rank", id_col, carry_col, "distance")
 
 
 def exact_knn(
@@ -236,8 +237,7 @@ def exact_knn(
     query_id: str = "query_id",
     query_vector: str = "embedding",
     dim: int = DIM,
-    max_broadcast_queries: int = 1024,
-    stats: dict | None = None,
+    other_rows: bool = False,
 ) -> DataFrame:
     """The ``k`` nearest corpus rows of every query by squared L2 distance.
 
@@ -246,127 +246,11 @@ def exact_knn(
     ``query_vector``; invalid query vectors find nothing. Returns
     ``query_id bigint, hit_rank int, <id_col> bigint, <carry_col> string,
     distance double`` with ``hit_rank`` from 1 in ``(distance, id)`` order and
-    ``min(k, valid rows)`` rows per query. ``stats["queries"]`` (if given) receives
-    the number of valid queries, which bounds the result at ``queries x k`` rows.
-    """
-    spark = corpus.sparkSession
-    sc = spark.sparkContext
-    scan = corpus.select(
-        F.col(id_col).cast("bigint").alias(id_col), F.col(carry_col).cast("string"), vector
-    )
-    qids, qmat, fetched = _bounded_queries(queries, query_id, query_vector, max_broadcast_queries, dim)
-    if len(qids) >= _SPREAD_QUERIES:
-        # Enough scoring work per row to be worth spreading a scan of few splits.
-        scan = spread(scan)
-    if fetched > max_broadcast_queries:
-        # Too many queries to broadcast: search cluster by cluster instead, exactly.
-        from reviewrank.operators.selfknn import clustered_knn
-
-        qsel = queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.col(query_vector))
-        valid = qsel.where(is_valid_vector(query_vector, dim))
-        if stats is not None:
-            stats["queries"] = valid.count()
-        return clustered_knn(
-            scan.where(is_valid_vector(vector, dim)), valid, k, id_col=id_col, carry_col=carry_col,
-            vector=vector, query_vector=query_vector, dim=dim,
-        )
-    if stats is not None:
-        stats["queries"] = len(qids)
-    partial = None
-    if len(qids):
-        kernel = _knn_kernel(sc.broadcast(qids), sc.broadcast(qmat), k, id_col, carry_col, vector, dim)
-        partial = scan.mapInArrow(kernel, _hit_schema(id_col, carry_col))
-    return _merge_hits(partial, spark, k, id_col, carry_col)
-
-
-def probe_lists(
-    qmat: np.ndarray, centres: np.ndarray, sizes: np.ndarray, min_rows: int, min_probes: int
-) -> dict[int, np.ndarray]:
-    """Clusters each query searches: its nearest centres, in order, until they hold at
-    least ``min_rows`` rows and number at least ``min_probes``. Returned inverted, as
-    cluster -> indices of the queries that probe it."""
-    usable = sizes > 0
-    if not usable.any():
-        return {}
-    d = (centres * centres).sum(axis=1)[None, :] - 2.0 * (qmat @ centres.T)
-    d[:, ~usable] = np.inf
-    order = np.argsort(d, axis=1, kind="stable")
-    held = np.cumsum(sizes[order], axis=1)
-    need = np.maximum(np.argmax(held >= min_rows, axis=1) + 1, min_probes)
-    need = np.where(held[:, -1] < min_rows, usable.sum(), need)
-    inverted: dict[int, list[int]] = {}
-    for qi in range(len(qmat)):
-        for c in order[qi, : min(int(need[qi]), int(usable.sum()))]:
-            inverted.setdefault(int(c), []).append(qi)
-    return {c: np.asarray(v, dtype=np.int64) for c, v in inverted.items()}
-
-
-def approximate_knn(
-    corpus: DataFrame,
-    queries: DataFrame,
-    centres: np.ndarray,
-    sizes: np.ndarray,
-    k: int = 100,
-    *,
-    cluster_col: str = "cluster",
-    min_rows: int | None = None,
-    min_probes: int | None = None,
-    id_col: str = "review_id",
-    carry_col: str = "parent_asin",
-    vector: str = "embedding",
-    query_id: str = "query_id",
-    query_vector: str = "embedding",
-    dim: int = DIM,
-    max_broadcast_queries: int = 1024,
-    stats: dict | None = None,
-) -> DataFrame:
-    """Approximate ``k`` nearest rows per query, searching only the nearest clusters.
-
-    ``corpus`` carries a ``cluster_col`` from a k-means partition with ``centres``
-    and cluster ``sizes``. Each query probes its nearest clusters until they hold at
-    least ``min_rows`` rows (default ``20 k``) and number at least ``min_probes``
-    (default ``max(8, clusters / 64)``); each corpus row is scored only against the
-    queries that probe its cluster, so the work per query shrinks from the whole
-    corpus to the probed clusters. Distances are exact and the output has the same
-    shape as :func:`exact_knn`; rows a query did not probe can be missed.
+    ``min(k, valid rows)`` rows per query. With ``other_rows``, a row with the query's
+    own id is no hit. The work is the number of queries times the number of rows.
     """
-    spark = corpus.sparkSession
-    sc = spark.sparkContext
-    nlist = len(centres)
-    min_rows = min_rows if min_rows is not None else 20 * k
-    min_probes = min_probes if min_probes is not None else max(8, nlist // 64)
-    scan = spread(
-        corpus.select(
-            F.col(id_col).cast("bigint").alias(id_col),
-            F.col(carry_col).cast("string"),
-            vector,
-            F.col(cluster_col).cast("int").alias(cluster_col),
-        )
-    ).sortWithinPartitions(cluster_col)
-    centres = np.nan_to_num(np.asarray(centres, dtype=np.float64))
-    qids, qmat, fetched = _bounded_queries(queries, query_id, query_vector, max_broadcast_queries, dim)
-    if fetched > max_broadcast_queries:
-        # Too many queries to broadcast: probe the same clusters from a distributed
-        # query table instead.
-        from reviewrank.operators.selfknn import clustered_knn
-
-        qsel = queries.select(F.col(query_id).cast("bigint").alias("query_id"), F.col(query_vector))
-        valid = qsel.where(is_valid_vector(query_vector, dim))
-        if stats is not None:
-            stats["queries"] = valid.count()
-        return clustered_knn(
-            corpus, valid, k, id_col=id_col, carry_col=carry_col, vector=vector,
-            query_vector=query_vector, dim=dim, exact=False,
-            partition=(corpus, centres, np.asarray(sizes)), min_rows=min_rows, min_probes=min_probes,
-        )
-    if stats is not None:
-        stats["queries"] = len(qids)
-    partial = None
-    if len(qids):
-        lists = probe_lists(qmat, centres, np.asarray(sizes), min_rows, min_probes)
-        kernel = _knn_kernel(
-            sc.broadcast(qids), sc.broadcast(qmat), k, id_col, carry_col, vector, dim,
-            probes=sc.broadcast(lists), cluster_col=cluster_col,
-        )
-        partial = scan.mapInArrow(kernel, _hit_schema(id_col, carry_col))
-    return _merge_hits(partial, spark, k, id_col, carry_col)
+    blocks = pack_queries(queries, query_id, query_vector, dim)
+    rows = pack_blocks(corpus, id_col, carry_col, vector, dim).drop("group")
+    # The hint keeps Spark from broadcasting a side, whose size is not known to be small.
+    pairs = blocks.drop("group").hint("shuffle_replicate_nl").crossJoin(rows)
+    return search_blocks(pairs, k, id_col, carry_col, dim, other_rows)

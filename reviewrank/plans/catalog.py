@@ -20,10 +20,6 @@ from reviewrank.plans import search
 from reviewrank.session import materialize
 from reviewrank.sources.tables import CATALOG_COLUMNS, CATALOG_SCHEMA
 
-# Key lists up to this length become an IN filter pushed into the scan; longer lists
-# are broadcast and semi-joined.
-_IN_LIST_LIMIT = 10_000
-
 _JOINED = ("categories", "description", "features")
 _JSON = ("images", "videos")
 
@@ -72,17 +68,13 @@ def dedupe_catalog(catalog: DataFrame) -> DataFrame:
 def lookup_catalog(catalog: DataFrame, keys: Iterable[str | None]) -> DataFrame:
     """Catalog rows whose key equals one of ``keys`` exactly; null keys match nothing.
 
-    Short lists become an ``IN`` filter that reaches the scan (Parquet statistics or a
-    JDBC ``WHERE``); long ones are broadcast and semi-joined.
+    The list becomes an ``IN`` filter that reaches the scan (Parquet statistics or a
+    JDBC ``WHERE``).
     """
     wanted = sorted({k for k in keys if k is not None})
     if not wanted:
         return catalog.where(F.lit(False)).select(*CATALOG_COLUMNS)
-    if len(wanted) <= _IN_LIST_LIMIT:
-        return catalog.where(F.col("parent_asin").isin(wanted)).select(*CATALOG_COLUMNS)
-    spark = catalog.sparkSession
-    key_df = spark.createDataFrame([(k,) for k in wanted], "parent_asin string")
-    return catalog.join(F.broadcast(key_df), "parent_asin", "left_semi").select(*CATALOG_COLUMNS)
+    return catalog.where(F.col("parent_asin").isin(wanted)).select(*CATALOG_COLUMNS)
 
 
 def publish_catalog(
@@ -133,33 +125,13 @@ def recommend_from_table(
 ) -> DataFrame:
     """Search with every request vector and rank its candidates fetched from ``table``.
 
-    The hits are written once to the checkpoint folder, their distinct product keys
-    (at most searches x k) are collected, and only those keys are fetched from the
-    table through a pushed-down ``IN`` filter. Every candidate is returned (unless
-    ``n`` is given), in flat display form.
+    Every candidate is returned (unless ``n`` is given), in flat display form.
     """
-    stats: dict = {}
-    hits = materialize(search.knn_hits(search.valid_queries(searches), vectors, k, stats=stats))
-    ranked = rank_from_table(hits, table, stats["queries"] * k, n)
+    hits = search.knn_hits(search.valid_queries(searches), vectors, k)
+    ranked = search.rank_candidates(search.candidate_products(hits, table), n)
     return ranked.select("query_id", "rank", SCORE, *[flatten_column(c) for c in CATALOG_COLUMNS])
 
 
-def rank_from_table(hits: DataFrame, table: DataFrame, max_hit_rows: int, n: int | None) -> DataFrame:
-    """Rank each search's candidates fetched from ``table`` by the hits' distinct keys.
-
-    ``hits`` should be materialised, as it is read twice. Up to 10,000 distinct keys are
-    collected into an ``IN`` filter that reaches the table's scan (or a JDBC
-    ``WHERE``); more keys are semi-joined instead.
-    """
-    keys = hits.select("parent_asin").where(F.col("parent_asin").isNotNull()).distinct()
-    if keys.count() <= _IN_LIST_LIMIT:
-        fetched = lookup_catalog(table, [r[0] for r in keys.collect()])
-    else:
-        fetched = table.join(keys, "parent_asin", "left_semi").select(*CATALOG_COLUMNS)
-    cands = search.candidate_products(hits, fetched, max_hit_rows)
-    return search.rank_candidates(cands, n)
-
-
 def validate_catalog_paths(
     searches: DataFrame, vectors: DataFrame, catalog: DataFrame, table: DataFrame, k: int = search.K
 ) -> DataFrame:
@@ -167,11 +139,9 @@ def validate_catalog_paths(
 
     One search serves both paths: its hits are written once to the checkpoint folder.
     """
-    stats: dict = {}
-    hits = materialize(search.knn_hits(search.valid_queries(searches), vectors, k, stats=stats))
-    bound = stats["queries"] * k
-    from_files = search.rank_candidates(search.candidate_products(hits, catalog, bound), search.TOP_N)
-    from_table = rank_from_table(hits, table, bound, search.TOP_N)
+    hits = materialize(search.knn_hits(search.valid_queries(searches), vectors, k))
+    from_files = search.rank_candidates(search.candidate_products(hits, catalog), search.TOP_N)
+    from_table = search.rank_candidates(search.candidate_products(hits, table), search.TOP_N)
     return compare_catalog_paths(from_files, from_table)
 
 

@@ -17,7 +17,7 @@ from reviewrank.functions.encoders import embed_text, hash_embed
 from reviewrank.operators.partitioning import spread
 from reviewrank.plans import search
 from reviewrank.plans.reviews import row_slice, with_row_index
-from reviewrank.sources.parquet import write_parquet
+from reviewrank.sources.parquet import write_parquet, write_vector_batch
 from reviewrank.sources.tables import VECTOR_SCHEMA
 
 BATCH_SIZE = 50_000
@@ -50,9 +50,8 @@ def recommend_text_hashing(
     # Null vectors (no tokens) are skipped by the search itself.
     corpus = embed_reviews_hashing(reviews, dim)
     queries = embed_queries_hashing(searches, dim).where(F.col("embedding").isNotNull())
-    stats: dict = {}
-    hits = search.knn_hits(queries, corpus, k, dim, stats)
-    cands = search.candidate_products(hits, catalog, stats["queries"] * k)
+    hits = search.knn_hits(queries, corpus, k, dim)
+    cands = search.candidate_products(hits, catalog)
     return search.rank_candidates(cands, n)
 
 
@@ -117,6 +116,23 @@ def embed_review_batch(
     return spark.read.parquet(path).where(F.col("batch") == F.lit(b)).select(*VECTOR_COLUMNS)
 
 
+def embed_review_batch_hashing(
+    reviews: DataFrame, path: str, b: int, batch_size: int = BATCH_SIZE, dim: int = 384
+) -> DataFrame:
+    """Store the hashing vectors of batch ``b`` and leave the files of other batches as they are.
+
+    Returns batch ``b`` read back; one past the last row gives no rows and writes nothing.
+    """
+    spark, observation = reviews.sparkSession, Observation("embedded_batch")
+    rows = row_slice(reviews.select("review_id", "parent_asin", "text"), b * batch_size, (b + 1) * batch_size)
+    if rows.isEmpty():
+        return spark.createDataFrame([], VECTOR_SCHEMA)
+    embedded = embed_reviews_hashing(rows, dim).observe(observation, F.count(F.lit(1)).alias("rows"))
+    write_vector_batch(embedded, path, b)
+    _log.info("embedded %s rows of batch %s", observation.get["rows"], b)
+    return spark.read.parquet(path).where(F.col("batch") == F.lit(b)).select(*VECTOR_COLUMNS)
+
+
 def embed_queries(searches: DataFrame, encoder_factory) -> DataFrame:
     """Every search as ``query_id`` and the model vector of its text, not normalised."""
     rows = spread(searches.select("query_id", "text"))

@@ -24,23 +24,14 @@ from reviewrank.sources.tables import CATALOG_COLUMNS
 K = 100
 TOP_N = 5
 
-# Hit tables up to this many rows are broadcast into the catalog scan.
-_BROADCAST_HITS = 5_000_000
-
 
 def valid_queries(searches: DataFrame, dim: int = DIM) -> DataFrame:
     """Searches whose vector is a finite ``dim``-vector, as ``(query_id, embedding)``."""
     return searches.where(is_valid_vector("embedding", dim)).select("query_id", "embedding")
 
 
-def knn_hits(
-    queries: DataFrame, vectors: DataFrame, k: int = K, dim: int = DIM, stats: dict | None = None
-) -> DataFrame:
-    """Exact ``k`` nearest valid review vectors of every query vector.
-
-    ``stats["queries"]`` receives the number of valid queries, so callers can bound
-    the hit table (queries x k rows) without another pass.
-    """
+def knn_hits(queries: DataFrame, vectors: DataFrame, k: int = K, dim: int = DIM) -> DataFrame:
+    """Exact ``k`` nearest valid review vectors of every query vector."""
     return exact_knn(
         vectors.select("review_id", "parent_asin", "embedding"),
         queries,
@@ -48,24 +39,20 @@ def knn_hits(
         id_col="review_id",
         carry_col="parent_asin",
         dim=dim,
-        stats=stats,
     )
 
 
-def attach_reviews(hits: DataFrame, reviews: DataFrame, max_hit_rows: int | None = None) -> DataFrame:
+def attach_reviews(hits: DataFrame, reviews: DataFrame) -> DataFrame:
     """Hits with the rating, title, text, author and date of their review.
 
     Only the hit ids are looked up: the review table is semi-joined against the hit
-    ids (broadcast when ``max_hit_rows``, searches x k, is within the broadcast limit)
-    before copies are collapsed. A hit
+    ids before copies are collapsed. A hit
     whose review is missing keeps its row with nulls. The hits (at most queries x k
     rows) are written once to the checkpoint folder, as both sides of the join use
     them.
     """
     hits = materialize(hits)
     ids = hits.select("review_id").distinct()
-    if max_hit_rows is not None and max_hit_rows <= _BROADCAST_HITS:
-        ids = F.broadcast(ids)
     found = (
         reviews.join(ids, "review_id", "left_semi")
         .select("review_id", "rating", "title", "text", "user_id", "reviewed_at")
@@ -99,29 +86,20 @@ def distinct_products(hits: DataFrame) -> DataFrame:
     return per_product.withColumn("product_order", F.row_number().over(w))
 
 
-def candidate_products(
-    hits: DataFrame, catalog: DataFrame, max_hit_rows: int | None = None
-) -> DataFrame:
-    """Catalog rows of each search's hit products: duplicates kept, unknown keys gone.
-
-    ``max_hit_rows`` bounds the hit table (searches x k). Within the broadcast limit
-    the keys are broadcast and the catalog is streamed past them; beyond it both
-    sides are shuffled on the product key.
-    """
+def candidate_products(hits: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalog rows of each search's hit products: duplicates kept, unknown keys gone."""
     keys = hits.where(F.col("parent_asin").isNotNull()).select("query_id", "parent_asin").distinct()
-    if max_hit_rows is not None and max_hit_rows <= _BROADCAST_HITS:
-        keys = F.broadcast(keys)
     return catalog.join(keys, "parent_asin", "inner").select("query_id", *CATALOG_COLUMNS)
 
 
-def rating_priors(hits: DataFrame, catalog: DataFrame, max_hit_rows: int | None = None) -> DataFrame:
+def rating_priors(hits: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per search: distinct hit products, candidate rows, rated rows and the two priors.
 
     The hits are written once to the checkpoint folder, since both the product counts
     and the candidates read them.
     """
     hits = materialize(hits)
-    cands = candidate_products(hits, catalog, max_hit_rows)
+    cands = candidate_products(hits, catalog)
     rating = F.when(~F.isnan("average_rating"), F.col("average_rating"))
     per_query = cands.groupBy("query_id").agg(
         F.count(F.lit(1)).cast("int").alias("candidates"),
@@ -162,12 +140,55 @@ def recommend_batch(
     dim: int = DIM,
 ) -> DataFrame:
     """Top ``n`` products for every search that carries a valid vector."""
-    stats: dict = {}
-    hits = knn_hits(valid_queries(searches, dim), vectors, k, dim, stats)
-    cands = candidate_products(hits, catalog, stats["queries"] * k)
+    hits = knn_hits(valid_queries(searches, dim), vectors, k, dim)
+    cands = candidate_products(hits, catalog)
     return rank_candidates(cands, n)
 
 
+def explain_recommendations(
+    searches: DataFrame,
+    vectors: DataFrame,
+    catalog: DataFrame,
+    reviews: DataFrame,
+    k: int = K,
+    n: int = TOP_N,
+    dim: int = DIM,
+) -> DataFrame:
+    """Each search's top ``n`` products with their evidence: the number of hits that are their
+    reviews, and the nearest of these with its text (null if the review is missing)."""
+    hits = materialize(knn_hits(valid_queries(searches, dim), vectors, k, dim))
+    top = rank_candidates(candidate_products(hits, catalog), n)
+    evidence = hits.groupBy("query_id", "parent_asin").agg(
+        F.count(F.lit(1)).cast("int").alias("hits"),
+        F.min(F.struct("distance", "review_id")).alias("_nearest"),
+    )
+    shown = materialize(
+        top.select("query_id", "rank", "parent_asin", "title", SCORE)
+        .join(evidence, ["query_id", "parent_asin"])
+        .select("query_id", "rank", "parent_asin", "title", SCORE, "hits", "_nearest.review_id", "_nearest.distance")
+    )
+    ids = shown.select("review_id").distinct()
+    texts = reviews.join(ids, "review_id", "left_semi").groupBy("review_id").agg(F.first("text").alias("review_text"))
+    return shown.join(texts, "review_id", "left").select(*shown.columns, "review_text")
+
+
+def compare_catalogs(
+    searches: DataFrame, vectors: DataFrame, old: DataFrame, new: DataFrame, k: int = K, n: int = TOP_N, dim: int = DIM
+) -> DataFrame:
+    """Rank and score of each search's top ``n`` products under two catalogs of distinct products.
+
+    One search serves both. A side where the product is not among the ``n`` is null.
+    """
+    hits = materialize(knn_hits(valid_queries(searches, dim), vectors, k, dim))
+
+    def side(catalog: DataFrame, name: str) -> DataFrame:
+        top = rank_candidates(candidate_products(hits, catalog), n)
+        return top.select("query_id", "parent_asin", F.col("rank").alias(f"{name}_rank"), F.col(SCORE).alias(f"{name}_score"))
+
+    both = side(old, "old").join(side(new, "new"), ["query_id", "parent_asin"], "full")
+    return both.select("query_id", "parent_asin", "old_rank", "new_rank", "old_score", "new_score")
+
+
 def recommend(
     searches: DataFrame,
     vectors: DataFrame,
@@ -199,7 +220,7 @@ def recommend_like_review(
         .limit(1)
     )
     hits = knn_hits(query, vectors, k, dim)
-    cands = candidate_products(hits, catalog, k)
+    cands = candidate_products(hits, catalog)
     ranked = rank_candidates(cands, n)
     return ranked.withColumnRenamed("query_id", "query_review_id")
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewrank.functions.vectors import DIM, is_valid_vector, l2_normalize, vector_class
+from reviewrank.sources.parquet import read_back, write_parquet
 
 VECTOR_COLUMNS = ["review_id", "parent_asin", "embedding", "batch"]
 
@@ -68,6 +69,25 @@ def vector_batch_overlaps(vectors: DataFrame) -> DataFrame:
     )
 
 
+def repair_vector_store(vectors: DataFrame, path: str, dim: int = DIM) -> DataFrame:
+    """Store one row per review at ``path``, split by batch, and read it back.
+
+    Of a review's rows, one with a valid vector is preferred, then the smallest batch.
+    """
+    order = F.struct(~is_valid_vector("embedding", dim), "batch", "parent_asin", "embedding")
+    best = vectors.groupBy("review_id").agg(F.min_by(F.struct("parent_asin", "embedding", "batch"), order).alias("_b"))
+    rows = best.select("review_id", "_b.*").repartitionByRange("batch", "review_id")
+    write_parquet(rows, path, partition_by=["batch"])
+    return read_back(vectors.sparkSession, path, VECTOR_COLUMNS)
+
+
+REPAIR_VECTOR_STORE_SQL = """
+SELECT review_id, parent_asin, embedding, batch FROM review_vectors
+QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY
+    coalesce(len(embedding) = 384 AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0, false) DESC,
+    batch) = 1
+"""
+
 # Reference SQL (DuckDB dialect) for the vector jobs, over views named after the tables.
 
 _VALID = (

@@ -17,6 +17,10 @@ by line, with no shuffle.
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,24 +141,58 @@ def schema_drift(feed: DataFrame, known: list[str] = CATALOG_COLUMNS) -> DataFra
     )
 
 
-def infer_schema(feed: DataFrame, sample_rows: int = 150_000) -> T.StructType:
-    """Schema Spark's JSON reader infers from the first ``sample_rows`` lines by line_no.
-
-    Only lines that are JSON objects take part. The sample is bounded by
-    ``sample_rows``; it is handed to the JSON reader, which merges field types
-    (bigint with double gives double, other mixes give string, null-only fields
-    string, empty arrays ``array<string>``) and sorts struct fields by name.
+def _kind(value):
+    """The type of a JSON value: a name, ``["array", element]`` or ``["struct", {field: type}]``."""
+    if isinstance(value, dict):
+        return ["struct", {name: _kind(v) for name, v in value.items()}]
+    if isinstance(value, list):
+        return ["array", reduce(_merged, map(_kind, value), "null")]
+    names = {type(None): "null", bool: "boolean", int: "bigint", float: "double", str: "string"}
+    return names[type(value)]
+
+
+def _merged(a, b):
+    """The type that holds values of both types."""
+    if a == b or b == "null":
+        return a
+    if a == "null":
+        return b
+    if isinstance(a, list) and isinstance(b, list) and a[0] == b[0]:
+        if a[0] == "array":
+            return ["array", _merged(a[1], b[1])]
+        return ["struct", {name: _merged(a[1].get(name, "null"), b[1].get(name, "null")) for name in a[1] | b[1]}]
+    return "double" if {"bigint", "double"} == {str(a), str(b)} else "string"
+
+
+def _ddl(kind) -> str:
+    if isinstance(kind, str):
+        return "string" if kind == "null" else kind
+    if kind[0] == "array":
+        return f"array<{_ddl(kind[1])}>"
+    return f"struct<{','.join(f'{name}:{_ddl(kind[1][name])}' for name in sorted(kind[1]))}>"
+
+
+def infer_schema(feed: DataFrame, sample_rows: int = 150_000) -> dict[str, str]:
+    """DDL type of each top-level field among the first ``sample_rows`` lines by line_no.
+
+    Only lines that are JSON objects take part. Bigint with double gives double and other
+    mixes give string; fields that are always null are string, and arrays that are always
+    empty ``array<string>``. Types are merged within each task, so the driver receives one
+    small row per batch of lines.
     """
-    spark = feed.sparkSession
+
+    def run(batches):
+        for batch in batches:
+            kinds = [_kind(json.loads(line)) for line in batch["line"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"kind": [json.dumps(reduce(_merged, kinds))] if kinds else pa.array([], pa.string())})
+
     sample = object_lines(feed.orderBy("line_no").limit(sample_rows)).select("line")
-    if sample.isEmpty():
-        return T.StructType([])
-    return spark.read.json(sample.rdd.map(lambda row: row[0])).schema
+    kinds = [json.loads(r.kind) for r in sample.mapInArrow(run, "kind string").collect()]
+    fields = reduce(_merged, kinds, ["struct", {}])[1]
+    return {name: _ddl(fields[name]) for name in sorted(fields)}
 
 
 def schema_rows(feed: DataFrame, sample_rows: int = 150_000) -> DataFrame:
     """The inferred schema as rows: ``field``, DDL ``data_type`` and 1-based ``position``."""
-    schema = infer_schema(feed, sample_rows)
-    fields = sorted(schema.fields, key=lambda f: f.name)
-    rows = [(f.name, f.dataType.simpleString(), i + 1) for i, f in enumerate(fields)]
+    rows = [(name, kind, i) for i, (name, kind) in enumerate(infer_schema(feed, sample_rows).items(), 1)]
     return feed.sparkSession.createDataFrame(rows, "field string, data_type string, position int")

@@ -1,10 +1,14 @@
 """Partitioned and approximate search keep their stated bounds."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from reviewrank import jobs
-from reviewrank.plans import catalog
+from reviewrank.operators.vector_index import ROWS_PER_HIT, probe_clusters, read_index
+from reviewrank.plans import approx, catalog, embedding, search
 from reviewrank.sources import tables
 
 
@@ -68,66 +72,65 @@ def test_lookup_catalog_edges(spark, data_dir):
     assert catalog.lookup_catalog(cat, []).count() == 0
 
 
-def test_large_query_tables_search_cluster_by_cluster(spark, data_dir):
-    # A pass size of 3 forces the distributed paths used for query tables too large
-    # to broadcast.
-    from reviewrank.operators.knn import approximate_knn, exact_knn
-    from reviewrank.plans import approx, search
+def test_similar_rows_with_many_identical_vectors(spark):
+    # Made-up vectors: one vector repeated 3000 times, a few others near it.
+    rows = [(i, f"P{i % 7}", [1.0, 0.0, 0.0, 0.0]) for i in range(3000)]
+    rows += [(5000 + i, "Q", [1.0, 0.1 * (i + 1), 0.0, 0.0]) for i in range(5)]
+    rows += [(6000 + i, "R", [0.0, 0.0, 1.0, 0.01 * i]) for i in range(30)]
+    df = spark.createDataFrame(rows, "review_id long, parent_asin string, embedding array<float>").withColumn("batch", F.lit(0))
+    for found in (approx.similar_reviews(df, 10, dim=4), approx.similar_reviews_approx(df, 10, dim=4)):
+        found = found.toPandas()
+        assert (found.groupby("review_id").size() == 10).all() and found.review_id.nunique() == len(rows)
+        assert (found.review_id != found.neighbor_id).all()
+        assert not found.duplicated(["review_id", "neighbor_id"]).any()
+        assert (found[found.review_id < 3000].distance == 0).all()
+
+
+def test_similar_reviews_approx_recall(spark, data_dir):
+    store = f"{data_dir}/sf0.1"
+    last = jobs.similar_reviews(spark, store).groupBy("review_id").agg(F.max("distance").alias("last"), F.count("*").alias("n"))
+    found = jobs.similar_reviews_approx(spark, store).join(last, "review_id").toPandas()
+    assert (found.distance <= found["last"] * (1 + 1e-6)).mean() >= 0.9
+    assert (found.groupby("review_id").size() == found.groupby("review_id").n.first()).all()
 
-    store = f"{data_dir}/sf0.01"
-    vectors = tables.vectors(spark, store)
+
+def test_search_index_reads_a_quarter_of_the_rows_for_a_search(spark, data_dir, scratch):
+    store = f"{data_dir}/sf0.1"
+    stored = jobs.build_search_index(spark, store, scratch)
+    valid = jobs.valid_vectors(spark, store)
+    assert stored.drop("cluster").exceptAll(valid).isEmpty() and stored.count() == valid.count()
+    rows, centroids, sizes = read_index(spark, scratch, valid)
     queries = search.valid_queries(tables.searches(spark, store))
-    broadcast = {tuple(r) for r in exact_knn(vectors, queries, 100).collect()}
-    clustered = {tuple(r) for r in exact_knn(vectors, queries, 100, max_broadcast_queries=3).collect()}
-    assert clustered == broadcast
-    assigned, centres, sizes = approx.ivf_index(vectors)
-    found = approximate_knn(assigned, queries, centres, sizes, 100, max_broadcast_queries=3).collect()
-    hits = {(q, r) for q, _, r, _, _ in broadcast}
-    assert len({(row.query_id, row.review_id) for row in found} & hits) >= 0.9 * len(hits)
+    probes = probe_clusters(queries, centroids, sizes, ROWS_PER_HIT * 100).toPandas()
+    assert sizes[probes.cluster].sum() / probes.query_id.nunique() <= 0.25 * sizes.sum()
+    # An index of no vectors replaces the earlier one, and a search over it finds nothing.
+    assert approx.build_search_index(valid.where("false"), scratch).isEmpty()
+    assert jobs.knn_approx(spark, store, index=scratch).isEmpty()
 
 
-def test_similar_rows_with_many_identical_vectors(spark):
-    # Made-up vectors: one vector repeated 300 times, a few others near it.
-    from reviewrank.operators.selfknn import exact_self_knn
-
-    dim = 4
-    rows = [(i, f"P{i % 7}", [1.0, 0.0, 0.0, 0.0]) for i in range(300)]
-    rows += [(1000 + i, "Q", [1.0, 0.1 * (i + 1), 0.0, 0.0]) for i in range(5)]
-    rows += [(2000 + i, "R", [0.0, 0.0, 1.0, 0.01 * i]) for i in range(30)]
-    df = spark.createDataFrame(rows, "review_id bigint, parent_asin string, embedding array<float>")
-    got = exact_self_knn(df, 10, dim=dim, nlist=4).collect()
-    vec = {i: np.asarray(v, dtype=np.float32).astype(np.float64) for i, _, v in rows}
-    want = set()
-    for i in vec:
-        others = sorted(((np.cumsum((vec[i] - vec[j]) ** 2)[-1], j) for j in vec if j != i))[:10]
-        want |= {(i, r + 1, j) for r, (_, j) in enumerate(others)}
-    assert {(r.query_id, r.hit_rank, r.review_id) for r in got} == want
-
-
-def test_large_clusters_split_into_chunks_stay_exact(spark, data_dir):
-    # Chunks of 7 rows force every cluster to be split across several blocks.
-    from reviewrank.operators.selfknn import clustered_knn, exact_self_knn
-    from reviewrank.plans import search
+def test_repaired_store_holds_each_review_once(spark, data_dir, scratch):
+    for name in ("sf0.01", "odd"):
+        stored = tables.vectors(spark, f"{data_dir}/{name}")
+        once = jobs.repair_vector_store(spark, f"{data_dir}/{name}", f"{scratch}/{name}")
+        assert once.count() == stored.select("review_id").distinct().count() == once.select("review_id").distinct().count()
+        valid = lambda df: approx.valid_points(df).select("review_id").distinct().count()
+        assert valid(once) == valid(stored)
 
-    store = f"{data_dir}/sf0.01"
-    vectors = tables.vectors(spark, store).where("embedding is not null and size(embedding) = 384")
-    vectors = vectors.where("forall(embedding, x -> x is not null and not isnan(x))")
-    points = vectors.dropDuplicates(["review_id"]).select("review_id", "parent_asin", "embedding")
-    whole = {tuple(r) for r in exact_self_knn(points, 5, nlist=4).collect()}
-    chunked = {tuple(r) for r in exact_self_knn(points, 5, nlist=4, chunk_rows=7).collect()}
-    assert chunked == whole
-    queries = search.valid_queries(tables.searches(spark, store))
-    exact = {tuple(r) for r in search.knn_hits(queries, tables.vectors(spark, store)).collect()}
-    split = clustered_knn(
-        vectors, queries, 100, nlist=6, chunk_rows=11
-    ).collect()
-    assert {tuple(r) for r in split} == exact
+
+def test_one_batch_of_vectors_is_stored_alone(spark, data_dir, scratch):
+    reviews = tables.reviews(spark, f"{data_dir}/sf0.001")
+    for b in (0, 1):
+        embedding.embed_review_batch_hashing(reviews, scratch, b, 100)
+    before = {p: p.read_bytes() for p in Path(scratch, "batch=1").iterdir()}
+    again = embedding.embed_review_batch_hashing(reviews, scratch, 0, 100)
+    assert again.count() == 100 and {p: p.read_bytes() for p in Path(scratch, "batch=1").iterdir()} == before
+    assert embedding.embed_review_batch_hashing(reviews, scratch, 10**6, 100).isEmpty()
 
 
 def test_lookup_catalog_with_a_long_key_list(spark, data_dir):
     cat = tables.catalog(spark, f"{data_dir}/odd")
     real = [r.parent_asin for r in cat.select("parent_asin").distinct().collect()]
-    # Made-up keys that match nothing pad the list past the IN-list limit.
+    # Made-up keys that match nothing.
     keys = real + [f"NO{i:08d}" for i in range(12_000)] + [None]
     got = sorted(map(tuple, catalog.lookup_catalog(cat, keys).collect()), key=repr)
     assert got == sorted(map(tuple, cat.collect()), key=repr)

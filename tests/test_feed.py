@@ -84,17 +84,28 @@ def test_catalog_changes(spark, feed_df):
     assert got == {"P1": ("new", []), "P7": ("unchanged", [])}
 
 
-@pytest.mark.parametrize("tables_dir", ["sf0.01", "odd"])
-def test_inferred_schema_of_the_stored_feeds(spark, data_dir, tables_dir):
-    from reviewrank.sources import tables
-
-    rows = feed.schema_rows(tables.feed(spark, f"{data_dir}/{tables_dir}")).collect()
-    schema = {r.field: r.data_type for r in rows}
-    assert [r.position for r in sorted(rows, key=lambda r: r.field)] == list(range(1, len(rows) + 1))
-    for name in ("parent_asin", "title", "store", "main_category"):
-        assert schema[name] == "string"
-    for name in ("features", "description", "categories"):
-        assert schema[name] == "array<string>"
-    assert schema["images"].startswith("array<struct<")
-    assert schema["average_rating"] in ("double", "string")
-    assert schema["rating_number"] in ("bigint", "double", "string")
+def test_inferred_types_are_merged_over_all_lines(spark):
+    # Made-up lines; the last is no object, and the one before is beyond the sample.
+    lines = [
+        '{"empty": {}, "Price": 1, "price": "x", "big": 123456789012345678901, "n": 1, "list": [], "none": null}',
+        '{"n": 1.5, "nested": [{"b": 1}, {"a": [null]}], "flag": true}',
+        '{"nested": [{"b": 2.5, "c": {"d": false}}], "mixed": 1}',
+        '{"mixed": [1]}',
+        '{"late": 1}',
+        "[1]",
+    ]
+    rows = [(i, None, "f", line) for i, line in enumerate(lines)]
+    table = spark.createDataFrame(rows, "line_no long, received_at timestamp, source_file string, line string")
+    assert list(feed.infer_schema(table, 4).items()) == [
+        ("Price", "bigint"),
+        ("big", "bigint"),
+        ("empty", "struct<>"),
+        ("flag", "boolean"),
+        ("list", "array<string>"),
+        ("mixed", "string"),
+        ("n", "double"),
+        ("nested", "array<struct<a:array<string>,b:double,c:struct<d:boolean>>>"),
+        ("none", "string"),
+        ("price", "string"),
+    ]
+    assert feed.infer_schema(table.where("line_no = 5")) == {}

@@ -1,8 +1,10 @@
 """Exact search and per-search ranking on a hand-checked two-dimensional case."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reviewrank import jobs
 from reviewrank.operators.knn import exact_knn
 from reviewrank.plans import search
 from reviewrank.sources.tables import CATALOG_SCHEMA
@@ -88,15 +90,12 @@ def test_invalid_query_finds_nothing(golden, spark):
     assert search.recommend_batch(bad, vectors, catalog, dim=2).count() == 0
 
 
-def test_many_queries_equal_single_runs_and_the_clustered_path(spark, data_dir):
+def test_many_queries_equal_single_runs(spark, data_dir):
     store = f"{data_dir}/sf0.01"
     vectors = spark.read.parquet(f"{store}/review_vectors.parquet")
     searches = spark.read.parquet(f"{store}/search_requests.parquet")
     queries = search.valid_queries(searches)
     together = {tuple(r) for r in search.knn_hits(queries, vectors).collect()}
-    # A broadcast limit of one query sends the search down the clustered path.
-    split = exact_knn(vectors, queries, 100, max_broadcast_queries=1)
-    assert {tuple(r) for r in split.collect()} == together
     ids = [r.query_id for r in queries.collect()]
     single = set()
     for q in ids:
@@ -132,3 +131,39 @@ def test_many_copies_of_one_product_rank_like_brute_force(golden, spark):
     assert [r.rank for r in got.orderBy("rank").collect()] == list(range(1, len(rows) + 1))
     top = search.recommend_batch(searches, vectors, catalog, k=100, n=5, dim=2)
     assert ranking(top) == ranking(got)[:5]
+
+
+@pytest.mark.parametrize("count", [3, 1500])
+def test_exact_search_equals_brute_force_over_several_blocks(spark, count):
+    # Made-up vectors; 1500 queries and 2500 rows fill more than one block each.
+    rng = np.random.default_rng(5)
+    x, q = rng.integers(-3, 4, (2500, 4)).astype(float), rng.integers(-3, 4, (count, 4)).astype(float)
+    corpus = spark.createDataFrame([(i, f"P{i}", v.tolist()) for i, v in enumerate(x)], "review_id long, parent_asin string, embedding array<float>")
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(q)], "query_id long, embedding array<float>")
+    got = exact_knn(corpus, queries, 7, dim=4).toPandas().sort_values(["query_id", "hit_rank"])
+    distance = ((q[:, None] - x[None]) ** 2).sum(-1)
+    want = np.argsort(distance, axis=1, kind="stable")[:, :7]
+    assert (got.review_id.to_numpy().reshape(count, 7) == want).all()
+    assert (got.distance.to_numpy() == np.take_along_axis(distance, want, 1).ravel()).all()
+    assert (got.parent_asin == "P" + got.review_id.astype(str)).all()
+
+
+def test_explained_recommendations_are_those_of_the_batch(spark, data_dir):
+    store = f"{data_dir}/sf0.01"
+    top = {(r.query_id, r["rank"], r.parent_asin) for r in jobs.recommend_batch(spark, store).collect()}
+    hits = jobs.knn_batch(spark, store).toPandas()
+    count = hits.groupby(["query_id", "parent_asin"]).size()
+    nearest = hits.sort_values("hit_rank").groupby(["query_id", "parent_asin"]).first()
+    found = jobs.explain_recommendations(spark, store).collect()
+    assert {(r.query_id, r["rank"], r.parent_asin) for r in found} == top and len(found) == len(top)
+    for r in found:
+        assert r.hits == count[r.query_id, r.parent_asin]
+        assert r.review_id == nearest.loc[(r.query_id, r.parent_asin)].review_id
+
+
+def test_an_unchanged_catalog_changes_no_recommendation(spark, data_dir):
+    store = f"{data_dir}/sf0.01"
+    catalog = jobs.dedupe_catalog(spark, store)
+    read = lambda name: spark.read.parquet(f"{store}/{name}.parquet")
+    same = search.compare_catalogs(read("search_requests"), read("review_vectors"), catalog, catalog)
+    assert same.count() == same.where("old_rank = new_rank AND old_score <=> new_score").count() > 0
