@@ -4,9 +4,9 @@ Every stream checkpoints its progress, so a stopped or failed query restarts whe
 left off. Sinks are idempotent per micro-batch:
 
 * appends go to Spark's file sink, whose commit log writes each batch exactly once;
-* ``foreachBatch`` sinks write the batch's result to a folder named after the batch
-  id, replacing it if the batch is replayed after a failure, so a replay never adds
-  rows twice.
+* ``foreachBatch`` sinks write the batch's result to a folder named after the progress
+  folder and the batch id, replacing it if the batch is replayed after a failure, so a
+  replay never adds rows twice.
 
 The ``trigger`` defaults to ``availableNow``: the query drains what has arrived and
 stops, which suits scheduled runs; pass ``{"processingTime": "1 minute"}`` to keep it
@@ -15,6 +15,9 @@ running.
 
 from __future__ import annotations
 
+import hashlib
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,26 +122,35 @@ def _merge(state: DataFrame, lines: DataFrame) -> DataFrame:
     ).select(*CATALOG_COLUMNS, "_received_at", "_line_no")
 
 
-def _latest_version(spark: SparkSession, root: str) -> int | None:
-    try:
-        rows = spark.read.text(f"{root}/_latest").collect()
-    except Exception:  # no version written yet
-        return None
-    return int(rows[0][0]) if rows else None
+def _write_state(state: DataFrame, root: str) -> None:
+    """Write ``state`` as a new version, which counts once its number is in the log.
+
+    Nothing is replaced, so a crash at any point leaves the version before in use.
+    """
+    version = time.time_ns()
+    write_parquet(state, f"{root}/version={version}")
+    number = state.sparkSession.createDataFrame([(version,)], "version bigint")
+    number.coalesce(1).write.mode("append").parquet(f"{root}/log")
+
+
+def _read_state(spark: SparkSession, root: str) -> DataFrame:
+    version = spark.read.schema("version bigint").parquet(f"{root}/log").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{root}/version={version}").select(*CATALOG_COLUMNS, "_received_at", "_line_no")
 
 
 def stage_catalog_state(catalog: DataFrame, state_root: str) -> None:
-    """Write the starting catalog (one row per product) as version ``-1`` of the state."""
-    write_parquet(_versioned(catalog.dropDuplicates(["parent_asin"])), f"{state_root}/epoch=-1")
-    catalog.sparkSession.createDataFrame([("-1",)], "v string").coalesce(1).write.mode(
-        "overwrite"
-    ).text(f"{state_root}/_latest")
+    """Write the starting catalog (one row per product) as the first version of the state."""
+    _write_state(_versioned(catalog.dropDuplicates(["parent_asin"])), state_root)
 
 
 def read_catalog_state(spark: SparkSession, state_root: str) -> DataFrame:
     """The latest version of the streamed catalog: one row per product, 13 columns."""
-    version = _latest_version(spark, state_root)
-    return spark.read.parquet(f"{state_root}/epoch={version}").select(*CATALOG_COLUMNS)
+    return _read_state(spark, state_root).select(*CATALOG_COLUMNS)
+
+
+def _batch_folder(root: str, checkpoint: str, epoch: int) -> str:
+    """A micro-batch's own folder: batches are numbered from 0 in each progress folder."""
+    return f"{root}/run={hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}/epoch={epoch}"
 
 
 def ingest_feed_stream(
@@ -151,8 +163,8 @@ def ingest_feed_stream(
     """Upsert arriving feed lines into the catalog state, newest line per product winning.
 
     Each micro-batch parses its lines as the batch ingest does, writes its bad lines
-    to ``quarantine_root/epoch=<id>``, merges its good lines into the latest state
-    version and writes the result as version ``epoch=<id>``. A line replaces a
+    to a folder of its own under ``quarantine_root``, merges its good lines into the
+    latest state version and writes the result as a new one. A line replaces a
     product only if it is newer than the version already applied, so merging is
     order-insensitive and a replayed batch changes nothing.
     """
@@ -163,20 +175,9 @@ def ingest_feed_stream(
         bad = parsed.where(F.col("reason").isNotNull()).select(
             "line_no", "received_at", "source_file", "line", "reason"
         )
-        write_parquet(bad, f"{quarantine_root}/epoch={epoch}")
+        write_parquet(bad, _batch_folder(quarantine_root, checkpoint, epoch))
         good = parsed.where(F.col("reason").isNull()).select("line_no", "received_at", *CATALOG_COLUMNS)
-        previous = _latest_version(spark, state_root)
-        if previous == epoch:
-            # A replay of a batch whose state was already written: merging the same
-            # lines again would leave it unchanged.
-            return
-        state = spark.read.parquet(f"{state_root}/epoch={previous}").select(
-            *CATALOG_COLUMNS, "_received_at", "_line_no"
-        )
-        write_parquet(_merge(state, good), f"{state_root}/epoch={epoch}")
-        spark.createDataFrame([(str(epoch),)], "v string").coalesce(1).write.mode("overwrite").text(
-            f"{state_root}/_latest"
-        )
+        _write_state(_merge(_read_state(spark, state_root), good), state_root)
 
     writer = feed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
@@ -195,11 +196,14 @@ def recommend_stream(
     n: int = search.TOP_N,
     trigger: dict = DRAIN,
 ) -> StreamingQuery:
-    """Answer arriving searches with their top ``n`` products, one folder per batch."""
+    """Answer arriving searches with their top ``n`` products, one folder per batch.
+
+    A new progress folder adds answers to ``out_root`` and leaves earlier ones there.
+    """
 
     def answer(batch: DataFrame, epoch: int) -> None:
         ranked = search.recommend_batch(batch, vectors, catalog, k, n)
-        write_parquet(ranked, f"{out_root}/epoch={epoch}")
+        write_parquet(ranked, _batch_folder(out_root, checkpoint, epoch))
 
     writer = searches.writeStream.foreachBatch(answer).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)

@@ -2,7 +2,7 @@
 
 import pyarrow.parquet as pq
 
-from reviewrank.plans import ingest
+from reviewrank.plans import ingest, search
 from reviewrank.sources import tables
 from reviewrank.streaming import jobs as streams
 
@@ -100,3 +100,30 @@ def test_embed_stream_and_recommend_stream_match_batch_jobs(spark, data_dir, scr
     batch = search.recommend_batch(tables.searches(spark, store), vectors, catalog)
     answers = streams.read_answers(spark, f"{scratch}/answers", batch.columns)
     assert sorted(map(repr, answers.collect())) == sorted(map(repr, batch.collect()))
+
+
+def test_new_progress_folders_keep_earlier_lines_and_answers(spark, data_dir, scratch):
+    import os
+
+    store, state = f"{data_dir}/odd", f"{scratch}/state"
+    streams.stage_catalog_state(tables.catalog(spark, store), state)
+    for table, order in (("product_feed", ["line_no"]), ("search_requests", ["query_id"])):
+        landing = f"{scratch}/{table}"
+        os.makedirs(landing)
+        for i, file in enumerate(_land(spark, store, table, landing, 2, order)):
+            os.makedirs(f"{landing}/{i}")
+            pq.write_table(pq.read_table(file), f"{landing}/{i}/part.parquet")
+    for i in range(2):
+        feed = spark.readStream.schema(tables.FEED_SCHEMA).parquet(f"{scratch}/product_feed/{i}")
+        streams.ingest_feed_stream(feed, state, f"{scratch}/bad", f"{scratch}/feed-{i}").awaitTermination()
+        asked = spark.readStream.schema(tables.SEARCH_SCHEMA).parquet(f"{scratch}/search_requests/{i}")
+        vectors, catalog = tables.vectors(spark, store), tables.catalog(spark, store)
+        streams.recommend_stream(asked, vectors, catalog, f"{scratch}/answers", f"{scratch}/asked-{i}").awaitTermination()
+        # A version that a crash left without an entry in the log does not count.
+        tables.catalog(spark, store).limit(0).write.parquet(f"{state}/version={2**62 + i}")
+    as_rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    merged = ingest.merge_feed(tables.catalog(spark, store), tables.feed(spark, store))
+    assert as_rows(streams.read_catalog_state(spark, state)) == as_rows(merged)
+    answers = streams.read_answers(spark, f"{scratch}/answers", ["query_id", "rank", "parent_asin"])
+    want = search.recommend_batch(tables.searches(spark, store), vectors, catalog)
+    assert as_rows(answers) == as_rows(want.select("query_id", "rank", "parent_asin"))
