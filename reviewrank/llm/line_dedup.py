@@ -4,7 +4,8 @@ Every document is a sequence of lines. The suffixes (document, position) are sor
 their first line, then by pairs of ranks that stand for twice as many lines, until the
 order holds to ``min_lines`` lines. Neighbours in that order with the same rank have a
 longest common prefix of at least ``min_lines``; such an interval is a repeated run, and
-adjoining runs merge into maximal ones. The first occurrence stays and later ones go.
+adjoining runs merge into maximal ones. The first occurrence stays and later ones go. A
+line that is a long passage by itself is a run already at a depth of one line.
 
 All steps are joins, aggregates and windows. A line that many documents share is counted
 before it is shuffled and is joined with a single row, which adaptive execution may split.
@@ -47,7 +48,15 @@ def suffix_ranks(symbols: DataFrame, sequence: list[str], depth: int) -> DataFra
     return suffixes
 
 
-def repeated_lines(docs: DataFrame, min_lines: int) -> DataFrame:
+def _later_copies(suffixes: DataFrame, depth: int) -> DataFrame:
+    """Line positions covered by runs of ``depth`` lines that have an earlier suffix with their rank."""
+    place = F.struct(*_DOC, "_pos")
+    first = suffixes.groupBy("_rank").agg(F.min(place).alias("_first"))
+    later = suffixes.join(first, "_rank").where(place > F.col("_first"))
+    return later.select(*_DOC, F.explode(F.sequence("_pos", F.col("_pos") + depth - 1)).alias("_pos"))
+
+
+def repeated_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """Positions covered by later copies: ``_id``, ``_print``, ``_drop`` (array of line numbers from 0)."""
     lines = docs.where("doc_id is not null").select(
         F.col("doc_id").alias("_id"),
@@ -55,17 +64,18 @@ def repeated_lines(docs: DataFrame, min_lines: int) -> DataFrame:
         F.posexplode(F.split("text", "\n")).alias("_pos", "_line"),
     )
     # Two independent hashes name a line; the text itself is not shuffled.
-    symbols = lines.select(*_DOC, "_pos", F.xxhash64("_line").alias("_a"), F.hash("_line").cast("long").alias("_b"))
-    suffixes = suffix_ranks(symbols, _DOC, min_lines)
-    place = F.struct(*_DOC, "_pos")
-    first = suffixes.groupBy("_rank").agg(F.min(place).alias("_first"))
-    later = suffixes.join(first, "_rank").where(place > F.col("_first"))
-    covered = later.select(*_DOC, F.explode(F.sequence("_pos", F.col("_pos") + min_lines - 1)).alias("_pos"))
+    symbol = (F.xxhash64("_line").alias("_a"), F.hash("_line").cast("long").alias("_b"))
+    passages = lines.where(F.regexp_count("_line", F.lit(r"\S+")) >= min_words)
+    runs = suffix_ranks(lines.select(*_DOC, "_pos", *symbol), _DOC, min_lines)
+    alone = suffix_ranks(passages.select(*_DOC, "_pos", *symbol), _DOC, 1)
+    covered = _later_copies(runs, min_lines).unionByName(_later_copies(alone, 1))
     return covered.groupBy(*_DOC).agg(F.collect_set("_pos").alias("_drop"))
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Delete runs of ``min_lines`` or more lines that occur earlier in the corpus.
+def dedup_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 50) -> DataFrame:
+    """Delete runs of lines that occur earlier in the corpus.
+
+    A run has ``min_lines`` or more lines, or is one line of ``min_words`` or more words.
 
     Returns the columns of ``docs`` with the shortened ``text``, then ``n_lines`` and
     ``n_removed``. Earlier means a smaller ``doc_id``, or the same document further up; a
@@ -74,7 +84,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     ``doc_id`` stays as it is, and repeated rows with one id and text are one document.
     Columns of ``docs`` named ``n_lines`` or ``n_removed`` are replaced.
     """
-    drop = repeated_lines(docs.select("doc_id", "text"), min_lines)
+    drop = repeated_lines(docs.select("doc_id", "text"), min_lines, min_words)
     others = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
     # The other columns travel in one struct, so that none can clash with a helper column.
     split = docs.select(

@@ -116,7 +116,11 @@ def simhash_near_duplicates(docs: DataFrame, words: int = 4, max_distance: int =
 
 
 def keep_representatives(docs: DataFrame, words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: one document of each group, that with the smallest id."""
+    """The rows of ``docs`` without near duplicates: one document of each group, that with the smallest id.
+
+    Rows with one id are one document and stay or go together. Rows with a null ``doc_id``
+    cannot stand for a group and stay.
+    """
     groups = simhash_near_duplicates(docs.select("doc_id", "text"), words, max_distance)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    first = groups.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("first"))
+    return docs.join(first.where("not first").select("doc_id"), "doc_id", "left_anti").select(docs.columns)

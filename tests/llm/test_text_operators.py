@@ -73,6 +73,8 @@ def test_simhash_matches_brute_force(docs, texts, nothing):
     kept = simhash.keep_representatives(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(expected.values())
     assert simhash.simhash_near_duplicates(nothing).count() == 0
+    nameless = docs.where("doc_id = 3").withColumn("doc_id", F.lit(None).cast("bigint"))
+    assert simhash.keep_representatives(docs.unionByName(nameless)).where("doc_id is null").count() == 1
 
 
 def test_fingerprint_links_are_complete(spark):
@@ -112,6 +114,24 @@ def test_line_runs(spark, nothing):
     assert line_dedup.dedup_lines(nothing).count() == 0
 
 
+def test_long_lines_are_runs_of_their_own(spark):
+    rng = random.Random(8)
+    lines = [" ".join(words(rng, n)) for n in (1, 3, 49, 50, 51, 200)]
+    rows = [(i, "\n".join(rng.choice(lines) if rng.random() < 0.4 else f"{i} {k}" for k in range(rng.randint(1, 9)))) for i in range(60)]
+    seen: set[tuple[str, ...]] = set()
+    expected = {}
+    for i, text in rows:
+        own, drop = text.split("\n"), set()
+        for k in range(len(own)):
+            for run in (own[k : k + 2], own[k : k + 1]):
+                if len(run) == 2 or len(run[0].split()) >= 50:
+                    drop |= set(range(k, k + len(run))) if tuple(run) in seen else set()
+                    seen.add(tuple(run))
+        expected[i] = "\n".join(line for k, line in enumerate(own) if k not in drop)
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in line_dedup.dedup_lines(frame).collect()} == expected
+
+
 def test_bpe_equals_the_library_and_round_trips(docs, texts, nothing):
     tokenizers = pytest.importorskip("tokenizers")
     path = bpe.vocabulary_path()
