@@ -13,7 +13,7 @@ before it is shuffled and is joined with a single row, which adaptive execution
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewrank.session import materialize
@@ -21,38 +21,38 @@ from reviewrank.session import materialize
 _DOC = ["_id", "_print"]
 
 
-def _ranks(suffixes: DataFrame, keys: list[str]) -> DataFrame:
-    """An ordered number for each distinct ``keys`` that several suffixes share."""
-    shared = suffixes.groupBy(*keys).count().where("count > 1").orderBy(*keys)
-    return materialize(shared.select(*keys, F.monotonically_increasing_id().alias("_rank")))
+def _ranks(suffixes: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    """An ordered number for each distinct ``keys`` that several suffixes share, with further aggregates."""
+    shared = suffixes.groupBy(*keys).agg(F.count("*").alias("_count"), *more).where("_count > 1").orderBy(*keys)
+    return materialize(shared.drop("_count").withColumn("_rank", F.monotonically_increasing_id()))
 
 
 def suffix_ranks(symbols: DataFrame, sequence: list[str], depth: int) -> DataFrame:
     """Rank suffixes by their first ``depth`` symbols with prefix doubling.
 
     ``symbols`` has the columns ``sequence``, ``_pos`` and the symbol's two hashes ``_a`` and
-    ``_b``. Returns ``sequence``, ``_pos`` and ``_rank``. Suffixes with one rank share a prefix of
+    ``_b``. Returns ``sequence``, ``_pos``, ``_rank`` and ``_first`` (the smallest place with this
+    rank, a struct of ``sequence`` and ``_pos``). Suffixes with one rank share a prefix of
     ``depth`` symbols; suffixes that share theirs with no other are left out, as are
     those that are shorter.
     """
     keys = ["_a", "_b"]
-    suffixes = symbols.join(_ranks(symbols, keys), keys).select(*sequence, "_pos", "_rank")
+    first = F.min(F.struct(*sequence, "_pos")).alias("_first")
+    suffixes = symbols.join(_ranks(symbols, keys, *[first] * (depth == 1)), keys).drop(*keys)
     sorted_to = 1
     while sorted_to < depth:
         step = min(sorted_to, depth - sorted_to)
+        sorted_to += step
         ahead = Window.partitionBy(*sequence).orderBy("_pos").rangeBetween(step, step)
         pairs = suffixes.select(*sequence, "_pos", F.col("_rank").alias("_a"), F.max("_rank").over(ahead).alias("_b"))
         pairs = materialize(pairs.where("_b is not null"))
-        suffixes = pairs.join(_ranks(pairs, keys), keys).select(*sequence, "_pos", "_rank")
-        sorted_to += step
+        suffixes = pairs.join(_ranks(pairs, keys, *[first] * (depth == sorted_to)), keys).drop(*keys)
     return suffixes
 
 
 def _later_copies(suffixes: DataFrame, depth: int) -> DataFrame:
     """Line positions covered by runs of ``depth`` lines that have an earlier suffix with their rank."""
-    place = F.struct(*_DOC, "_pos")
-    first = suffixes.groupBy("_rank").agg(F.min(place).alias("_first"))
-    later = suffixes.join(first, "_rank").where(place > F.col("_first"))
+    later = suffixes.where(F.struct(*_DOC, "_pos") > F.col("_first"))
     return later.select(*_DOC, F.explode(F.sequence("_pos", F.col("_pos") + depth - 1)).alias("_pos"))
 
 
