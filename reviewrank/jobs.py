@@ -24,9 +24,9 @@ from reviewrank.plans import search
 from reviewrank.plans import vectors as vector_plans
 from reviewrank.session import checkpoint_dir
 from reviewrank.streaming import jobs as streams
+from reviewrank.sources import catalog_store
 from reviewrank.sources import feed as feed_source
 from reviewrank.sources import tables
-from reviewrank.sources.parquet import write_parquet
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
@@ -345,11 +345,11 @@ def catalog_changes(spark: SparkSession, store: str) -> DataFrame:
 
 
 def upsert_catalog(spark: SparkSession, store: str, table_path: str | None = None) -> DataFrame:
-    """Merge the feed into the catalog table in place (staged from product_records when
-    no table path is given) and return the merged table."""
+    """Merge the feed into the catalog store at ``table_path`` in place (a new one, staged
+    from product_records, if no path is given) and return the merged catalog."""
     if table_path is None:
         table_path = work_folder(spark, "catalog")
-        write_parquet(tables.catalog(spark, store), table_path)
+        catalog_store.stage(tables.catalog(spark, store), table_path)
     return ingest_plans.upsert_catalog(spark, table_path, tables.feed(spark, store))
 
 
@@ -498,12 +498,12 @@ def ingest_feed_stream(
     catalog once the stream has drained."""
     if state_root is None:
         state_root = work_folder(spark, "catalog-state")
-        streams.stage_catalog_state(tables.catalog(spark, store), state_root)
+        catalog_store.stage(tables.catalog(spark, store), state_root)
     quarantine_root = quarantine_root or work_folder(spark, "catalog-quarantine")
     checkpoint = checkpoint or work_folder(spark, "catalog-feed-progress")
     source = streams.table_stream(spark, store, "product_feed", tables.FEED_SCHEMA)
     streams.ingest_feed_stream(source, state_root, quarantine_root, checkpoint).awaitTermination()
-    return streams.read_catalog_state(spark, state_root)
+    return catalog_store.read(spark, state_root)
 
 
 def recommend_stream(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reviewrank.plans.reviews import with_row_index
 from reviewrank.session import materialize
+from reviewrank.sources import catalog_store
 from reviewrank.sources import feed as feed_source
 from reviewrank.sources.parquet import read_back, write_parquet
 from reviewrank.sources.tables import CATALOG_COLUMNS, REVIEW_COLUMNS
@@ -79,16 +80,14 @@ def merge_feed(catalog: DataFrame, feed: DataFrame) -> DataFrame:
     return kept.unionByName(latest)
 
 
-def upsert_catalog(spark: SparkSession, table_path: str, feed: DataFrame) -> DataFrame:
-    """Merge the feed into the catalog table stored at ``table_path``, in place.
+def upsert_catalog(spark: SparkSession, root: str, feed: DataFrame) -> DataFrame:
+    """Merge the feed into the catalog store at ``root`` in place and return the merged catalog.
 
-    The merged table is first written to the checkpoint folder, so the overwrite never
-    reads the files it replaces; merging the same feed again changes nothing.
+    Only the parts that hold products of the feed are rewritten; merging the same feed
+    again changes nothing.
     """
-    current = spark.read.parquet(table_path).select(*CATALOG_COLUMNS)
-    merged = materialize(merge_feed(current, feed))
-    write_parquet(merged, table_path)
-    return read_back(spark, table_path, CATALOG_COLUMNS)
+    catalog_store.merge(spark, root, feed_source.good_lines(feed))
+    return catalog_store.read(spark, root)
 
 
 def _differs(a, b):

@@ -16,7 +16,6 @@ running.
 from __future__ import annotations
 
 import hashlib
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reviewrank.functions.encoders import embed_text
 from reviewrank.plans import search
+from reviewrank.sources import catalog_store
 from reviewrank.sources import feed as feed_source
 from reviewrank.sources.parquet import write_parquet
 from reviewrank.sources.tables import CATALOG_COLUMNS, REVIEW_COLUMNS
@@ -90,64 +90,6 @@ def embed_reviews_stream(
 # --- catalog feed upserts ---------------------------------------------------------
 
 
-def _versioned(catalog: DataFrame) -> DataFrame:
-    """Catalog rows with the version (arrival, line) of the feed line behind them;
-    staged rows carry none and lose to any line."""
-    return catalog.select(
-        *CATALOG_COLUMNS,
-        F.lit(None).cast("timestamp").alias("_received_at"),
-        F.lit(None).cast("bigint").alias("_line_no"),
-    )
-
-
-def _merge(state: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per product, the row of the newest version among the state and the new lines."""
-    newest = feed_source.newest_per_product(lines).select(
-        *CATALOG_COLUMNS,
-        F.col("received_at").alias("_received_at"),
-        F.col("line_no").alias("_line_no"),
-    )
-    both = state.unionByName(newest)
-    best = both.groupBy("parent_asin").agg(
-        F.max_by(
-            F.struct(*[c for c in CATALOG_COLUMNS if c != "parent_asin"], "_received_at", "_line_no"),
-            F.struct(F.col("_received_at").isNotNull(), "_received_at", "_line_no"),
-        ).alias("_b")
-    )
-    return best.select(
-        "parent_asin",
-        *[F.col(f"_b.{c}").alias(c) for c in CATALOG_COLUMNS if c != "parent_asin"],
-        "_b._received_at",
-        "_b._line_no",
-    ).select(*CATALOG_COLUMNS, "_received_at", "_line_no")
-
-
-def _write_state(state: DataFrame, root: str) -> None:
-    """Write ``state`` as a new version, which counts once its number is in the log.
-
-    Nothing is replaced, so a crash at any point leaves the version before in use.
-    """
-    version = time.time_ns()
-    write_parquet(state, f"{root}/version={version}")
-    number = state.sparkSession.createDataFrame([(version,)], "version bigint")
-    number.coalesce(1).write.mode("append").parquet(f"{root}/log")
-
-
-def _read_state(spark: SparkSession, root: str) -> DataFrame:
-    version = spark.read.schema("version bigint").parquet(f"{root}/log").agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{root}/version={version}").select(*CATALOG_COLUMNS, "_received_at", "_line_no")
-
-
-def stage_catalog_state(catalog: DataFrame, state_root: str) -> None:
-    """Write the starting catalog (one row per product) as the first version of the state."""
-    _write_state(_versioned(catalog.dropDuplicates(["parent_asin"])), state_root)
-
-
-def read_catalog_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """The latest version of the streamed catalog: one row per product, 13 columns."""
-    return _read_state(spark, state_root).select(*CATALOG_COLUMNS)
-
-
 def _batch_folder(root: str, checkpoint: str, epoch: int) -> str:
     """A micro-batch's own folder: batches are numbered from 0 in each progress folder."""
     return f"{root}/run={hashlib.sha256(checkpoint.encode()).hexdigest()[:16]}/epoch={epoch}"
@@ -163,21 +105,20 @@ def ingest_feed_stream(
     """Upsert arriving feed lines into the catalog state, newest line per product winning.
 
     Each micro-batch parses its lines as the batch ingest does, writes its bad lines
-    to a folder of its own under ``quarantine_root``, merges its good lines into the
-    latest state version and writes the result as a new one. A line replaces a
-    product only if it is newer than the version already applied, so merging is
+    to a folder of its own under ``quarantine_root`` and merges its good lines into the
+    catalog store at ``state_root``, whose untouched parts stay as they are. A line
+    replaces a product only if it is newer than the one already applied, so merging is
     order-insensitive and a replayed batch changes nothing.
     """
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
         parsed = feed_source.parse_feed(batch)
         bad = parsed.where(F.col("reason").isNotNull()).select(
             "line_no", "received_at", "source_file", "line", "reason"
         )
         write_parquet(bad, _batch_folder(quarantine_root, checkpoint, epoch))
         good = parsed.where(F.col("reason").isNull()).select("line_no", "received_at", *CATALOG_COLUMNS)
-        _write_state(_merge(_read_state(spark, state_root), good), state_root)
+        catalog_store.merge(batch.sparkSession, state_root, good)
 
     writer = feed.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)

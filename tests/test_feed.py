@@ -4,11 +4,13 @@ The feed lines below are made up for the test.
 """
 
 import datetime as dt
+import glob
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewrank.plans import ingest
-from reviewrank.sources import feed
+from reviewrank.sources import catalog_store, feed
 from reviewrank.sources.tables import CATALOG_SCHEMA, FEED_SCHEMA
 
 T0 = dt.datetime(2023, 7, 1)
@@ -67,14 +69,37 @@ def test_upsert_newest_line_wins_and_is_idempotent(spark, feed_df, scratch):
         CATALOG_SCHEMA,
     )
     path = f"{scratch}/catalog"
-    catalog.write.parquet(path)
+    catalog_store.stage(catalog, path)
     first = {r.parent_asin: r.title for r in ingest.upsert_catalog(spark, path, feed_df).collect()}
     assert first == {"P1": "One again", "P5": "Kept", "P7": None}
     again = sorted(map(tuple, ingest.upsert_catalog(spark, path, feed_df).collect()))
-    assert again == sorted(map(tuple, spark.read.parquet(path).collect()))
+    assert again == sorted(map(tuple, catalog_store.read(spark, path).collect()))
     assert len(again) == 3
 
 
+def test_a_merge_reads_and_writes_only_the_parts_it_touches(spark, scratch):
+    row = lambda key, title: (key, None, title, None, None, None, None, None, None, [], None, [], None)
+    root = f"{scratch}/catalog"
+    catalog_store.stage(spark.createDataFrame([row(f"P{i}", "old") for i in range(200)], CATALOG_SCHEMA), root)
+    line = spark.createDataFrame([row("P7", "new")], CATALOG_SCHEMA).select(
+        "*", F.lit(T0).alias("received_at"), F.lit(1).cast("bigint").alias("line_no")
+    )
+    before = set(glob.glob(f"{root}/version=*/part=*"))
+    catalog_store.merge(spark, root, line)
+    assert len(before) > 50 and len(set(glob.glob(f"{root}/version=*/part=*")) - before) == 1
+    titles = {r.parent_asin: r.title for r in catalog_store.read(spark, root).collect()}
+    assert titles == {f"P{i}": "new" if i == 7 else "old" for i in range(200)}
+    catalog_store.merge(spark, root, line.withColumn("title", F.lit("older")).withColumn("line_no", F.lit(0).cast("bigint")))
+    catalog_store.merge(spark, root, line.limit(0))
+    assert catalog_store.read(spark, root).where("title = 'new'").count() == 1
+
+
+def test_a_store_may_start_empty(spark, feed_df, scratch):
+    catalog_store.stage(spark.createDataFrame([], CATALOG_SCHEMA), f"{scratch}/catalog")
+    assert catalog_store.read(spark, f"{scratch}/catalog").count() == 0
+    assert {r.parent_asin for r in ingest.upsert_catalog(spark, f"{scratch}/catalog", feed_df).collect()} == {"P1", "P7"}
+
+
 def test_catalog_changes(spark, feed_df):
     catalog = spark.createDataFrame(
         [("P7", None, None, None, None, None, None, "12.5", None, None, None, None, '{"b":1,"a":[1,2]}')],

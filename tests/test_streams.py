@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 
 from reviewrank.plans import ingest, search
-from reviewrank.sources import tables
+from reviewrank.sources import catalog_store, tables
 from reviewrank.streaming import jobs as streams
 
 
@@ -48,11 +48,11 @@ def test_feed_stream_equals_batch_upsert(spark, data_dir, scratch):
     os.makedirs(landing)
     _land(spark, store, "product_feed", landing, 3, ["received_at", "line_no"])
     state, quarantine, ck = f"{scratch}/state", f"{scratch}/q", f"{scratch}/ck"
-    streams.stage_catalog_state(tables.catalog(spark, store), state)
+    catalog_store.stage(tables.catalog(spark, store), state)
     source = spark.readStream.schema(tables.FEED_SCHEMA).option("maxFilesPerTrigger", 1).parquet(landing)
     streams.ingest_feed_stream(source, state, quarantine, ck).awaitTermination()
     streams.ingest_feed_stream(source, state, quarantine, ck).awaitTermination()
-    got = sorted(map(tuple, streams.read_catalog_state(spark, state).collect()), key=repr)
+    got = sorted(map(tuple, catalog_store.read(spark, state).collect()), key=repr)
     want = ingest.merge_feed(tables.catalog(spark, store), tables.feed(spark, store))
     assert got == sorted(map(tuple, want.collect()), key=repr)
     bad = spark.read.parquet(quarantine).count()
@@ -106,7 +106,7 @@ def test_new_progress_folders_keep_earlier_lines_and_answers(spark, data_dir, sc
     import os
 
     store, state = f"{data_dir}/odd", f"{scratch}/state"
-    streams.stage_catalog_state(tables.catalog(spark, store), state)
+    catalog_store.stage(tables.catalog(spark, store), state)
     for table, order in (("product_feed", ["line_no"]), ("search_requests", ["query_id"])):
         landing = f"{scratch}/{table}"
         os.makedirs(landing)
@@ -123,7 +123,7 @@ def test_new_progress_folders_keep_earlier_lines_and_answers(spark, data_dir, sc
         tables.catalog(spark, store).limit(0).write.parquet(f"{state}/version={2**62 + i}")
     as_rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
     merged = ingest.merge_feed(tables.catalog(spark, store), tables.feed(spark, store))
-    assert as_rows(streams.read_catalog_state(spark, state)) == as_rows(merged)
+    assert as_rows(catalog_store.read(spark, state)) == as_rows(merged)
     answers = streams.read_answers(spark, f"{scratch}/answers", ["query_id", "rank", "parent_asin"])
     want = search.recommend_batch(tables.searches(spark, store), vectors, catalog)
     assert as_rows(answers) == as_rows(want.select("query_id", "rank", "parent_asin"))
