@@ -1,13 +1,16 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
-Texts are reduced to templates: numbers, units and names inside a sentence become typed
-placeholders. Windows of template words are joined by hash between documents and
-benchmark items. The values behind the placeholders must then correspond one to one, so a
-question asked again with new parameters is found and a chance likeness is not.
+Texts are reduced to templates: numbers, units and names become typed placeholders. The
+first word of a sentence may be a name or not, so windows that hold one are read both ways.
+Windows of template words are joined by hash between documents and benchmark items. Each
+value of an item must then stand for one value of the document, and windows that say
+otherwise do not count, so a question asked again with new parameters is found and a
+chance likeness is not.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
@@ -24,6 +27,13 @@ UNITS = frozenset(
     "mm cm m km in ft yd mi mg g kg lb oz ml l gal s sec min h hr hrs hours minutes seconds days weeks months years"
     " metres meters miles feet inches yards grams kilograms pounds ounces litres liters dollars euros cents mph kmh".split()
 )
+#: Words that open sentences and are no names.
+OPENERS = frozenset(
+    "a an the this that these those what which who whom whose when where why how if is are was were do does did can could"
+    " will would shall should may might must has have had i you he she it we they there here his her its our their my your"
+    " in on at by for from to of with without after before during since until while as so then thus hence and or but not no"
+    " all any each every some both either neither one two three let given suppose assume find".split()
+)
 _SENTENCE_END = (".", "!", "?", ":")
 _EDGES = " .,;:!?\"'()[]{}<>*#%&$|"
 
@@ -33,23 +43,27 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _template() -> Callable[[str], tuple[np.ndarray, np.ndarray, list[str]]]:
-    """A function from a text to its words, their template codes and which are placeholders."""
+    """A function from a text to its words and two rows of their template codes.
+
+    A word that opens a sentence is itself in the first row, and in the second a name if it may be one.
+    """
     from xxhash import xxh64_intdigest
 
-    known: dict[str, tuple[int, int, bool]] = {}
+    known: dict[str, tuple[int, int, int, bool]] = {}
     number, unit, name = (xxh64_intdigest(x) for x in ("<number>", "<unit>", "<name>"))
 
-    def of(word: str) -> tuple[int, int, bool]:
-        """The code inside a sentence and at its start, and whether the word ends one."""
+    def of(word: str) -> tuple[int, int, int, bool]:
+        """The code inside a sentence, both codes at its start, and whether the word ends one."""
         core = word.strip(_EDGES)
         lower = core.lower()
         plain = xxh64_intdigest(lower)
         if _NUMBER.fullmatch(core):
-            codes = (number, number)
+            codes = (number, number, number)
         elif lower in UNITS:
-            codes = (unit, unit)
+            codes = (unit, unit, unit)
         else:
-            codes = (name if core[:1].isupper() and core[1:].islower() else plain, plain)
+            inside = name if core[:1].isupper() and core[1:].islower() else plain
+            codes = (inside, plain, plain if lower in OPENERS else inside)
         if len(known) > 400_000:
             known.clear()
         known[word] = found = (*codes, word.endswith(_SENTENCE_END))
@@ -57,11 +71,11 @@ def _template() -> Callable[[str], tuple[np.ndarray, np.ndarray, list[str]]]:
 
     def run(text: str):
         words = [w for w in text.split() if w.strip(_EDGES)]
-        table = np.array([known.get(w) or of(w) for w in words], dtype=np.uint64).reshape(-1, 3)
+        table = np.array([known.get(w) or of(w) for w in words], dtype=np.uint64).reshape(-1, 4)
         first = np.ones(len(words), bool)
-        first[1:] = table[:-1, 2] == 1
-        codes = np.where(first, table[:, 1], table[:, 0])
-        slots = np.isin(codes, np.array([number, unit, name], np.uint64))
+        first[1:] = table[:-1, 3] == 1
+        codes = np.where(first, table[:, 1:3].T, table[:, 0])
+        slots = (codes == number) | (codes == unit) | (codes == name)
         return codes, slots, words
 
     return run
@@ -95,13 +109,16 @@ def template_windows(docs: DataFrame, key: str, size: int, bitmap=None) -> DataF
             out = []
             for text in texts:
                 codes, slots, words = template(text or "")
-                windows = _windows(codes, size)
-                at = np.arange(len(windows))
-                if wanted is not None:
-                    bit = windows % np.uint64(MAP_BITS)
-                    at = at[(wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-                value = lambda i: [words[j].strip(_EDGES).lower() for j in range(i, min(i + size, len(words))) if slots[j]]
-                out.append([{"window": w, "at": i, "slots": value(i)} for w, i in zip(windows[at].view(np.int64).tolist(), at.tolist())])
+                plain, named = _windows(codes[0], size), _windows(codes[1], size)
+                rows = []
+                for reading, windows, at in ((0, plain, np.arange(len(plain))), (1, named, np.flatnonzero(plain != named))):
+                    if wanted is not None:
+                        bit = windows[at] % np.uint64(MAP_BITS)
+                        at = at[(wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+                    for w, i in zip(windows[at].view(np.int64).tolist(), at.tolist()):
+                        inside = range(i, min(i + size, len(words)))
+                        rows.append({"window": w, "at": i, "slots": [words[j].strip(_EDGES).lower() for j in inside if slots[reading, j]]})
+                out.append(rows)
             return {"windows": pa.array(out, pa.list_(fields))}
 
         return run
@@ -122,12 +139,23 @@ def _bit_map(windows: DataFrame) -> bytes:
     return out.tobytes()
 
 
+def _consistent(windows: list | None) -> list | None:
+    """The windows in which each item value stands for the document value that most windows give it."""
+    if windows is None:
+        return None
+    votes = Counter(pair for w in windows for pair in {(s["item"], s["doc"]) for s in w["slots"]})
+    chosen: dict[str, str] = {}
+    for (item, doc), _ in sorted(votes.items(), key=lambda v: (-v[1], v[0][0] != v[0][1], v[0])):
+        chosen.setdefault(item, doc)
+    return [w for w in windows if all(chosen[s["item"]] == s["doc"] for s in w["slots"])]
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, words: int = 5, min_share: float = 0.8) -> DataFrame:
     """Benchmark items that documents hold: ``doc_id``, ``item_id``, ``share`` and ``changed``.
 
     A document holds an item if it has at least ``min_share`` of the item's template
-    windows of ``words`` words, in stretches whose placeholder values correspond one to one.
-    ``changed`` says whether any of these values differ. Null and empty texts hold nothing
+    windows of ``words`` words. In a stretch, a value of the item stands for one value of the
+    document, which several may share; windows with another value are not counted. ``changed`` says whether any of these values differ. Null and empty texts hold nothing
     and are held by nothing; repeated rows count once.
     """
     spark = docs.sparkSession
@@ -142,15 +170,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, words: int = 5,
         (F.col("d.at") - F.col("i.at")).alias("shift"),
         F.arrays_zip(F.col("i.slots").alias("item"), F.col("d.slots").alias("doc")).alias("slots"),
     )
-    stretches = met.groupBy("doc_id", "item_id", "shift").agg(
-        F.collect_set("at").alias("at"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
-    )
-    values = lambda side: F.size(F.array_distinct(F.transform("slots", lambda s: s[side])))
-    pairs = F.size("slots")
-    consistent = stretches.where((values("item") == pairs) & (values("doc") == pairs))
-    changed = F.exists("slots", lambda s: s["item"] != s["doc"])
+    stretches = met.groupBy("doc_id", "item_id", "shift").agg(F.collect_set(F.struct("at", "slots")).alias("windows"))
+    pairs = F.array_distinct(F.flatten("windows.slots"))
+    conflict = F.size(F.array_distinct(F.transform(pairs, lambda s: s["item"]))) < F.size(pairs)
+    # Only stretches with a conflict go through Python.
+    settle = F.udf(_consistent, stretches.schema["windows"].dataType, useArrow=True)
+    settled = stretches.withColumn("settled", settle(F.when(conflict, F.col("windows"))))
+    consistent = settled.select("doc_id", "item_id", F.coalesce("settled", "windows").alias("windows"))
+    changed = F.exists(F.flatten("windows.slots"), lambda s: s["item"] != s["doc"])
     shares = consistent.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("at")))).alias("found"), F.max(changed).alias("changed")
+        F.size(F.array_distinct(F.flatten(F.collect_list("windows.at")))).alias("found"), F.max(changed).alias("changed")
     )
     share = F.col("found") / F.col("size")
     return shares.join(sizes, "item_id").where(share >= min_share).select("doc_id", "item_id", share.alias("share"), "changed")

@@ -168,6 +168,23 @@ def test_benchmark_items_with_new_parameters(spark, nothing):
     assert decontaminate.contaminated_documents(frame, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_with_equal_numbers_other_names_and_one_edit(spark):
+    # The questions and documents are made up for this test.
+    apples = "Tom has 3 apples. Ann has 5 apples. How many apples do Tom and Ann have together?"
+    passage = "In 1990 the town had 12 mills, " + " ".join(words(random.Random(6), 60)) + " and by 1990 all of them were closed."
+    texts = {
+        1: apples.replace("3", "4").replace("5", "4"),
+        2: apples.replace("Tom", "Lea").replace("Ann", "Bob").replace("3", "8"),
+        3: passage.replace("by 1990", "by 1995"),
+        4: "Where is the old capital of France?",
+    }
+    items = [(10, apples), (11, passage), (12, "What is the old capital of France?")]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    frame = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(frame, benchmark).collect()}
+    assert found == {(1, 10), (2, 10), (3, 11)}
+
+
 def test_page_text(spark):
     page = "<nav>menu</nav><article><h1>T &amp; x</h1><p><b>f</b>oo<br>bar<div class='comments'>c</div><aside>z</aside> end</article><footer>f</footer>"
     menu = "home news sport culture politics weather travel contact us"
