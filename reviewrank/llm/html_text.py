@@ -31,30 +31,50 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike"
     " strong sub sup time tt u var wbr".split()
 )
-#: Elements and words in a class, id or role that mark something other than the article.
-_OTHER = frozenset("nav header footer aside form dialog menu fieldset".split())
-_OTHER_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies dialog disqus discussion footer form menu modal nav navbar navigation newsletter"
-    " notice notices popup promo reply replies related respond search share sharing sidebar social sponsor sponsored"
-    " subscribe toolbar widget".split()
+#: Elements that are something other than the article, and forms, which may also wrap a whole page.
+_SIDE = frozenset("nav header footer aside dialog menu".split())
+_FORMS = frozenset(("form", "fieldset"))
+#: Whole names in a class, id or role that mark readers' comments, advertisements and other parts.
+_COMMENTS = frozenset(
+    "comment comments comments-area comments-section comment-list commentlist comment-respond disqus disqus_thread"
+    " reply replies respond".split()
+)
+_ADS = frozenset(
+    "ad ads advert adverts advertisement advertising ad-banner ad-container ad-slot ad-wrapper sponsor sponsored".split()
+)
+_OTHERS = frozenset(
+    "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies cookie-banner cookie-consent cookie-notice"
+    " dialog footer form menu modal nav nav-menu navbar navigation newsletter newsletter-signup notice notices popup promo"
+    " related related-articles related-posts search share share-buttons sharing sidebar site-footer social social-links"
+    " social-share subscribe toolbar widget widget-area".split()
 )
 _MAIN = frozenset(("article", "main"))
+#: Elements that hold the page's text by definition.
+_WHOLE = frozenset(("html", "body", "main"))
 _HAS_MAIN = r"(?i)<(article|main)[\s>]|role\s*=\s*.?main\b"
 
 
-def _marks(attributes: str) -> tuple[bool, bool]:
-    """Whether attributes mark the main part, and whether they mark something else."""
-    found = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)} if "=" in attributes else {}
-    words = set(re.split(r"[\s_-]+", " ".join(found.values())))
-    banner = any(v in ("header", "site-header", "page-header") for v in found.values())
-    return found.get("role") == "main", banner or bool(words & _OTHER_WORDS)
+_UNMARKED = (False, frozenset(), frozenset())
+
+
+def _marks(attributes: str) -> tuple[bool, frozenset[str], frozenset[str]]:
+    """Whether attributes mark the main part, and the whole names in their class and role, and in their id."""
+    if "=" not in attributes:
+        return _UNMARKED
+    found = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)}
+    if not found:
+        return _UNMARKED
+    names = f"{found.get('class', '')} {found.get('role', '')}".split()
+    if any(v in ("header", "site-header", "page-header") for v in found.values()):
+        names.append("banner")
+    return found.get("role") == "main", frozenset(names), frozenset(found.get("id", "").split())
 
 
 def page_blocks(page: str) -> tuple[list[str], bool]:
     """The page's blocks of text in order, and whether the page marks its main part.
 
-    With a marked part only its blocks are returned.
+    With a marked part only its blocks are returned. An element that holds every marked
+    part is a frame around them, whatever its class says.
     """
     tokens = list(_TOKEN.finditer(page))
     ends: dict[int, int] = {}
@@ -65,6 +85,31 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
                 opened.setdefault(name, []).append(i)
             elif opened.get(name):
                 ends[opened[name].pop()] = i
+    marks: dict[int, tuple[bool, frozenset[str], frozenset[str]]] = {}
+    articles: list[int] = []
+    aside_until = -1
+    for i, t in enumerate(tokens):
+        if (name := (t[3] or "").lower()) and not t[2]:
+            main, names, ids = marks[i] = _marks(t[4])
+            if i > aside_until:
+                if name in _SIDE or (name not in _WHOLE and (names | ids) & _COMMENTS):
+                    aside_until = ends.get(i, i + 1)
+                elif main or name in _MAIN:
+                    articles.append(i)
+
+    def apart(i: int, name: str, inside: bool) -> bool:
+        """Whether the element that starts at token ``i`` is something other than the article."""
+        _, names, ids = marks[i]
+        if name in _SIDE or name in _WHOLE:
+            return name in _SIDE
+        if (names | ids) & _COMMENTS:
+            return True
+        if articles and i <= articles[0] and ends.get(i, i + 1) >= articles[-1]:
+            return False
+        # In an article, ids name its sections: "search" or "cookies" may be what it is about.
+        others = names if inside else names | ids
+        return bool((names | ids) & _ADS) or (name != "article" and (name in _FORMS or bool(others & _OTHERS)))
+
     blocks: list[tuple[str, bool]] = []
     line: list[str] = []
     main_until = skip_until = -1
@@ -90,11 +135,10 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
             if not (name in _INLINE):
                 close(inside)
         if name and not t[2] and not skipped:
-            main, other = _marks(t[4])
-            if other or name in _OTHER:
+            if apart(i, name, inside):
                 # Without an end tag only the text up to the next tag belongs to the element.
                 skip_until = ends.get(i, i + 1)
-            elif (main or name in _MAIN) and not inside:
+            elif (marks[i][0] or name in _MAIN) and not inside:
                 main_until = ends.get(i, len(tokens))
     marked = any(inside for _, inside in blocks)
     return [text for text, inside in blocks if inside or not marked], marked

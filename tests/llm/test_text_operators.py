@@ -8,11 +8,12 @@ import json
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from reviewrank.llm import bpe, decontaminate, html_text, language_id, line_dedup, quality, secret_scan, simhash, suffix_dedup
+from reviewrank.llm import bpe, decontaminate, html_text, jobs, language_id, line_dedup, quality, secret_scan, simhash, suffix_dedup
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, count int, node int"
 
@@ -200,6 +201,17 @@ def test_page_text(spark):
     assert html_text.extract_main_text(frame.limit(0)).count() == 0
 
 
+def test_page_text_in_frames_with_telling_names():
+    text = lambda page: " ".join(html_text.page_blocks(page)[0])
+    article = "<article><p>one</p><section id='discussion'><p>two</p></section><div id='comments'>c</div></article>"
+    assert text(f"<body class='right-sidebar'><div class='sidebar'>s</div>{article}</body>") == "one two"
+    assert text("<main class='content no-sidebar'><p>one</p><div class='ad'>a</div></main>") == "one"
+    assert text(f"<form id='form'><div class='page with-comments'>{article}</div></form>") == "one two"
+    assert text(f"<div class='widget'>{article}</div><div class='comments'><article>c</article></div>") == "one two"
+    assert text("<p>one</p><div class='comments'><article>c</article></div><aside><article>a</article></aside>") == "one"
+    assert text("<article class='post notice'>one</article><article class='comment'>c</article><article>two</article>") == "one two"
+
+
 def test_secrets(docs, texts, nothing):
     # All credentials here are made up for this test.
     header = base64.urlsafe_b64encode(json.dumps({"alg": "HS256", "typ": "JWT"}).encode()).decode().rstrip("=")
