@@ -86,6 +86,12 @@ def test_similar_rows_with_many_identical_vectors(spark):
         assert (found[found.review_id < 3000].distance == 0).all()
 
 
+def test_searched_clusters_grow_with_the_index(spark):
+    queries = spark.createDataFrame([(1, [0.0, 0.0])], "query_id long, embedding array<float>")
+    centroids = np.arange(2000.0).reshape(-1, 2)
+    assert probe_clusters(queries, centroids, np.full(1000, 100), 500).count() >= 125
+
+
 def test_similar_reviews_approx_recall(spark, data_dir):
     store = f"{data_dir}/sf0.1"
     last = jobs.similar_reviews(spark, store).groupBy("review_id").agg(F.max("distance").alias("last"), F.count("*").alias("n"))
