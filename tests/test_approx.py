@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewrank import jobs
-from reviewrank.operators.vector_index import ROWS_PER_HIT, probe_clusters, read_index
+from reviewrank.operators.vector_index import ROWS_PER_HIT, probe_clusters, read_index, similar_rows
 from reviewrank.plans import approx, catalog, embedding, search
 from reviewrank.sources import tables
 
@@ -86,6 +86,16 @@ def test_similar_rows_with_many_identical_vectors(spark):
         assert (found[found.review_id < 3000].distance == 0).all()
 
 
+def test_similar_rows_across_the_cells_of_a_large_cluster(spark):
+    # Made-up vectors: close pairs in one cluster with many equal vectors, and others far away.
+    rows = [(i, "P", [1.0, 0.0, 0.0, 0.0]) for i in range(10_000, 16_000)]
+    rows += [(i, "Q", [1.0, i // 2 + 1 + i % 2 / 100, 0.0, 0.0]) for i in range(40)]
+    rows += [(i, "R", [0.0, 0.0, 1000.0, i / 100]) for i in range(1000, 3000)]
+    df = spark.createDataFrame(rows, "review_id long, parent_asin string, embedding array<float>")
+    found = similar_rows(df, 1, clusters=12, dim=4).where("query_id < 40").collect()
+    assert {r.query_id: r.review_id for r in found} == {i: i ^ 1 for i in range(40)}
+
+
 def test_searched_clusters_grow_with_the_index(spark):
     queries = spark.createDataFrame([(1, [0.0, 0.0])], "query_id long, embedding array<float>")
     centroids = np.arange(2000.0).reshape(-1, 2)
