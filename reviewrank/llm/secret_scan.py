@@ -28,10 +28,17 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "jwt", "key")
 
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
-_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]*)-----END \1-----")
-#: Encoded elements start with a sequence (0x30) and a long length, in base64 "MI" and in hex "308".
-_BARE = re.compile(r"(?<![A-Za-z0-9+/])MI[A-Za-z0-9+/]{46,}={0,2}")
-_BARE_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:3081|3082)[0-9A-Fa-f]{60,}(?![0-9A-Fa-f])")
+#: Line breaks may be written as in a JSON string.
+_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]++|\\+[nr])*+)-----END \1-----")
+_BREAK = re.compile(r"\s+|\\+[nr]")
+#: A key starts with a sequence (0x30), in base64 "M" and one of "A" to "P", or with OpenSSH's mark.
+#: Base64 may go on over further lines.
+_BARE = re.compile(
+    r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))((?:M[A-P][A-Za-z0-9+/]{18}|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/]{28,}+={0,2})"
+    r"((?:(?:\r?\n|(?:\\+r)?\\+n)[A-Za-z0-9+/]++={0,2})*+)"
+)
+_BARE_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:30|6[Ff]70656[Ee]7373682[Dd])[0-9A-Fa-f]{62,}(?![0-9A-Fa-f])")
+_LINE = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)([A-Za-z0-9+/]++)={0,2}")
 _OPENSSH = b"openssh-key-v1\0"
 
 
@@ -62,13 +69,17 @@ def _nested(data: bytes) -> bool:
     outer = _element(data, 0, len(data))
     if not outer or outer[0] != 0x30 or outer[2] != len(data):
         return False
-    at, tags = outer[1], []
+    at, tags, sizes = outer[1], [], []
     while at < outer[2]:
         element = _element(data, at, outer[2])
         if not element:
             return False
         tags.append(element[0])
+        sizes.append(element[2] - element[1])
         at = element[2]
+    # Two long numbers are a signature.
+    if tags == [0x02, 0x02] and min(sizes) > 8:
+        return False
     # A version or number first (private keys), or an algorithm's sequence (public and encrypted keys).
     return len(tags) >= 2 and tags[0] in (0x02, 0x30)
 
@@ -80,13 +91,50 @@ def _is_key(data: bytes) -> bool:
     return _nested(data)
 
 
+def _key_size(data: bytes) -> int | None:
+    """Bytes of the key that starts ``data`` by its own account, or None if it gives none."""
+    if not data.startswith(_OPENSSH):
+        outer = _element(data, 0, 2**32) if len(data) > 6 else None
+        return outer and outer[2]
+    # Cipher, derivation and its options, the number of keys, the public keys and the private part.
+    at, left = len(_OPENSSH), 3
+    for part in range(2):
+        while left:
+            at += 4 + int.from_bytes(data[at : at + 4], "big")
+            left -= 1
+            if at > len(data):
+                return None
+        if not part:
+            left, at = 1 + int.from_bytes(data[at : at + 4], "big"), at + 4
+    return at
+
+
 def _decoded(text: str) -> bytes:
     try:
-        return base64.b64decode("".join(text.split()), validate=True)
+        digits = _BREAK.sub("", text).rstrip("=")
+        return base64.b64decode(digits + "=" * (-len(digits) % 4), validate=True)
     except (ValueError, binascii.Error):
         return b""
 
 
+def _bare_keys(text: str) -> list[tuple[int, int]]:
+    """Spans of keys in base64 without a frame, on one line or several."""
+    spans = []
+    for m in _BARE.finditer(text):
+        end = m.end(1)
+        if m[2]:
+            # The text may go on below the key, so the key ends where its own length says.
+            digits = _BREAK.sub("", m[0]).partition("=")[0]
+            size, held = _key_size(_decoded(digits[: len(digits) - (len(digits) % 4 == 1)])), len(m[1].rstrip("="))
+            for line in _LINE.finditer(text, m.start(2), m.end(2)):
+                if size is None or held * 3 // 4 >= size:
+                    break
+                end, held = line.end(), held + len(line[1])
+        if _is_key(_decoded(text[m.start() : end])):
+            spans.append((m.start(), end))
+    return spans
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """Spans ``(start, end, kind)`` in code points, sorted by start and then by the order of ``KINDS``."""
     spans = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
@@ -95,8 +143,8 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     if "eyJ" in text:
         spans += [(m.start(), m.end(), "jwt") for m in _SIGNED.finditer(text) if _json_header(m[1])]
     pem = [m.span() for m in _PEM.finditer(text) if _is_key(_decoded(m[2]))] if "-----BEGIN " in text else []
-    bare = [m.span() for m in _BARE.finditer(text) if _is_key(_decoded(m[0]))] if "MI" in text else []
-    if "308" in text:
+    bare = _bare_keys(text)
+    if "30" in text or "70656" in text:
         bare += [m.span() for m in _BARE_HEX.finditer(text) if len(m[0]) % 2 == 0 and _is_key(bytes.fromhex(m[0]))]
     inside = lambda s: any(a <= s[0] and s[1] <= b for a, b in pem)
     spans += [(*s, "key") for s in [*pem, *(s for s in bare if not inside(s))]]

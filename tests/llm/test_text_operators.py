@@ -212,6 +212,25 @@ def test_page_text_in_frames_with_telling_names():
     assert text("<article class='post notice'>one</article><article class='comment'>c</article><article>two</article>") == "one two"
 
 
+def test_short_wrapped_and_escaped_keys():
+    # All keys here are made up for this test.
+    encoded = lambda raw: base64.b64encode(raw).decode()
+    spans = lambda text: [text[a:b] for a, b, k in secret_scan.find_secrets(text) if k == "key"]
+    ed25519 = encoded(bytes.fromhex("302e020100300506032b657004220420") + b"k" * 32)
+    sec1 = encoded(b"\x30\x77\x02\x01\x01\x04\x20" + b"k" * 32 + b"\xa0\x0a" + b"o" * 10 + b"\xa1\x44" + b"p" * 68)
+    openssh = encoded(b"openssh-key-v1\0" + b"\0\0\0\x04none" * 2 + b"\0\0\0\0\0\0\0\x01" + b"\0\0\0\x33" + b"p" * 51 + b"\0\0\0\x89" + b"k" * 137)
+    wrapped = lambda key, end: end.join(key[i : i + 64] for i in range(0, len(key), 64))
+    for key in (ed25519, sec1, openssh, wrapped(sec1, "\n"), wrapped(openssh, "\r\n")):
+        assert spans(f"see {key} end") == [key]
+    for key in (ed25519, sec1, openssh):
+        assert spans(f"{wrapped(key, chr(10))}\nend\nof it") == [wrapped(key, "\n")]
+    assert spans(base64.b64decode(ed25519).hex()) == [base64.b64decode(ed25519).hex()]
+    pem = f"-----BEGIN PRIVATE KEY-----\\n{wrapped(sec1, chr(92) + 'n')}\\n-----END PRIVATE KEY-----"
+    assert spans(json.dumps({"private_key": pem.replace("\\n", "\n")})) == [pem]
+    signature = encoded(b"\x30\x44" + (b"\x02\x20" + b"s" * 32) * 2)
+    assert spans(f"signed {signature}") == []
+
+
 def test_secrets(docs, texts, nothing):
     # All credentials here are made up for this test.
     header = base64.urlsafe_b64encode(json.dumps({"alg": "HS256", "typ": "JWT"}).encode()).decode().rstrip("=")
