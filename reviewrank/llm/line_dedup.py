@@ -4,8 +4,10 @@ Every document is a sequence of lines. The suffixes (document, position) are sor
 their first line, then by pairs of ranks that stand for twice as many lines, until the
 order holds to ``min_lines`` lines. Neighbours in that order with the same rank have a
 longest common prefix of at least ``min_lines``; such an interval is a repeated run, and
-adjoining runs merge into maximal ones. The first occurrence stays and later ones go. A
-line that is a long passage by itself is a run already at a depth of one line.
+adjoining runs merge into maximal ones. The first occurrence stays and later ones go, if
+the maximal run has enough words to be a passage and no chance likeness, such as a bracket
+and a blank line. A line that is a long passage by itself is a run already at a depth of
+one line.
 
 All steps are joins, aggregates and windows. A line that many documents share is counted
 before it is shuffled and is joined with a single row, which adaptive execution may split.
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from reviewrank.session import materialize
 
 _DOC = ["_id", "_print"]
+#: A run of letters and digits, or one character of a script without spaces.
+_WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[\p{L}\p{M}\p{N}]+"
 
 
 def _ranks(suffixes: DataFrame, keys: list[str], *more: Column) -> DataFrame:
@@ -57,7 +61,7 @@ def _later_copies(suffixes: DataFrame, depth: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """Positions covered by later copies: ``_id``, ``_print``, ``_drop`` (array of line numbers from 0)."""
+    """Maximal runs covered by later copies: ``_id``, ``_print``, ``_runs`` (array of ``start``, from 0, and ``size``)."""
     lines = docs.where("doc_id is not null").select(
         F.col("doc_id").alias("_id"),
         F.xxhash64("text").alias("_print"),
@@ -69,13 +73,19 @@ def repeated_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame
     runs = suffix_ranks(lines.select(*_DOC, "_pos", *symbol), _DOC, min_lines)
     alone = suffix_ranks(passages.select(*_DOC, "_pos", *symbol), _DOC, 1)
     covered = _later_copies(runs, min_lines).unionByName(_later_copies(alone, 1))
-    return covered.groupBy(*_DOC).agg(F.collect_set("_pos").alias("_drop"))
+    # Lines in a row differ from their rank by the same number.
+    place = F.col("_pos") - F.row_number().over(Window.partitionBy(*_DOC).orderBy("_pos"))
+    merged = covered.distinct().withColumn("_run", place).groupBy(*_DOC, "_run")
+    runs = merged.agg(F.min("_pos").alias("start"), F.count("*").cast("int").alias("size"))
+    return runs.groupBy(*_DOC).agg(F.collect_list(F.struct("start", "size")).alias("_runs"))
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 50) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 50, min_run_words: int = 1) -> DataFrame:
     """Delete runs of lines that occur earlier in the corpus.
 
     A run has ``min_lines`` or more lines, or is one line of ``min_words`` or more words.
+    It is as long as its lines go on to occur earlier, and stays if it has fewer than
+    ``min_run_words`` words in all; blank lines and punctuation count for nothing.
 
     Returns the columns of ``docs`` with the shortened ``text``, then ``n_lines`` and
     ``n_removed``. Earlier means a smaller ``doc_id``, or the same document further up; a
@@ -93,7 +103,10 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 50) -> Dat
         F.col("doc_id").alias("_id"),
         F.xxhash64("text").alias("_print"),
     )
-    joined = split.join(drop, _DOC, "left")
+    words = lambda r: F.regexp_count(F.array_join(F.slice("_lines", r["start"] + 1, r["size"]), "\n"), F.lit(_WORD))
+    passages = F.filter("_runs", lambda r: words(r) >= min_run_words)
+    places = F.flatten(F.transform(passages, lambda r: F.sequence(r["start"], r["start"] + r["size"] - 1)))
+    joined = split.join(drop, _DOC, "left").withColumn("_drop", places)
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("_lines") - 1), "_drop")
     texts = F.transform(kept, lambda i: F.element_at("_lines", i + 1))
     text = F.array_join(F.when(F.col("_drop").isNull(), F.col("_lines")).otherwise(texts), "\n")

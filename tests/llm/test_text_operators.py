@@ -115,6 +115,14 @@ def test_line_runs(spark, nothing):
     assert line_dedup.dedup_lines(nothing).count() == 0
 
 
+def test_short_line_runs_stay(spark):
+    passage = "this passage of two lines\n\nhas more than ten words in it"
+    texts = ["if x {\n}\n\n\ny", "while z {\n}\n\n\nw", f"Summary\n\n1\n{passage}", f"Summary\n\n2\n{passage}\n3"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = jobs.drop_repeated_lines(spark, frame.withColumn("n_chars", F.length("text")), "").orderBy("doc_id").collect()
+    assert [r.text for r in found] == [*texts[:3], "Summary\n\n2\n3"]
+
+
 def test_long_lines_are_runs_of_their_own(spark):
     rng = random.Random(8)
     lines = [" ".join(words(rng, n)) for n in (1, 3, 49, 50, 51, 200)]
