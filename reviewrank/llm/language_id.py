@@ -93,12 +93,13 @@ class LanguageModel:
         return found.tolist(), score
 
 
-def fit(examples: DataFrame, per_language: int = 500, letters: int = 4000) -> LanguageModel | None:
+def fit(examples: DataFrame, per_language: int = 500) -> LanguageModel | None:
     """Learn from ``examples`` (``doc_id``, ``text``, ``lang``).
 
     The machines are fitted on a bounded sample: of each language the ``per_language``
-    documents with the smallest hashes of their id, and of these the first ``letters``
-    characters. Predictions read whole texts. Without examples there is no model.
+    documents with the smallest hashes of their id. Their whole texts are measured where
+    they are read, and only features of a fixed size are collected. Without examples there
+    is no model.
     """
     # One share for each language, so that rows are drawn where they are read.
     counts = {r["lang"]: r["count"] for r in examples.groupBy("lang").count().collect()}
@@ -107,12 +108,17 @@ def fit(examples: DataFrame, per_language: int = 500, letters: int = 4000) -> La
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, 2.0 * per_language / n)])
     chance = F.pmod(F.xxhash64(F.col("doc_id"), F.lit(7)), F.lit(1_000_000)) / 1_000_000
     drawn = examples.where(chance < shares[F.col("lang")])
-    near = drawn.select("lang", chance.alias("chance"), F.substring("text", 1, letters).alias("text"))
-    near = near.groupBy("lang").agg(F.slice(F.array_sort(F.collect_list(F.struct("chance", "text"))), 1, per_language).alias("rows"))
-    rows = [(r.lang, t.text) for r in near.collect() for t in r.rows]
-    # Halves of texts as well, so that short texts are learned too.
-    rows += [(lang, t[: 20 + len(t) // 40]) for lang, t in rows]
-    x, langs = np.array([_features(t) for _, t in rows]), np.array([lang for lang, _ in rows])
+
+    def start():
+        # Openings of texts as well, so that short texts are learned too.
+        parts = lambda t: (t, t[: 20 + min(len(t), 4000) // 40])
+        return lambda texts: {"x": pa.array([b"".join(_features(p).tobytes() for p in parts(t)) for t in texts], pa.binary())}
+
+    near = map_texts(drawn.select("lang", chance.alias("chance"), "text"), start, "x binary", "lang", "chance")
+    near = near.groupBy("lang").agg(F.slice(F.array_sort(F.collect_list(F.struct("chance", "x"))), 1, per_language).alias("rows"))
+    rows = [(r.lang, t.x) for r in near.collect() for t in r.rows]
+    x = np.frombuffer(b"".join(v for _, v in rows), np.float32).reshape(-1, SIZE)
+    langs = np.repeat([lang for lang, _ in rows], 2)
     families: dict[str, list[str]] = {}
     for lang in sorted(set(langs)):
         families.setdefault(_FAMILY.get(lang, lang), []).append(lang)

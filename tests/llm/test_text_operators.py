@@ -276,6 +276,17 @@ def test_languages_on_held_out_texts(spark, nothing):
     assert language_id.identify_languages(nothing).count() == 0
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    # Made-up texts: the French ones open with a long notice in English.
+    rng = random.Random(9)
+    english, french = "th ing er on and", "eau oi ent que é"
+    notice = lambda: _made_up(rng, english, 1000)[:4100]
+    rows = [(i, f"{notice()} {_made_up(rng, french, 4000)}" if i % 2 else _made_up(rng, english, 1000), "fr" if i % 2 else "en") for i in range(60)]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    plain = [language_id._features(_made_up(rng, parts, 300)) for parts in (english, french) * 10]
+    assert model.predict(np.array(plain))[0] == ["en", "fr"] * 10
+
+
 def test_quality_on_held_out_texts(spark, docs):
     rng = random.Random(4)
     good = lambda: _made_up(rng, "th ing er on and", rng.randint(20, 200)) + "."
