@@ -11,11 +11,14 @@ from reviewrank.llm import (
     embedding_dedup,
     html_text,
     language_id,
+    lexical_search,
     line_dedup,
+    merkle,
     quality,
     secret_scan,
     simhash,
     suffix_dedup,
+    token_counts,
 )
 
 
@@ -102,3 +105,20 @@ def repeated_substrings(spark: SparkSession, store: str) -> DataFrame:
     """Counts and digest of every document without the strings of 50 bytes that occur earlier."""
     found = suffix_dedup.dedup_substrings(_table(spark, store, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, store: str) -> DataFrame:
+    """Merkle digests of every document, checked against a copy in which every second text lost its line breaks."""
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    current = F.when(damaged, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    return merkle.manifest_digests(_table(spark, store, "documents"), current)
+
+
+def benchmark_search(spark: SparkSession, store: str) -> DataFrame:
+    """The ten best documents for every benchmark item by their shared terms."""
+    return lexical_search.rank_documents(_table(spark, store, "documents"), _table(spark, store, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, store: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 512 tokens."""
+    return token_counts.count_tokens(_table(spark, store, "documents"), bpe.vocabulary_path())
