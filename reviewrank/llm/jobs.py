@@ -52,7 +52,7 @@ def benchmark_contamination(spark: SparkSession, store: str) -> DataFrame:
 
 def repeated_line_runs(spark: SparkSession, store: str) -> DataFrame:
     """Documents without the runs of lines that occur earlier in the corpus."""
-    return line_dedup.dedup_lines(_table(spark, store, "documents"), min_run_words=RUN_WORDS).select("doc_id", "text", "n_lines", "n_removed")
+    return line_dedup.dedup_lines(_table(spark, store, "documents"), min_words=RUN_WORDS).select("doc_id", "text", "n_lines", "n_removed")
 
 
 def document_quality(spark: SparkSession, store: str) -> DataFrame:
@@ -68,7 +68,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, store: str) -> Dat
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
     """Pipeline stage: delete runs of lines that occur earlier."""
-    return line_dedup.dedup_lines(docs, min_run_words=RUN_WORDS).select(*docs.columns).withColumn("n_chars", F.length("text"))
+    return line_dedup.dedup_lines(docs, min_words=RUN_WORDS).select(*docs.columns).withColumn("n_chars", F.length("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:

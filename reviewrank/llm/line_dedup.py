@@ -1,13 +1,12 @@
 """Removal of repeated runs of lines with a suffix array built by prefix doubling.
 
-Every document is a sequence of lines. The suffixes (document, position) are sorted by
-their first line, then by pairs of ranks that stand for twice as many lines, until the
-order holds to ``min_lines`` lines. Neighbours in that order with the same rank have a
-longest common prefix of at least ``min_lines``; such an interval is a repeated run, and
-adjoining runs merge into maximal ones. The first occurrence stays and later ones go, if
-the maximal run has enough words to be a passage and no chance likeness, such as a bracket
-and a blank line. A line that is a long passage by itself is a run already at a depth of
-one line.
+Every document is a sequence of lines. The suffixes (document, position) are ranked by
+their first line, then by pairs of ranks that stand for twice as many lines, and so on while
+longer runs are in question. A run is worth deleting from a certain number of words on, as
+shorter ones, such as a bracket and a blank line, repeat by chance. For each place the
+shortest such runs that start and end there are looked up in the ranks: runs with equal
+ranks at both ends are equal. Together they cover every longer run that repeats. The first
+occurrence stays and later ones go.
 
 All steps are joins, aggregates and windows. A line that many documents share is counted
 before it is shuffled and is joined with a single row, which adaptive execution may split.
@@ -15,6 +14,8 @@ before it is shuffled and is joined with a single row, which adaptive execution
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,61 +32,94 @@ def _ranks(suffixes: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     return materialize(shared.drop("_count").withColumn("_rank", F.monotonically_increasing_id()))
 
 
-def suffix_ranks(symbols: DataFrame, sequence: list[str], depth: int) -> DataFrame:
-    """Rank suffixes by their first ``depth`` symbols with prefix doubling.
+def shared_symbols(symbols: DataFrame) -> DataFrame:
+    """Rank suffixes by their first symbol, given by its two hashes ``_a`` and ``_b``.
+
+    Suffixes whose symbol occurs only once are left out.
+    """
+    return symbols.join(_ranks(symbols, ["_a", "_b"]), ["_a", "_b"]).drop("_a", "_b")
+
+
+def deeper_ranks(suffixes: DataFrame, sequence: list[str], step: int) -> DataFrame:
+    """Rank suffixes (``sequence``, ``_pos`` and ``_rank``) by ``step`` symbols more, at most twice as many as before.
+
+    Suffixes with one rank share that many symbols. Those that share them with no other, and
+    those that are shorter, are left out.
+    """
+    ahead = Window.partitionBy(*sequence).orderBy("_pos").rangeBetween(step, step)
+    pairs = suffixes.select(*sequence, "_pos", F.col("_rank").alias("_a"), F.max("_rank").over(ahead).alias("_b"))
+    pairs = materialize(pairs.where("_b is not null"))
+    return pairs.join(_ranks(pairs, ["_a", "_b"]), ["_a", "_b"]).drop("_a", "_b")
+
+
+def _shortest_runs(lines: DataFrame, min_lines: int, min_words: int, passage_words: int) -> DataFrame:
+    """Runs that are just long enough, from each line on and up to each line: ``_pos`` and ``_size``.
 
-    ``symbols`` has the columns ``sequence``, ``_pos`` and the symbol's two hashes ``_a`` and
-    ``_b``. Returns ``sequence``, ``_pos``, ``_rank`` and ``_first`` (the smallest place with this
-    rank, a struct of ``sequence`` and ``_pos``). Suffixes with one rank share a prefix of
-    ``depth`` symbols; suffixes that share theirs with no other are left out, as are
-    those that are shorter.
+    ``lines`` holds the lines that occur several times, with their ``_words``. Others lie in
+    no repeated run, so runs do not cross them.
     """
-    keys = ["_a", "_b"]
-    first = F.min(F.struct(*sequence, "_pos")).alias("_first")
-    suffixes = symbols.join(_ranks(symbols, keys, *[first] * (depth == 1)), keys).drop(*keys)
-    sorted_to = 1
-    while sorted_to < depth:
-        step = min(sorted_to, depth - sorted_to)
-        sorted_to += step
-        ahead = Window.partitionBy(*sequence).orderBy("_pos").rangeBetween(step, step)
-        pairs = suffixes.select(*sequence, "_pos", F.col("_rank").alias("_a"), F.max("_rank").over(ahead).alias("_b"))
-        pairs = materialize(pairs.where("_b is not null"))
-        suffixes = pairs.join(_ranks(pairs, keys, *[first] * (depth == sorted_to)), keys).drop(*keys)
-    return suffixes
-
-
-def _later_copies(suffixes: DataFrame, depth: int) -> DataFrame:
-    """Line positions covered by runs of ``depth`` lines that have an earlier suffix with their rank."""
-    later = suffixes.where(F.struct(*_DOC, "_pos") > F.col("_first"))
-    return later.select(*_DOC, F.explode(F.sequence("_pos", F.col("_pos") + depth - 1)).alias("_pos"))
-
-
-def repeated_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """Maximal runs covered by later copies: ``_id``, ``_print``, ``_runs`` (array of ``start``, from 0, and ``size``)."""
+    place = F.col("_pos") - F.row_number().over(Window.partitionBy(*_DOC).orderBy("_pos"))
+    run = [*_DOC, "_run"]
+    ordered = Window.partitionBy(*run).orderBy("_pos")
+    summed = lines.withColumn("_run", place).withColumn("_sum", F.sum("_words").over(ordered))
+    summed = summed.withColumn("_stop", F.max("_pos").over(Window.partitionBy(*run)) + 1)
+    # Each line asks for the first end at which the sum has grown by ``min_words``.
+    asked = summed.select("*", (F.col("_sum") - F.col("_words") + min_words).alias("_key"), F.lit(None).cast("int").alias("_end"))
+    ends = summed.select("*", F.col("_sum").alias("_key"), (F.col("_pos") + 1).alias("_end"))
+    falling = Window.partitionBy(*run).orderBy(F.desc("_key"), F.desc_nulls_last("_end")).rowsBetween(Window.unboundedPreceding, 0)
+    found = asked.unionByName(ends).withColumn("_enough", F.last("_end", ignorenulls=True).over(falling)).where("_end is null")
+    end = F.when(F.col("_words") >= passage_words, F.col("_pos") + 1).otherwise(F.greatest(F.col("_pos") + min_lines, "_enough"))
+    found = found.withColumn("_end", F.when(F.col("_enough").isNotNull() & (end <= F.col("_stop")), end))
+    # Later ends, as far as no run from the next line on reaches them.
+    last = F.greatest("_end", F.coalesce(F.lead("_end").over(ordered) - 1, "_stop"))
+    runs = found.withColumn("_last", last).where("_end is not null")
+    return runs.select(*_DOC, "_pos", F.explode(F.sequence("_end", "_last")).alias("_to")).select(
+        *_DOC, "_pos", (F.col("_to") - F.col("_pos")).alias("_size")
+    )
+
+
+def repeated_lines(docs: DataFrame, min_lines: int, min_words: int, passage_words: int) -> DataFrame:
+    """Lines in runs that occur earlier: ``_id``, ``_print`` and ``_drop`` (their positions from 0)."""
     lines = docs.where("doc_id is not null").select(
         F.col("doc_id").alias("_id"),
         F.xxhash64("text").alias("_print"),
         F.posexplode(F.split("text", "\n")).alias("_pos", "_line"),
     )
     # Two independent hashes name a line; the text itself is not shuffled.
-    symbol = (F.xxhash64("_line").alias("_a"), F.hash("_line").cast("long").alias("_b"))
-    passages = lines.where(F.regexp_count("_line", F.lit(r"\S+")) >= min_words)
-    runs = suffix_ranks(lines.select(*_DOC, "_pos", *symbol), _DOC, min_lines)
-    alone = suffix_ranks(passages.select(*_DOC, "_pos", *symbol), _DOC, 1)
-    covered = _later_copies(runs, min_lines).unionByName(_later_copies(alone, 1))
-    # Lines in a row differ from their rank by the same number.
-    place = F.col("_pos") - F.row_number().over(Window.partitionBy(*_DOC).orderBy("_pos"))
-    merged = covered.distinct().withColumn("_run", place).groupBy(*_DOC, "_run")
-    runs = merged.agg(F.min("_pos").alias("start"), F.count("*").cast("int").alias("size"))
-    return runs.groupBy(*_DOC).agg(F.collect_list(F.struct("start", "size")).alias("_runs"))
-
-
-def dedup_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 50, min_run_words: int = 1) -> DataFrame:
+    symbols = lines.select(
+        *_DOC, "_pos", F.regexp_count("_line", F.lit(_WORD)).alias("_words"),
+        F.xxhash64("_line").alias("_a"), F.hash("_line").cast("long").alias("_b"),
+    )
+    # Repeated rows are one document, so each place counts once.
+    suffixes = materialize(shared_symbols(symbols).repartition(*_DOC).dropDuplicates([*_DOC, "_pos"]))
+    runs = materialize(_shortest_runs(suffixes, min_lines, min_words, passage_words))
+    longest = runs.agg(F.max("_size")).first()[0] or 0
+    suffixes, depth, covered = suffixes.drop("_words"), 1, []
+    while True:
+        # Two prefixes of ``depth`` lines, one from each end, name a run of up to twice as many.
+        ends = suffixes.select(*_DOC, F.col("_pos").alias("_tail"), F.col("_rank").alias("_b"))
+        named = (
+            runs.where((F.col("_size") >= depth) & (F.col("_size") < 2 * depth))
+            .withColumn("_tail", F.col("_pos") + F.col("_size") - depth)
+            .join(suffixes.withColumnRenamed("_rank", "_a"), [*_DOC, "_pos"])
+            .join(ends, [*_DOC, "_tail"])
+        )
+        key, place = ["_a", "_b", "_size"], F.struct(*_DOC, "_pos")
+        first = named.groupBy(*key).agg(F.min(place).alias("_first"), F.count("*").alias("_count")).where("_count > 1")
+        later = named.join(first, key).where(place > F.col("_first"))
+        covered.append(later.select(*_DOC, F.explode(F.sequence("_pos", F.col("_pos") + F.col("_size") - 1)).alias("_pos")))
+        if longest < 2 * depth:
+            break
+        suffixes, depth = deeper_ranks(suffixes, _DOC, depth), 2 * depth
+    return reduce(DataFrame.unionByName, covered).groupBy(*_DOC).agg(F.collect_set("_pos").alias("_drop"))
+
+
+def dedup_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 1, passage_words: int = 50) -> DataFrame:
     """Delete runs of lines that occur earlier in the corpus.
 
-    A run has ``min_lines`` or more lines, or is one line of ``min_words`` or more words.
-    It is as long as its lines go on to occur earlier, and stays if it has fewer than
-    ``min_run_words`` words in all; blank lines and punctuation count for nothing.
+    A run counts if it has ``min_lines`` or more lines and ``min_words`` or more words, or
+    ``passage_words`` or more words on any number of lines. Letters and digits in a row are a
+    word, as is each character of a script without spaces.
 
     Returns the columns of ``docs`` with the shortened ``text``, then ``n_lines`` and
     ``n_removed``. Earlier means a smaller ``doc_id``, or the same document further up; a
@@ -94,7 +128,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 50, min_ru
     ``doc_id`` stays as it is, and repeated rows with one id and text are one document.
     Columns of ``docs`` named ``n_lines`` or ``n_removed`` are replaced.
     """
-    drop = repeated_lines(docs.select("doc_id", "text"), min_lines, min_words)
+    drop = repeated_lines(docs.select("doc_id", "text"), min_lines, min_words, passage_words)
     others = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
     # The other columns travel in one struct, so that none can clash with a helper column.
     split = docs.select(
@@ -103,10 +137,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 2, min_words: int = 50, min_ru
         F.col("doc_id").alias("_id"),
         F.xxhash64("text").alias("_print"),
     )
-    words = lambda r: F.regexp_count(F.array_join(F.slice("_lines", r["start"] + 1, r["size"]), "\n"), F.lit(_WORD))
-    passages = F.filter("_runs", lambda r: words(r) >= min_run_words)
-    places = F.flatten(F.transform(passages, lambda r: F.sequence(r["start"], r["start"] + r["size"] - 1)))
-    joined = split.join(drop, _DOC, "left").withColumn("_drop", places)
+    joined = split.join(drop, _DOC, "left")
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("_lines") - 1), "_drop")
     texts = F.transform(kept, lambda i: F.element_at("_lines", i + 1))
     text = F.array_join(F.when(F.col("_drop").isNull(), F.col("_lines")).otherwise(texts), "\n")

@@ -123,6 +123,29 @@ def test_short_line_runs_stay(spark):
     assert [r.text for r in found] == [*texts[:3], "Summary\n\n2\n3"]
 
 
+@pytest.mark.parametrize("min_words", [1, 10])
+def test_line_runs_match_a_search_over_all_runs(spark, min_words):
+    rng = random.Random(min_words)
+    heading = ["Early life", "Career", "Later years", "Works", "See also", "", "}", " ".join(words(rng, 60))]
+    texts = ["\n".join(heading[k : k + 2]) for k in range(4)] + ["\n".join(heading[:5])]
+    texts += ["\n".join(rng.choice(heading) if rng.random() < 0.95 else f"{i} {k}" for k in range(rng.randint(1, 25))) for i in range(50)]
+    seen: set[tuple[str, ...]] = set()
+    expected = {}
+    for i, text in enumerate(texts):
+        own, drop = text.split("\n"), set()
+        for a in range(len(own)):
+            for run in (tuple(own[a:b]) for b in range(a + 1, len(own) + 1)):
+                n = len(re.findall(r"\w+", " ".join(run)))
+                if n >= 50 or (len(run) > 1 and n >= min_words):
+                    drop |= set(range(a, a + len(run))) if run in seen else set()
+                    seen.add(run)
+        expected[i] = "\n".join(line for k, line in enumerate(own) if k not in drop)
+    frame = spark.createDataFrame([*enumerate(texts), (7, texts[7])], "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in line_dedup.dedup_lines(frame, min_words=min_words).collect()} == expected
+    if min_words == 10:
+        assert expected[4] == texts[4]
+
+
 def test_long_lines_are_runs_of_their_own(spark):
     rng = random.Random(8)
     lines = [" ".join(words(rng, n)) for n in (1, 3, 49, 50, 51, 200)]
@@ -210,7 +233,7 @@ def test_page_text(spark):
 
 
 def test_page_text_in_frames_with_telling_names():
-    text = lambda page: " ".join(html_text.page_blocks(page)[0])
+    text = lambda page: " ".join(block for block, _ in html_text.page_blocks(page))
     article = "<article><p>one</p><section id='discussion'><p>two</p></section><div id='comments'>c</div></article>"
     assert text(f"<body class='right-sidebar'><div class='sidebar'>s</div>{article}</body>") == "one two"
     assert text("<main class='content no-sidebar'><p>one</p><div class='ad'>a</div></main>") == "one"
@@ -220,6 +243,27 @@ def test_page_text_in_frames_with_telling_names():
     assert text("<article class='post notice'>one</article><article class='comment'>c</article><article>two</article>") == "one two"
 
 
+def test_parts_of_an_article_with_joined_names():
+    text = lambda page: " ".join(block for block, _ in html_text.page_blocks(page))
+    parts = "<div class='cookie-bar'>c</div><div class='ad_box'>a</div><div class='user-comments'>u</div>"
+    assert text(f"<article class='with-comments'><p>one</p>{parts}<p class='ad-hoc'>two</p></article>") == "one two"
+
+
+def test_notices_that_pages_of_a_host_share(spark):
+    notice = "we have changed our terms of use please read them before you go on"
+    story = lambda i: f"story{i} of place{i} began with people{i} today"
+    page = lambda i: f"<p>{story(i)} and it went on in year{i} as told</p><div>{notice}</div><div>{story(i)}</div>"
+    rows = [(i, f"http://h/{i}", f"<article>{page(i)}</article>" if i % 2 else page(i)) for i in range(6)]
+    shared = "an article that several pages of this host hold as a whole and with every single word of it"
+    rows += [(i, f"http://h/{i}", f"<div>{shared}</div>") for i in (10, 11, 12, 13)]
+    rows.append((14, "http://other/1", f"<div>{notice}</div>"))
+    frame = spark.createDataFrame([*rows, rows[0]], "page_id bigint, url string, html string")
+    found = html_text.extract_main_text(frame).collect()
+    assert len(found) == len(rows) + 1
+    expected = {i: f"{story(i)} and it went on in year{i} as told {story(i)}" for i in range(6)}
+    assert {r.page_id: r.text for r in found} == expected | {i: shared for i in (10, 11, 12, 13)} | {14: notice}
+
+
 def test_short_wrapped_and_escaped_keys():
     # All keys here are made up for this test.
     encoded = lambda raw: base64.b64encode(raw).decode()
