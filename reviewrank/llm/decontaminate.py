@@ -2,7 +2,9 @@
 
 Texts are reduced to templates: numbers, units and names become typed placeholders. The
 first word of a sentence may be a name or not, so windows that hold one are read both ways.
-Windows of template words are joined by hash between documents and benchmark items. Each
+Windows of template words are joined by hash between documents and benchmark items. Windows
+of placeholders alone would fit any list of numbers or names, so their words are compared
+instead, and only for items that have nothing better. Each
 value of an item must then stand for one value of the document, and windows that say
 otherwise do not count, so a question asked again with new parameters is found and a
 chance likeness is not.
@@ -11,7 +13,7 @@ chance likeness is not.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewrank.llm.texts import map_texts
+from reviewrank.llm.texts import bit_map, map_texts, mapped
+from reviewrank.session import materialize
 
 _NUMBER = regex.compile(r"[-+]?[$€£]?\d[\d.,:/]*(?:st|nd|rd|th)?(%?)")
+#: Numbers in words. "One" is left out, as it is mostly no number.
+NUMBERS = frozenset(
+    "two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen"
+    " twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen half twice".split()
+)
+_QUANTITY = regex.compile(r"[-+]?[$€£]?\d[\d.,:/]*(\p{L}+)")
+_NAME = regex.compile(r"\p{Lu}[\p{L}\p{M}'’-]*\p{Ll}[\p{L}\p{M}'’-]*")
 #: Units of measure and currency that may stand for one another.
 UNITS = frozenset(
     "mm cm m km in ft yd mi mg g kg lb oz ml l gal s sec min h hr hrs hours minutes seconds days weeks months years"
@@ -32,111 +42,103 @@ OPENERS = frozenset(
     "a an the this that these those what which who whom whose when where why how if is are was were do does did can could"
     " will would shall should may might must has have had i you he she it we they there here his her its our their my your"
     " in on at by for from to of with without after before during since until while as so then thus hence and or but not no"
-    " all any each every some both either neither one two three let given suppose assume find".split()
+    " all any each every some both either neither one let given suppose assume find".split()
 )
 _SENTENCE_END = (".", "!", "?", ":")
 _EDGES = " .,;:!?\"'()[]{}<>*#%&$|"
 
-#: Bits of the map that tells a document's task which windows may be in the benchmark (8 MB).
-MAP_BITS = 2**26
+#: Words that a window must have besides placeholders, and an item in all.
+LITERALS, SHORTEST = 2, 3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _template() -> Callable[[str], tuple[np.ndarray, np.ndarray, list[str]]]:
-    """A function from a text to its words and two rows of their template codes.
+    """A function from a text to its words and three rows of their codes.
 
-    A word that opens a sentence is itself in the first row, and in the second a name if it may be one.
+    A word that opens a sentence is itself in the first row, and in the second a name if it may
+    be one. In the third row every word is itself.
     """
     from xxhash import xxh64_intdigest
 
-    known: dict[str, tuple[int, int, int, bool]] = {}
-    number, unit, name = (xxh64_intdigest(x) for x in ("<number>", "<unit>", "<name>"))
+    known: dict[str, tuple[int, int, int, int, bool]] = {}
+    number, unit, quantity, name = (xxh64_intdigest(x) for x in ("<number>", "<unit>", "<quantity>", "<name>"))
 
-    def of(word: str) -> tuple[int, int, int, bool]:
-        """The code inside a sentence, both codes at its start, and whether the word ends one."""
+    def of(word: str) -> tuple[int, int, int, int, bool]:
+        """The code inside a sentence, both codes at its start, the word's own, and whether it ends a sentence."""
         core = word.strip(_EDGES)
         lower = core.lower()
         plain = xxh64_intdigest(lower)
-        if _NUMBER.fullmatch(core):
+        if _NUMBER.fullmatch(core) or lower in NUMBERS:
             codes = (number, number, number)
         elif lower in UNITS:
             codes = (unit, unit, unit)
+        elif (joined := _QUANTITY.fullmatch(lower)) and joined[1] in UNITS:
+            codes = (quantity, quantity, quantity)
         else:
-            inside = name if core[:1].isupper() and core[1:].islower() else plain
+            inside = name if _NAME.fullmatch(core) else plain
             codes = (inside, plain, plain if lower in OPENERS else inside)
         if len(known) > 400_000:
             known.clear()
-        known[word] = found = (*codes, word.endswith(_SENTENCE_END))
+        known[word] = found = (*codes, plain, word.endswith(_SENTENCE_END))
         return found
 
     def run(text: str):
         words = [w for w in text.split() if w.strip(_EDGES)]
-        table = np.array([known.get(w) or of(w) for w in words], dtype=np.uint64).reshape(-1, 4)
+        table = np.array([known.get(w) or of(w) for w in words], dtype=np.uint64).reshape(-1, 5)
         first = np.ones(len(words), bool)
-        first[1:] = table[:-1, 3] == 1
-        codes = np.where(first, table[:, 1:3].T, table[:, 0])
-        slots = (codes == number) | (codes == unit) | (codes == name)
+        first[1:] = table[:-1, 4] == 1
+        codes = np.vstack([np.where(first, table[:, 1:3].T, table[:, 0]), table[:, 3]])
+        slots = (codes == number) | (codes == unit) | (codes == quantity) | (codes == name)
         return codes, slots, words
 
     return run
 
 
 def _windows(codes: np.ndarray, size: int) -> np.ndarray:
-    """A hash for each run of ``size`` codes; a shorter text is one window."""
-    n = len(codes)
-    if not n:
-        return codes
-    size = min(size, n)
-    total = np.zeros(n - size + 1, np.uint64)
-    for k in range(size):
-        total = (total ^ codes[k : n - size + 1 + k]) * _MIX
+    """A hash for each run of ``size`` codes."""
+    total = np.full(max(0, len(codes) - size + 1), size, np.uint64)
+    for k in range(size if len(total) else 0):
+        total = (total ^ codes[k : len(codes) - size + 1 + k]) * _MIX
         total ^= total >> np.uint64(29)
     return total
 
 
-def template_windows(docs: DataFrame, key: str, size: int, bitmap=None) -> DataFrame:
-    """Windows of every whole text: ``key``, ``window``, ``at`` (its first word) and ``slots`` (placeholder values).
+def template_windows(docs: DataFrame, key: str, size: int, bitmap=None, short: Sequence[int] = ()) -> DataFrame:
+    """Windows of every whole text: ``key``, ``window``, ``at`` (its first word), ``size``, ``exact`` and ``slots``
+    (placeholder values).
 
-    With ``bitmap``, a broadcast bit map of window hashes, other windows are left out.
+    ``exact`` windows stand for their words. They are given where a window has too few besides
+    placeholders, and everywhere in the sizes of ``short``. With ``bitmap``, a broadcast bit
+    map of window hashes, other windows are left out.
     """
 
     def start():
         template = _template()
         wanted = None if bitmap is None else np.frombuffer(bitmap.value, np.uint8)
-        fields = pa.struct([("window", pa.int64()), ("at", pa.int32()), ("slots", pa.list_(pa.string()))])
-
-        def run(texts):
+        fields = pa.struct([("window", pa.int64()), ("at", pa.int32()), ("size", pa.int32()), ("exact", pa.bool_()), ("slots", pa.list_(pa.string()))])
+
+        def rows(text: str) -> list[dict]:
+            codes, slots, words = template(text)
+            plain, named = _windows(codes[0], size), _windows(codes[1], size)
+            filled = np.cumsum(np.pad(slots[:2], ((0, 0), (1, 0))), axis=1)
+            telling = filled[:, size:] - filled[:, : len(plain)] <= size - LITERALS
+            found = [(0, size, plain, np.flatnonzero(telling[0])), (1, size, named, np.flatnonzero(telling[1] & (plain != named)))]
+            if not telling[0].all():
+                found.append((2, size, _windows(codes[2], size), np.flatnonzero(~telling[0])))
+            found += [(2, n, w, np.arange(len(w))) for n in short for w in [_windows(codes[2], n)]]
             out = []
-            for text in texts:
-                codes, slots, words = template(text or "")
-                plain, named = _windows(codes[0], size), _windows(codes[1], size)
-                rows = []
-                for reading, windows, at in ((0, plain, np.arange(len(plain))), (1, named, np.flatnonzero(plain != named))):
-                    if wanted is not None:
-                        bit = windows[at] % np.uint64(MAP_BITS)
-                        at = at[(wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-                    for w, i in zip(windows[at].view(np.int64).tolist(), at.tolist()):
-                        inside = range(i, min(i + size, len(words)))
-                        rows.append({"window": w, "at": i, "slots": [words[j].strip(_EDGES).lower() for j in inside if slots[reading, j]]})
-                out.append(rows)
-            return {"windows": pa.array(out, pa.list_(fields))}
-
-        return run
-
-    found = map_texts(docs, start, "windows array<struct<window: bigint, at: int, slots: array<string>>>", key)
-    return found.select(key, F.inline("windows"))
+            for reading, length, windows, at in found:
+                if wanted is not None:
+                    at = at[mapped(wanted, windows[at])]
+                for w, i in zip(windows[at].view(np.int64).tolist(), at.tolist()):
+                    values = [words[j].strip(_EDGES).lower() for j in range(i, i + size) if slots[reading, j]] if reading < 2 else []
+                    out.append({"window": w, "at": i, "size": length, "exact": reading == 2, "slots": values})
+            return out
 
+        return lambda texts: {"windows": pa.array([rows(t or "") for t in texts], pa.list_(fields))}
 
-def _bit_map(windows: DataFrame) -> bytes:
-    """A bit map of fixed size with a bit for each window's hash."""
-    # These functions number bits and pages from 1.
-    bit = F.pmod("window", F.lit(MAP_BITS)) + 1
-    pages = windows.select(F.bitmap_bucket_number(bit).alias("page"), F.bitmap_bit_position(bit).alias("bit"))
-    out = np.zeros((MAP_BITS // 32768, 4096), np.uint8)
-    # At most one row of 4 KB for each page of the map, whatever the size of the benchmark.
-    for r in pages.groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits")).toLocalIterator():
-        out[r.page - 1] = np.frombuffer(r.bits, np.uint8)
-    return out.tobytes()
+    found = map_texts(docs, start, "windows array<struct<window: bigint, at: int, size: int, exact: boolean, slots: array<string>>>", key)
+    return found.select(key, F.inline("windows"))
 
 
 def _consistent(windows: list | None) -> list | None:
@@ -155,13 +157,21 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, words: int = 5,
 
     A document holds an item if it has at least ``min_share`` of the item's template
     windows of ``words`` words. In a stretch, a value of the item stands for one value of the
-    document, which several may share; windows with another value are not counted. ``changed`` says whether any of these values differ. Null and empty texts hold nothing
-    and are held by nothing; repeated rows count once.
+    document, which several may share; windows with another value are not counted. ``changed``
+    says whether any of these values differ. Items with fewer words than a window, and lists
+    of numbers or names, are found only word for word, and items with fewer than ``SHORTEST``
+    words not at all. Null and empty texts hold nothing and are held by nothing; repeated rows
+    count once.
     """
     spark = docs.sparkSession
-    items = template_windows(benchmark.where("item_id is not null"), "item_id", words).distinct()
-    bitmap = spark.sparkContext.broadcast(_bit_map(items))
-    hits = template_windows(docs.where("doc_id is not null"), "doc_id", words, bitmap).alias("d")
+    short = range(SHORTEST, words)
+    windows = materialize(template_windows(benchmark.where("item_id is not null"), "item_id", words, short=short).distinct())
+    # Windows in their own words count only where an item has no others: the longest ones it has.
+    best = windows.groupBy("item_id").agg(F.min("exact").alias("exact"), F.max("size").alias("size"))
+    items = windows.join(best, ["item_id", "exact", "size"])
+    lengths = [r.size for r in items.where(F.col("size") < words).select("size").distinct().collect()]
+    bitmap = spark.sparkContext.broadcast(bit_map(items.select("window")))
+    hits = template_windows(docs.where("doc_id is not null"), "doc_id", words, bitmap, lengths).alias("d")
     sizes = items.groupBy("item_id").agg(F.count_distinct("at").alias("size"))
     met = hits.join(items.alias("i"), "window").select(
         "doc_id",

@@ -217,6 +217,24 @@ def test_benchmark_items_with_equal_numbers_other_names_and_one_edit(spark):
     assert found == {(1, 10), (2, 10), (3, 11)}
 
 
+def test_benchmark_items_in_other_words_for_numbers_and_names(spark):
+    # All questions and documents are made up for this test.
+    pairs = {
+        "Tom picks three apples and then eats two of them at home.": "Tom picks seven apples and then eats five of them at home.",
+        "The crate weighs 20kg and holds 40 cans of beans in it.": "The crate weighs 55kg and holds 90 cans of beans in it.",
+        "Last year Maria McDonald sold more cars than anyone else did.": "Last year Maria Jones sold more cars than anyone else did.",
+        "Capital of France?": "They asked: capital of France? Nobody in the room knew it.",
+        " ".join(map(str, range(100, 130))): "So " + " ".join(map(str, range(100, 130))) + " it is",
+    }
+    benchmark = spark.createDataFrame([*enumerate(pairs), (90, "Yes")], "item_id bigint, text string")
+    texts = [*enumerate(pairs.values()), (50, " ".join(map(str, range(1000, 21000)))), (51, "Yes, the capital of Spain is a city that many people know.")]
+    frame = spark.createDataFrame(texts, "doc_id bigint, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_benchmark_items(frame, benchmark).collect()}
+    assert found == {(i, i) for i in range(5)}
+    numbers = frame.where("doc_id = 50").select(F.col("doc_id").alias("item_id"), "text")
+    assert decontaminate.template_windows(numbers, "item_id", 5).where("not exact").count() == 0
+
+
 def test_page_text(spark):
     page = "<nav>menu</nav><article><h1>T &amp; x</h1><p><b>f</b>oo<br>bar<div class='comments'>c</div><aside>z</aside> end</article><footer>f</footer>"
     menu = "home news sport culture politics weather travel contact us"
