@@ -2,8 +2,9 @@
 
 Plain patterns find assignments of secrets, access keys and long hex strings. Candidates
 in base64 or hex are then decoded and parsed: a signed token must carry a JSON header that
-names its algorithm, and a key must be a nest of ASN.1 elements whose lengths fit exactly,
-or an OpenSSH key with a fitting layout. Only what parses is reported on top.
+names its algorithm, and a key must be a nest of ASN.1 elements whose lengths fit exactly and
+whose fields are those of a private key, or an OpenSSH key with a fitting layout. Only what
+parses is reported on top; certificates and public keys are no secrets.
 """
 
 from __future__ import annotations
@@ -27,9 +28,14 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 KINDS = ("assign", "access", "hex", "jwt", "key")
 
-_SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
+#: A token's header opens with a brace, white space or none, and a quotation mark.
+_SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(e(?:y[AJ]|w[0ko])[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.([A-Za-z0-9_-]*)")
 #: Line breaks may be written as in a JSON string.
-_PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]++|\\+[nr])*+)-----END \1-----")
+_PEM = re.compile(
+    r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----(?:\s|\\+[nr])*+"
+    r"(Proc-Type:[ ]*4,ENCRYPTED(?:\s|\\+[nr])++DEK-Info:[ ]*[A-Z0-9-]+,[0-9A-Fa-f]+)?"
+    r"((?:[A-Za-z0-9+/=\s]++|\\+[nr])*+)-----END \1-----"
+)
 _BREAK = re.compile(r"\s+|\\+[nr]")
 #: A key starts with a sequence (0x30), in base64 "M" and one of "A" to "P", or with OpenSSH's mark.
 #: Base64 may go on over further lines.
@@ -40,6 +46,8 @@ _BARE = re.compile(
 _BARE_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:30|6[Ff]70656[Ee]7373682[Dd])[0-9A-Fa-f]{62,}(?![0-9A-Fa-f])")
 _LINE = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)([A-Za-z0-9+/]++)={0,2}")
 _OPENSSH = b"openssh-key-v1\0"
+#: Tags of ASN.1 elements.
+_INTEGER, _OCTETS, _SEQUENCE = 0x02, 0x04, 0x30
 
 
 def _json_header(part: str) -> bool:
@@ -65,7 +73,7 @@ def _element(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
 
 
 def _nested(data: bytes) -> bool:
-    """Whether ``data`` is one ASN.1 sequence whose elements fill it exactly and look like a key's."""
+    """Whether ``data`` is one ASN.1 sequence whose elements fill it exactly and are those of a private key."""
     outer = _element(data, 0, len(data))
     if not outer or outer[0] != 0x30 or outer[2] != len(data):
         return False
@@ -77,11 +85,12 @@ def _nested(data: bytes) -> bool:
         tags.append(element[0])
         sizes.append(element[2] - element[1])
         at = element[2]
-    # Two long numbers are a signature.
-    if tags == [0x02, 0x02] and min(sizes) > 8:
+    if tags == [_SEQUENCE, _OCTETS]:
+        return True  # an algorithm and the encrypted key
+    if len(tags) < 2 or tags[0] != _INTEGER or sizes[0] != 1:
         return False
-    # A version or number first (private keys), or an algorithm's sequence (public and encrypted keys).
-    return len(tags) >= 2 and tags[0] in (0x02, 0x30)
+    # After the version: an algorithm or a key store, an elliptic curve's key, or the numbers of an RSA or DSA key.
+    return tags[1] in (_SEQUENCE, _OCTETS) or (len(tags) >= 6 and set(tags[:6]) == {_INTEGER})
 
 
 def _is_key(data: bytes) -> bool:
@@ -140,9 +149,11 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     spans = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text)]
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    if "eyJ" in text:
+    if "." in text:
         spans += [(m.start(), m.end(), "jwt") for m in _SIGNED.finditer(text) if _json_header(m[1])]
-    pem = [m.span() for m in _PEM.finditer(text) if _is_key(_decoded(m[2]))] if "-----BEGIN " in text else []
+    # An encrypted body has no structure but whole cipher blocks.
+    fits = lambda m: len(d := _decoded(m[3])) > 32 and len(d) % 8 == 0 if m[2] else _is_key(_decoded(m[3]))
+    pem = [m.span() for m in _PEM.finditer(text) if fits(m)] if "-----BEGIN " in text else []
     bare = _bare_keys(text)
     if "30" in text or "70656" in text:
         bare += [m.span() for m in _BARE_HEX.finditer(text) if len(m[0]) % 2 == 0 and _is_key(bytes.fromhex(m[0]))]

@@ -301,6 +301,28 @@ def test_short_wrapped_and_escaped_keys():
     assert spans(f"signed {signature}") == []
 
 
+def test_public_data_is_no_secret():
+    # All keys, certificates and tokens here are made up for this test.
+    encoded = lambda raw: base64.b64encode(raw).decode()
+    element = lambda tag, raw: bytes([tag, 0x82]) + len(raw).to_bytes(2, "big") + raw
+    algorithm, number = element(0x30, b"\x06\x03\x2a\x03\x04"), element(0x02, b"n" * 128)
+    spans = lambda text: [(k, text[a:b]) for a, b, k in secret_scan.find_secrets(text) if k in ("key", "jwt")]
+    certificate = element(0x30, element(0x30, number * 2) + algorithm + element(0x03, b"\0" + b"s" * 64))
+    public = element(0x30, algorithm + element(0x03, b"\0" + b"p" * 140))
+    public_rsa = element(0x30, number + b"\x02\x03\x01\x00\x01")
+    for raw in (certificate, public, public_rsa):
+        assert spans(f"see {encoded(raw)} end") == [] == spans(f"see {raw.hex()} end")
+    version = b"\x02\x01\x00"
+    for raw in (element(0x30, version + number * 8), element(0x30, version + algorithm + element(0x04, b"k" * 99)), element(0x30, algorithm + element(0x04, b"e" * 99))):
+        assert spans(f"see {encoded(raw)} end") == [("key", encoded(raw))]
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF\n\n"
+    pem = f"-----BEGIN RSA PRIVATE KEY-----\n{head}{encoded(b'c' * 64)}\n-----END RSA PRIVATE KEY-----"
+    assert spans(pem) == [("key", pem)] and spans(pem.replace(encoded(b"c" * 64), encoded(b"c" * 63))) == []
+    for header in ('{"alg":"HS256"}', '{ "alg": "HS256" }', '{\n "alg":"HS256"}'):
+        token = ".".join(encoded(part).rstrip("=") for part in (header.encode(), b'{"a":1}', b"signature"))
+        assert spans(f"x {token} y") == [("jwt", token)]
+
+
 def test_secrets(docs, texts, nothing):
     # All credentials here are made up for this test.
     header = base64.urlsafe_b64encode(json.dumps({"alg": "HS256", "typ": "JWT"}).encode()).decode().rstrip("=")
