@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrank.functions.encoders import MODEL_NAME, OnnxSentenceEncoder, SentenceTransformerEncoder
+from reviewrank.operators import compressed_vectors
 from reviewrank.plans import approx as approx_plans
 from reviewrank.plans import catalog as catalog_plans
 from reviewrank.plans import embedding as embedding_plans
 from reviewrank.plans import ingest as ingest_plans
+from reviewrank.plans import reviewers as reviewer_plans
 from reviewrank.plans import reviews as review_plans
 from reviewrank.plans import search
 from reviewrank.plans import vectors as vector_plans
@@ -441,6 +443,34 @@ def build_search_index(spark: SparkSession, store: str, path: str | None = None)
     return approx_plans.build_search_index(tables.vectors(spark, store), path or work_folder(spark, "search-index"))
 
 
+def update_search_index(spark: SparkSession, store: str, b: int | None = None, path: str | None = None) -> DataFrame:
+    """Add the vectors of embedding batch ``b`` (default: the newest) to the search index at ``path``.
+
+    Without a path, an index of all other batches is built first.
+    """
+    vectors = tables.vectors(spark, store)
+    if b is None:
+        b = vectors.agg(F.max("batch")).first()[0] or 0
+    if path is None:
+        path = work_folder(spark, "search-index")
+        approx_plans.build_search_index(vectors.where(F.col("batch") != b), path)
+    return approx_plans.update_search_index(vectors, path, b)
+
+
+def compress_vectors(spark: SparkSession, store: str, path: str | None = None) -> DataFrame:
+    """Store the valid review vectors as 8-bit codes with an error bound and read them back."""
+    return compressed_vectors.write_codes(tables.vectors(spark, store), path or work_folder(spark, "vector-codes"))
+
+
+def knn_compressed(spark: SparkSession, store: str, k: int = 100, codes: str | None = None) -> DataFrame:
+    """The rows of ``knn_batch`` from the codes at ``codes`` (written first when none are given)
+    and the few full vectors that these leave in question."""
+    if codes is None:
+        codes = work_folder(spark, "vector-codes")
+        compress_vectors(spark, store, codes)
+    return compressed_vectors.search_codes(codes, tables.vectors(spark, store), tables.searches(spark, store), k)
+
+
 def _search_index(spark: SparkSession, store: str, index: str | None) -> str:
     if index is None:
         index = work_folder(spark, "search-index")
@@ -473,6 +503,26 @@ def similar_reviews(spark: SparkSession, store: str, k: int = 10) -> DataFrame:
     return approx_plans.similar_reviews(tables.vectors(spark, store), k)
 
 
+# --- reviewers ------------------------------------------------------------------------
+
+
+def products_reviewed_together(spark: SparkSession, store: str, n: int = 10) -> DataFrame:
+    """The n products that share the most reviewers with each product."""
+    return reviewer_plans.products_reviewed_together(tables.reviews(spark, store), n)
+
+
+def recommend_for_reviewers(spark: SparkSession, store: str, k: int = 100, n: int = 5) -> DataFrame:
+    """Top n products that each reviewer has not reviewed, near the reviews they rated highly."""
+    return reviewer_plans.recommend_for_reviewers(
+        tables.reviews(spark, store), tables.vectors(spark, store), tables.catalog(spark, store), k=k, n=n
+    )
+
+
+def evaluate_search(spark: SparkSession, store: str, k: int = 100, n: int = 5) -> DataFrame:
+    """Per product, how often its stored reviews, used as searches, find and recommend it."""
+    return reviewer_plans.evaluate_search(tables.vectors(spark, store), tables.catalog(spark, store), k, n)
+
+
 # --- streams ----------------------------------------------------------------------
 
 

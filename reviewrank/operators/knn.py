@@ -14,6 +14,7 @@ can fill two hits.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -110,15 +111,32 @@ def _exact_distances(x: np.ndarray, qb: np.ndarray, r: np.ndarray, c: np.ndarray
     return out[back.reshape(-1)]
 
 
-def _score(best: _RunningTopK, x: np.ndarray, queries: np.ndarray, ids: np.ndarray, carry: pa.Array) -> None:
+def _shut_out(carry: pa.Array, excluded: dict[str, list[int]], queries: int) -> np.ndarray:
+    """Which rows each query leaves out, by their ``carry``; ``excluded`` lists the queries for each value."""
+    out = np.zeros((len(carry), queries), dtype=bool)
+    encoded = carry.dictionary_encode()
+    codes = encoded.indices.fill_null(-1).to_numpy()
+    for code, value in enumerate(encoded.dictionary.to_pylist()):
+        if value in excluded:
+            out[np.ix_(codes == code, excluded[value])] = True
+    return out
+
+
+def _score(
+    best: _RunningTopK, x: np.ndarray, queries: np.ndarray, ids: np.ndarray, carry: pa.Array, excluded: dict[str, list[int]]
+) -> None:
     """Offer the nearest rows of ``x`` to each of ``queries``."""
     kk = min(best.k, len(x))
     xsq = (x * x).sum(axis=1)
     # Inner-product pre-selection; the constant |q|^2 is left out.
     approx = xsq[:, None] - 2.0 * (x @ queries.T)
+    if excluded:
+        approx[_shut_out(carry, excluded, len(queries))] = np.inf
     kth = np.partition(approx, kk - 1, axis=0)[kk - 1]
     slack = 1e-9 * (1.0 + xsq.max() + (queries * queries).sum(axis=1))
-    r, c = np.nonzero(approx <= kth + slack)
+    r, c = np.nonzero((approx <= kth + slack) & (approx < np.inf))
+    if not len(r):
+        return
     best.offer(c, _exact_distances(x, queries, r, c), ids[r], carry, r)
 
 
@@ -164,17 +182,26 @@ def pack_blocks(
     return packed.mapInArrow(run, "group int, ids array<bigint>, carry array<string>, vectors binary")
 
 
-def pack_queries(queries: DataFrame, query_id: str, vector: str, dim: int = DIM, group: str | None = None) -> DataFrame:
-    """Blocks of query vectors, written to the checkpoint folder: ``group``, ``block``, ``query_ids``, ``queries``."""
+def pack_queries(
+    queries: DataFrame, query_id: str, vector: str, dim: int = DIM, group: str | None = None, exclude: str | None = None
+) -> DataFrame:
+    """Blocks of query vectors, written to the checkpoint folder: ``group``, ``block``, ``query_ids``, ``queries``.
+
+    ``exclude`` is a column of arrays: carried values whose rows are no hits for the query. It
+    adds ``excluded`` to the blocks.
+    """
+    if exclude:
+        queries = queries.withColumn(exclude, F.to_json(exclude))
     # A shuffle whose partitions adaptive execution sizes by bytes: few queries end up in one block.
     dealt = queries.repartitionByRange(group, query_id).sortWithinPartitions(group) if group else queries.repartition(query_id)
-    blocks = pack_blocks(dealt, query_id, None, vector, dim, group)
+    blocks = pack_blocks(dealt, query_id, exclude, vector, dim, group)
     return materialize(
         blocks.select(
             "group",
             F.monotonically_increasing_id().alias("block"),
             F.col("ids").alias("query_ids"),
             F.col("vectors").alias("queries"),
+            *([F.col("carry").alias("excluded")] if exclude else []),
         )
     )
 
@@ -192,7 +219,7 @@ def search_blocks(pairs: DataFrame, k: int, id_col: str, carry_col: str, dim: in
     wanted = k + 1 if other_rows else k
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, best, query_ids, queries = None, None, None, None
+        block, best, query_ids, queries, excluded = None, None, None, None, None
 
         def found() -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays(
@@ -208,14 +235,18 @@ def search_blocks(pairs: DataFrame, k: int, id_col: str, carry_col: str, dim: in
                     block = batch["block"][i].as_py()
                     query_ids = batch["query_ids"].slice(i, 1).flatten().to_numpy()
                     queries = _matrix(batch["queries"][i].as_py(), len(query_ids), dim)
-                    best = _RunningTopK(len(queries), wanted)
+                    best, excluded = _RunningTopK(len(queries), wanted), {}
+                    if "excluded" in batch.schema.names:
+                        for q, values in enumerate(batch["excluded"].slice(i, 1).flatten().to_pylist()):
+                            for value in json.loads(values or "[]"):
+                                excluded.setdefault(value, []).append(q)
                 ids = batch["ids"].slice(i, 1).flatten().to_numpy()
                 x = _matrix(batch["vectors"][i].as_py(), len(ids), dim)
-                _score(best, x, queries, ids, batch["carry"].slice(i, 1).flatten())
+                _score(best, x, queries, ids, batch["carry"].slice(i, 1).flatten(), excluded)
         if best:
             yield found()
 
-    columns = pairs.select("block", "query_ids", "queries", "ids", "carry", "vectors")
+    columns = pairs.select("block", "query_ids", "queries", "ids", "carry", "vectors", *[c for c in pairs.columns if c == "excluded"])
     hits = columns.mapInArrow(run, f"query_id bigint, `{id_col}` bigint, `{carry_col}` string, distance double")
     if other_rows:
         hits = hits.where(F.col("query_id") != F.col(id_col))
@@ -238,6 +269,7 @@ def exact_knn(
     query_vector: str = "embedding",
     dim: int = DIM,
     other_rows: bool = False,
+    exclude: str | None = None,
 ) -> DataFrame:
     """The ``k`` nearest corpus rows of every query by squared L2 distance.
 
@@ -247,9 +279,10 @@ def exact_knn(
     ``query_id bigint, hit_rank int, <id_col> bigint, <carry_col> string,
     distance double`` with ``hit_rank`` from 1 in ``(distance, id)`` order and
     ``min(k, valid rows)`` rows per query. With ``other_rows``, a row with the query's
-    own id is no hit. The work is the number of queries times the number of rows.
+    own id is no hit. ``exclude`` is a column of ``queries`` with the values of ``carry_col``
+    whose rows are no hits for the query. The work is the number of queries times the number of rows.
     """
-    blocks = pack_queries(queries, query_id, query_vector, dim)
+    blocks = pack_queries(queries, query_id, query_vector, dim, exclude=exclude)
     rows = pack_blocks(corpus, id_col, carry_col, vector, dim).drop("group")
     # The hint keeps Spark from broadcasting a side, whose size is not known to be small.
     pairs = blocks.drop("group").hint("shuffle_replicate_nl").crossJoin(rows)

@@ -353,11 +353,13 @@ def late_reviews(reviews: DataFrame) -> DataFrame:
     pass counts every delay; the monthly totals are sums over those few rows.
     """
     micros = F.unix_micros("ingested_at") - F.unix_micros("reviewed_at")
+    # Counted in days since 1970, which do not depend on the session's time zone.
+    written = F.date_from_unix_date(F.floor(F.unix_micros("reviewed_at") / 86_400_000_000).cast("int"))
     delays = (
         reviews.select("review_id", "reviewed_at", "ingested_at")
         .distinct()
         .groupBy(
-            F.trunc("reviewed_at", "month").alias("written_month"),
+            F.trunc(written, "month").alias("written_month"),
             F.floor(micros / (7 * 86_400 * 1_000_000)).cast("int").alias("delay_weeks"),
         )
         .agg(F.count("*").alias("reviews"))
