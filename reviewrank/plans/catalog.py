@@ -4,8 +4,9 @@ as a SQL table, and rank search candidates fetched from that table."""
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewrank.functions.display import join_array, nested_to_json, strip_newlines
@@ -18,8 +19,14 @@ from reviewrank.operators.ranking import (
 )
 from reviewrank.plans import search
 from reviewrank.session import materialize
+from reviewrank.sources.parquet import parquet_options
 from reviewrank.sources.tables import CATALOG_COLUMNS, CATALOG_SCHEMA
 
+#: Parts of the published table, each with a share of the keys, and rows of a row group.
+BUCKETS, GROUP_ROWS = 16, 2_000
+#: Longest key list that is looked up in the row groups' filters; a scan is as good for longer ones.
+_PROBED_KEYS = 2_000
+
 _JOINED = ("categories", "description", "features")
 _JSON = ("images", "videos")
 
@@ -69,26 +76,39 @@ def lookup_catalog(catalog: DataFrame, keys: Iterable[str | None]) -> DataFrame:
     """Catalog rows whose key equals one of ``keys`` exactly; null keys match nothing.
 
     The list becomes an ``IN`` filter that reaches the scan (Parquet statistics or a
-    JDBC ``WHERE``).
+    JDBC ``WHERE``). Scans compare only short lists with each row group's Bloom filter and
+    statistics, so the keys are also given as several of those.
     """
     wanted = sorted({k for k in keys if k is not None})
     if not wanted:
         return catalog.where(F.lit(False)).select(*CATALOG_COLUMNS)
-    return catalog.where(F.col("parent_asin").isin(wanted)).select(*CATALOG_COLUMNS)
+    found = catalog.where(F.col("parent_asin").isin(wanted))
+    if len(wanted) <= _PROBED_KEYS:
+        probes = [F.col("parent_asin").isin(wanted[i : i + 10]) for i in range(0, len(wanted), 10)]
+        while len(probes) > 1:
+            probes = [reduce(Column.__or__, probes[i : i + 2]) for i in range(0, len(probes), 2)]
+        found = found.where(probes[0])
+    return found.select(*CATALOG_COLUMNS)
 
 
 def publish_catalog(
-    catalog: DataFrame, table: str, path: str | None = None, jdbc: dict | None = None
+    catalog: DataFrame, table: str, path: str | None = None, jdbc: dict | None = None, buckets: int = BUCKETS
 ) -> DataFrame:
     """Write the catalog as the named SQL table, replacing any earlier copy, and read it back.
 
     Without ``jdbc`` the table goes to the session catalog (as an external Parquet
-    table when ``path`` is given). With ``jdbc`` (``url`` plus driver options) arrays
+    table when ``path`` is given), in ``buckets`` by key, so that joins on the key do not
+    shuffle it, and with small sorted row groups and Bloom filters, so that a lookup reads
+    few of them. With ``jdbc`` (``url`` plus driver options) arrays
     and structs, which a JDBC target may not hold, are stored as compact JSON text;
     reading back parses them to the original types.
     """
     if jdbc is None:
-        writer = catalog.select(*CATALOG_COLUMNS).write.mode("overwrite").format("parquet")
+        # One file for each bucket.
+        rows = catalog.select(*CATALOG_COLUMNS).repartition(buckets, "parent_asin")
+        writer = rows.write.mode("overwrite").format("parquet").bucketBy(buckets, "parent_asin").sortBy("parent_asin")
+        writer = writer.options(**parquet_options(group_rows=GROUP_ROWS)).option("parquet.bloom.filter.enabled#parent_asin", "true")
+        writer = writer.option("parquet.bloom.filter.expected.ndv#parent_asin", str(GROUP_ROWS))
         if path is not None:
             writer = writer.option("path", path)
         writer.saveAsTable(table)
