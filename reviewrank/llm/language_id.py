@@ -13,10 +13,11 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewrank.llm.texts import fold, map_texts
+from reviewrank.session import materialize
 
 #: Families of languages by ISO 639-1 code. A language that is not listed is a family of its own.
 FAMILIES = {
@@ -30,6 +31,8 @@ FAMILIES = {
 _FAMILY = {code: family for family, codes in FAMILIES.items() for code in codes.split()}
 
 SIZE = 4096
+#: Languages whose whole samples make up one side of a family's machine.
+SIDE = 4
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -93,13 +96,33 @@ class LanguageModel:
         return found.tolist(), score
 
 
+def _machines(langs: list[str]) -> tuple[dict[str, list[str]], list[tuple]]:
+    """The families of ``langs``, and who learns what: language, machine, side and share of the language's rows.
+
+    Machine ``family`` tells a family from all others, machine ``a b`` two languages of one family.
+    """
+    families: dict[str, list[str]] = {}
+    for lang in sorted(langs):
+        families.setdefault(_FAMILY.get(lang, lang), []).append(lang)
+    roles = []
+    for name, members in families.items():
+        if len(families) > 1:
+            # Each side has as many rows as ``SIDE`` languages, however many there are.
+            share = lambda n: min(1.0, SIDE / n)
+            roles += [(lang, name, 1.0, share(len(members))) for lang in members]
+            roles += [(lang, name, -1.0, share(len(langs) - len(members))) for lang in langs if lang not in members]
+        for a, b in combinations(members, 2):
+            roles += [(a, f"{a} {b}", 1.0, 1.0), (b, f"{a} {b}", -1.0, 1.0)]
+    return families, roles
+
+
 def fit(examples: DataFrame, per_language: int = 500) -> LanguageModel | None:
     """Learn from ``examples`` (``doc_id``, ``text``, ``lang``).
 
     The machines are fitted on a bounded sample: of each language the ``per_language``
     documents with the smallest hashes of their id. Their whole texts are measured where
-    they are read, and only features of a fixed size are collected. Without examples there
-    is no model.
+    they are read. Each machine is trained in a task of its own, and only the trained
+    weights are collected. Without examples there is no model.
     """
     # One share for each language, so that rows are drawn where they are read.
     counts = {r["lang"]: r["count"] for r in examples.groupBy("lang").count().collect()}
@@ -115,20 +138,24 @@ def fit(examples: DataFrame, per_language: int = 500) -> LanguageModel | None:
         return lambda texts: {"x": pa.array([b"".join(_features(p).tobytes() for p in parts(t)) for t in texts], pa.binary())}
 
     near = map_texts(drawn.select("lang", chance.alias("chance"), "text"), start, "x binary", "lang", "chance")
-    near = near.groupBy("lang").agg(F.slice(F.array_sort(F.collect_list(F.struct("chance", "x"))), 1, per_language).alias("rows"))
-    rows = [(r.lang, t.x) for r in near.collect() for t in r.rows]
-    x = np.frombuffer(b"".join(v for _, v in rows), np.float32).reshape(-1, SIZE)
-    langs = np.repeat([lang for lang, _ in rows], 2)
-    families: dict[str, list[str]] = {}
-    for lang in sorted(set(langs)):
-        families.setdefault(_FAMILY.get(lang, lang), []).append(lang)
-    side = lambda chosen: np.where(chosen, 1.0, -1.0)
-    family = np.array([_train(x, side(np.isin(langs, m))) for m in families.values()]) if len(families) > 1 else np.zeros((1, SIZE + 1))
-    pairs = {}
-    for members in families.values():
-        for a, b in combinations(members, 2):
-            both = np.isin(langs, [a, b])
-            pairs[a, b] = _train(x[both], side(langs[both] == a))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("chance", "x"))
+    near = materialize(near.withColumn("place", place).where(F.col("place") <= per_language))
+    families, roles = _machines(sorted(r.lang for r in near.select("lang").distinct().collect()))
+    if not roles:
+        return LanguageModel(families, np.zeros((1, SIZE + 1)), {})
+
+    def train(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("lang", "ascending"), ("place", "ascending")])
+        x = np.frombuffer(b"".join(table["x"].to_pylist()), np.float32).reshape(-1, SIZE)
+        weights = _train(x, np.repeat(table["side"].to_numpy(), 2))
+        return pa.table({"machine": table["machine"].slice(0, 1), "w": pa.array([weights.tobytes()], pa.binary())})
+
+    parts = examples.sparkSession.createDataFrame(roles, "lang string, machine string, side double, share double")
+    taught = near.join(F.broadcast(parts), "lang").where(F.col("place") <= F.ceil(F.col("share") * per_language))
+    trained = taught.select("machine", "lang", "place", "side", "x").groupBy("machine").applyInArrow(train, "machine string, w binary")
+    weights = {r.machine: np.frombuffer(r.w) for r in trained.collect()}
+    pairs = {(a, b): weights[f"{a} {b}"] for members in families.values() for a, b in combinations(members, 2)}
+    family = np.array([weights[name] for name in families]) if len(families) > 1 else np.zeros((1, SIZE + 1))
     return LanguageModel(families, family, pairs)
 
 

@@ -360,6 +360,15 @@ def test_languages_on_held_out_texts(spark, nothing):
     assert language_id.identify_languages(nothing).count() == 0
 
 
+def test_training_does_not_grow_with_the_number_of_languages():
+    families, roles = language_id._machines([f"{a}{b}x" for a in "abcdefghij" for b in "abcdefghij"] + ["ru", "uk", "pl", "cs", "sk", "bg"])
+    assert len(families) == 101 and len(families["Slavic"]) == 6
+    shares: dict[tuple[str, float], float] = {}
+    for _, machine, side, share in roles:
+        shares[machine, side] = shares.get((machine, side), 0) + share
+    assert len(shares) == 2 * (101 + 15) and max(shares.values()) < language_id.SIDE + 0.01
+
+
 def test_languages_are_learned_from_whole_texts(spark):
     # Made-up texts: the French ones open with a long notice in English.
     rng = random.Random(9)
