@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -52,43 +53,77 @@ LITERALS, SHORTEST = 2, 3
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _template() -> Callable[[str], tuple[np.ndarray, np.ndarray, list[str]]]:
-    """A function from a text to its words and three rows of their codes.
+class _Codes(dict):
+    """Row numbers in ``table``, where each word met has its codes and marks."""
 
-    A word that opens a sentence is itself in the first row, and in the second a name if it may
-    be one. In the third row every word is itself.
-    """
-    from xxhash import xxh64_intdigest
+    #: Words from which on a worker forgets those it has met.
+    REMEMBERED = 400_000
 
-    known: dict[str, tuple[int, int, int, int, bool]] = {}
-    number, unit, quantity, name = (xxh64_intdigest(x) for x in ("<number>", "<unit>", "<quantity>", "<name>"))
+    def __init__(self) -> None:
+        from xxhash import xxh64_intdigest
 
-    def of(word: str) -> tuple[int, int, int, int, bool]:
-        """The code inside a sentence, both codes at its start, the word's own, and whether it ends a sentence."""
+        super().__init__()
+        self._hash = xxh64_intdigest
+        self._kinds = [xxh64_intdigest(x) for x in ("<number>", "<unit>", "<quantity>", "<name>")]
+        self.slots = np.array(self._kinds, np.uint64)
+        self.table = np.zeros((4096, 6), np.uint64)
+
+    def __missing__(self, word: str) -> int:
+        at = self[word] = len(self)
+        if at == len(self.table):
+            self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+        self.table[at] = self._codes(word)
+        return at
+
+    def _codes(self, word: str) -> tuple[int, int, int, int, bool, bool]:
+        """The code inside a sentence, both codes at its start, the word's own, whether it ends a sentence, and whether it is one."""
         core = word.strip(_EDGES)
         lower = core.lower()
-        plain = xxh64_intdigest(lower)
-        if _NUMBER.fullmatch(core) or lower in NUMBERS:
-            codes = (number, number, number)
-        elif lower in UNITS:
-            codes = (unit, unit, unit)
-        elif (joined := _QUANTITY.fullmatch(lower)) and joined[1] in UNITS:
-            codes = (quantity, quantity, quantity)
+        plain = self._hash(lower)
+        number, unit, quantity, name = self._kinds
+        if core.isalpha():
+            slot = number if lower in NUMBERS else unit if lower in UNITS else None
+        elif _NUMBER.fullmatch(core):
+            slot = number
+        else:
+            slot = quantity if (joined := _QUANTITY.fullmatch(lower)) and joined[1] in UNITS else None
+        if slot:
+            codes = (slot, slot, slot)
         else:
-            inside = name if _NAME.fullmatch(core) else plain
+            inside = name if core[:1].isupper() and _NAME.fullmatch(core) else plain
             codes = (inside, plain, plain if lower in OPENERS else inside)
-        if len(known) > 400_000:
-            known.clear()
-        known[word] = found = (*codes, plain, word.endswith(_SENTENCE_END))
-        return found
+        return (*codes, plain, word.endswith(_SENTENCE_END), bool(core))
+
+
+@lru_cache(maxsize=1)
+def _known() -> _Codes:
+    """The words that a worker has met. It keeps them for its next tasks."""
+    return _Codes()
+
+
+def _template() -> Callable[[str], tuple[np.ndarray, np.ndarray, list[str]]]:
+    """A function from a text to its words and three rows of their codes.
+
+    A word that opens a sentence is itself in the first row, and in the second a name if it may
+    be one. In the third row every word is itself.
+    """
+    known = _known()
 
     def run(text: str):
-        words = [w for w in text.split() if w.strip(_EDGES)]
-        table = np.array([known.get(w) or of(w) for w in words], dtype=np.uint64).reshape(-1, 5)
+        if len(known) > known.REMEMBERED:
+            known.clear()
+        words = text.split()
+        rows = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        table = known.table[rows]
+        real = table[:, 5] == 1
+        if not real.all():
+            table, words = table[real], [w for w, r in zip(words, real) if r]
         first = np.ones(len(words), bool)
         first[1:] = table[:-1, 4] == 1
         codes = np.vstack([np.where(first, table[:, 1:3].T, table[:, 0]), table[:, 3]])
-        slots = (codes == number) | (codes == unit) | (codes == quantity) | (codes == name)
+        slots = np.zeros(codes.shape, bool)
+        for slot in known.slots:
+            slots |= codes == slot
         return codes, slots, words
 
     return run
