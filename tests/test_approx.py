@@ -102,6 +102,15 @@ def test_searched_clusters_grow_with_the_index(spark):
     assert probe_clusters(queries, centroids, np.full(1000, 100), 500).count() >= 125
 
 
+def test_similar_rows_find_most_neighbours_of_scattered_vectors(spark):
+    # Made-up vectors without any groups, the hardest case for clusters.
+    x = np.random.default_rng(3).standard_normal((3000, 32)).astype(np.float32)
+    rows = spark.createDataFrame([(i, "P", v.tolist()) for i, v in enumerate(x)], "review_id long, parent_asin string, embedding array<float>")
+    found = similar_rows(rows, 10, dim=32).where("query_id % 10 = 0").toPandas()
+    last = {q: np.sort(np.square(x.astype(float) - x[q]).sum(1))[10] for q in range(0, 3000, 10)}
+    assert (found.distance <= found.query_id.map(last) * (1 + 1e-6)).mean() >= 0.9
+
+
 def test_similar_reviews_approx_recall(spark, data_dir):
     store = f"{data_dir}/sf0.1"
     last = jobs.similar_reviews(spark, store).groupBy("review_id").agg(F.max("distance").alias("last"), F.count("*").alias("n"))
