@@ -5,7 +5,9 @@ substrings both times, so both occurrences meet under that hash (an anchor). Aro
 anchor lies a context that holds all strings with this anchor. Contexts that are equal as
 a whole are counted once, however many documents share them. Different contexts with one
 anchor are compared string by string: their suffixes are sorted by external induction,
-and neighbours with a common prefix of ``size`` bytes are copies.
+and neighbours with a common prefix of ``size`` bytes are copies. An anchor with more
+contexts than one task should hold is crowded: its strings are grouped by Spark instead,
+with the smallest document of each string found before the shuffle.
 """
 
 from __future__ import annotations
@@ -25,8 +27,10 @@ from reviewrank.session import checkpoint_dir
 
 #: Length of the substrings whose hashes choose the anchors, and bytes of text hashed at once.
 GRAM, PIECE = 20, 2_000_000
-#: Bytes of contexts that are sorted together.
-SHARD = 48_000_000
+#: Bytes of contexts that are sorted together. Sorting takes about 45 times as much memory.
+SHARD = 12_000_000
+#: Different contexts from which an anchor is crowded.
+CROWD = 20_000
 
 _BASE = 0x9E3779B97F4A7C15
 _ANCHOR = ["doc_id", "at", "anchor", "context", "copied"]
@@ -122,11 +126,12 @@ def _anchor_rows(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id bigint, at int, anchor bigint, context bigint, copied boolean")
 
 
-def _shared_anchors(found: DataFrame) -> DataFrame:
-    """Anchors to act on: ``doc_id``, ``at``, ``anchor`` and ``copied``.
+def _shared_anchors(found: DataFrame, crowd: int) -> DataFrame:
+    """Anchors to act on: ``doc_id``, ``at``, ``anchor``, ``copied`` and ``crowded``.
 
     ``copied`` rows have a context that an earlier document holds as a whole. The others
-    come from the first document with their context, where other contexts have the anchor.
+    come from the first document with their context, where other contexts have the anchor,
+    and are ``crowded`` where more than ``crowd`` do.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,23 +154,25 @@ def _shared_anchors(found: DataFrame) -> DataFrame:
                 copied.append(batch.filter(pa.array(doc != owner)))
                 yield batch.filter(pa.array(doc == owner))
 
-        out = lambda t, flag: pa.RecordBatch.from_arrays(
-            [*(t[n].combine_chunks() if isinstance(t, pa.Table) else t[n] for n in _ANCHOR[:3]), pa.array(np.full(t.num_rows, flag))],
-            names=[*_ANCHOR[:3], "copied"],
-        )
+        def out(t: pa.Table | pa.RecordBatch, copied: bool, crowded: np.ndarray | None = None) -> pa.RecordBatch:
+            flags = np.full(t.num_rows, copied), np.zeros(t.num_rows, bool) if crowded is None else crowded
+            columns = [t[n].combine_chunks() if isinstance(t, pa.Table) else t[n] for n in _ANCHOR[:3]]
+            return pa.RecordBatch.from_arrays([*columns, *map(pa.array, flags)], names=[*_ANCHOR[:3], "copied", "crowded"])
+
         for t, ends in whole_buckets(firsts(), ["anchor"]):
             doc, context = t["doc_id"].to_numpy(), t["context"].to_numpy()
             bounds = np.unique(np.append(0, ends))
             starts = bounds[:-1]
             several = np.minimum.reduceat(context, starts) != np.maximum.reduceat(context, starts)
             several &= np.minimum.reduceat(doc, starts) != np.maximum.reduceat(doc, starts)
-            yield out(t.filter(pa.array(np.repeat(several, np.diff(bounds)))), False)
+            sizes = np.diff(bounds)
+            yield out(t.filter(pa.array(np.repeat(several, sizes))), False, np.repeat(sizes > crowd, sizes * several))
             yield from (out(b, True) for b in copied)
             copied.clear()
         yield from (out(b, True) for b in copied)
 
     dealt = found.repartition("anchor").sortWithinPartitions("anchor", "context", "doc_id")
-    return dealt.mapInArrow(run, "doc_id bigint, at int, anchor bigint, copied boolean")
+    return dealt.mapInArrow(run, "doc_id bigint, at int, anchor bigint, copied boolean, crowded boolean")
 
 
 def copied_strings(contexts: list[bytes], docs: np.ndarray, size: int) -> Iterator[tuple[int, int, int]]:
@@ -205,9 +212,9 @@ def copied_strings(contexts: list[bytes], docs: np.ndarray, size: int) -> Iterat
         yield owner[a], a - starts[owner[a]], b - 1 + size - starts[owner[a]]
 
 
-def _copied_parts(docs: DataFrame, shared: DataFrame, size: int) -> DataFrame:
-    """Compare different contexts with one anchor: ``doc_id``, ``start`` and ``end`` of copied parts."""
-    asked = shared.where("not copied").groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor")).alias("anchors"))
+def _contexts(docs: DataFrame, found: DataFrame, size: int) -> DataFrame:
+    """The bytes around each anchor in ``found``: ``doc_id``, ``anchor``, ``start`` and ``bytes``."""
+    asked = found.groupBy("doc_id").agg(F.collect_list(F.struct("at", "anchor")).alias("anchors"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,6 +227,26 @@ def _copied_parts(docs: DataFrame, shared: DataFrame, size: int) -> DataFrame:
             columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)] if rows else [pa.array([], k) for k in kinds]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "anchor", "start", "bytes"])
 
+    return docs.join(asked, "doc_id").mapInArrow(cut, "doc_id bigint, anchor bigint, start int, bytes binary")
+
+
+def _grouped_parts(contexts: DataFrame, size: int) -> DataFrame:
+    """Copied strings of crowded anchors: ``doc_id``, ``start`` and ``end``. No task holds all contexts of an anchor."""
+    places = F.explode(F.sequence(F.lit(1), F.length("bytes") - size + 1))
+    strings = contexts.where(F.length("bytes") >= size).select("doc_id", "start", "bytes", places.alias("place"))
+    strings = strings.select(
+        "doc_id",
+        (F.col("start") + F.col("place") - 1).cast("long").alias("start"),
+        F.substring("bytes", F.col("place"), F.lit(size)).alias("string"),
+    )
+    first = strings.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    copies = strings.join(first, "string").where("doc_id > first")
+    return copies.select("doc_id", "start", (F.col("start") + size).alias("end"))
+
+
+def _sorted_parts(contexts: DataFrame, size: int) -> DataFrame:
+    """Compare different contexts with one anchor: ``doc_id``, ``start`` and ``end`` of copied parts."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
 
@@ -239,7 +266,6 @@ def _copied_parts(docs: DataFrame, shared: DataFrame, size: int) -> DataFrame:
         if held:
             yield shard()
 
-    contexts = docs.join(asked, "doc_id").mapInArrow(cut, "doc_id bigint, anchor bigint, start int, bytes binary")
     dealt = contexts.repartition("anchor").sortWithinPartitions("anchor")
     return dealt.mapInArrow(compare, "doc_id bigint, start bigint, end bigint")
 
@@ -256,26 +282,30 @@ def _merged(parts: list[dict]) -> tuple[list[int], list[int]]:
     return starts, ends
 
 
-def dedup_substrings(docs: DataFrame, size: int = 50) -> DataFrame:
+def dedup_substrings(docs: DataFrame, size: int = 50, crowd: int = CROWD) -> DataFrame:
     """Remove every byte covered by a string of ``size`` bytes that a document with a smaller id holds.
 
     Returns per row of ``docs`` (``doc_id``, a long, and ``text``): ``doc_id``, ``kept`` (the
     remaining bytes in UTF-8, which a cut may leave invalid), ``n_bytes``, ``n_removed`` and
     ``n_spans`` (the removed runs). A null text is empty. Strings are judged on the input.
     Repetition inside one document removes nothing, and repeated rows with one id are one
-    document. A row with a null ``doc_id`` is returned whole.
+    document. A row with a null ``doc_id`` is returned whole. ``crowd`` changes only how
+    copies are found.
     """
     raw = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("bytes"))
     known = raw.where("doc_id is not null")
     spark, path = docs.sparkSession, f"{checkpoint_dir(docs.sparkSession)}/anchors-{uuid.uuid4()}"
-    _shared_anchors(_anchor_rows(known, size)).write.parquet(path)
+    _shared_anchors(_anchor_rows(known, size), crowd).write.parquet(path)
     shared = spark.read.parquet(path)
     whole = shared.where("copied").select(
         "doc_id",
         F.greatest(F.lit(0), F.col("at") - (size - GRAM)).cast("long").alias("start"),
         (F.col("at") + size).cast("long").alias("end"),
     )
-    parts = whole.unionByName(_copied_parts(known, shared, size))
+    parts = whole.unionByName(_sorted_parts(_contexts(known, shared.where("not copied and not crowded"), size), size))
+    crowded = shared.where("crowded")
+    if not crowded.isEmpty():
+        parts = parts.unionByName(_grouped_parts(_contexts(known, crowded, size), size))
     removed = parts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("parts"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -99,8 +99,10 @@ def test_substring_removal_matches_brute_force(docs, texts, nothing):
         seen.update(strings)
         spans = sum(j - 1 not in removed for j in removed)
         expected[key] = (len(raw), len(removed), spans, bytes(b for j, b in enumerate(raw) if j not in removed))
-    rows = suffix_dedup.dedup_substrings(docs).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
+    # Without crowded anchors, with some, and with nothing else.
+    for crowd in (suffix_dedup.CROWD, 2, 0):
+        rows = suffix_dedup.dedup_substrings(docs, crowd=crowd).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
     assert suffix_dedup.dedup_substrings(nothing).count() == 0
 
 
