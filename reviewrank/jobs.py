@@ -28,7 +28,7 @@ from reviewrank.session import checkpoint_dir
 from reviewrank.streaming import jobs as streams
 from reviewrank.sources import catalog_store
 from reviewrank.sources import feed as feed_source
-from reviewrank.sources import tables
+from reviewrank.sources import tables, vector_store
 
 
 def work_folder(spark: SparkSession, job: str) -> str:
@@ -290,6 +290,13 @@ def vector_batch_overlaps(spark: SparkSession, store: str) -> DataFrame:
     return vector_plans.vector_batch_overlaps(tables.vectors(spark, store))
 
 
+def store_vector_batches(spark: SparkSession, store: str, path: str | None = None) -> DataFrame:
+    """Put every batch of review_vectors into the versioned store at ``path``, all at once; returns the store."""
+    path = path or work_folder(spark, "vector-store")
+    vector_store.replace_batches(tables.vectors(spark, store), path)
+    return vector_store.read(spark, path)
+
+
 def repair_vector_store(spark: SparkSession, store: str, path: str | None = None) -> DataFrame:
     """Write the vector store with one row per review to ``path`` and read it back."""
     return vector_plans.repair_vector_store(tables.vectors(spark, store), path or work_folder(spark, "review-vectors"))
@@ -306,6 +313,16 @@ def ingest_reviews(
     return ingest_plans.ingest_reviews(tables.reviews(spark, store), path, rows_per_shard)
 
 
+def stored_review_slice(
+    spark: SparkSession, store: str, start: int = 0, end: int = 50_000, path: str | None = None
+) -> DataFrame:
+    """Reviews at positions [start, end) of the review store at ``path`` (a new one if None), from the files that hold them."""
+    if path is None:
+        path = work_folder(spark, "review-shards")
+        ingest_plans.ingest_reviews(tables.reviews(spark, store), path)
+    return ingest_plans.stored_slice(spark, path, start, end)
+
+
 def shard_manifest(
     spark: SparkSession, store: str, path: str | None = None, rows_per_shard: int = 7_000_000
 ) -> DataFrame:

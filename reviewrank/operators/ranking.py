@@ -8,9 +8,8 @@ missing. Three shapes of input are handled, each with its own plan:
 * many small groups of candidates (one per search): copies are collapsed with a
   count, then one window per group computes the weighted priors, the score and the
   rank;
-* one table ranked as a whole: the priors are two scalars from a global aggregate
-  (partial aggregation, no shuffle of rows) and the rank is a skew-safe dense
-  numbering;
+* one table ranked as a whole: the priors are two scalars found by counting (no
+  shuffle of rows) and the rank is a skew-safe dense numbering;
 * a table ranked within a few large groups (categories): priors from a grouped
   aggregate joined back by key, and the same skew-safe numbering per group.
 """
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 
 from reviewrank.functions.ranking import bayes_average, nan_to_null, score_order
 from reviewrank.operators.numbering import sorted_row_number
+from reviewrank.operators.quantiles import exact_percentiles
 
 SCORE = "bayes_average_rating"
 
@@ -95,9 +95,9 @@ def rank_within_queries(
 def global_priors(
     df: DataFrame, rating: str = "average_rating", count: str = "rating_number", q: float = 0.25
 ) -> tuple[float | None, float | None]:
-    """``(C, m)`` over the whole table: one partially aggregated pass, two scalars back."""
-    row = df.agg(*prior_aggregates(rating, count, q)).first()
-    return row["prior_mean"], row["prior_weight"]
+    """``(C, m)`` over the whole table, by counting: no task holds all distinct values."""
+    prior_mean, prior_weight = exact_percentiles(df, [(F.col(rating), q), (F.col(count), 0.5)])
+    return prior_mean, prior_weight
 
 
 def bayesian_rank(

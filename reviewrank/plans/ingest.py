@@ -17,6 +17,9 @@ ROWS_PER_SHARD = 7_000_000
 
 SHARD_COLUMNS = [*REVIEW_COLUMNS, "row_index", "shard"]
 
+#: Folder in a shard store that lists its files.
+FILE_LIST = "_files"
+
 
 def range_shards(df: DataFrame, rows_per_shard: int = ROWS_PER_SHARD, order_by: str = "review_id") -> DataFrame:
     """Add ``row_index`` (0-based, in ``order_by`` order) and ``shard = row_index div
@@ -32,11 +35,39 @@ def ingest_reviews(reviews: DataFrame, path: str, rows_per_shard: int = ROWS_PER
     1 MiB pages, row groups of at most 100,000 rows, and replaced whole on rerun. The
     rows are already range-partitioned by ``review_id`` from the numbering, so every
     task writes the one or two shards its range touches, without another shuffle.
-    Returns the store read back.
+    A list of the files and the positions in each goes along for ``stored_slice``. Returns
+    the store read back.
     """
     sharded = range_shards(reviews.select(*REVIEW_COLUMNS), rows_per_shard)
     write_parquet(sharded.sortWithinPartitions("row_index"), path, partition_by=["shard"])
-    return read_back(reviews.sparkSession, path, SHARD_COLUMNS)
+    store = read_back(reviews.sparkSession, path, SHARD_COLUMNS)
+    _list_files(reviews.sparkSession, path)
+    return store
+
+
+def _list_files(spark: SparkSession, path: str) -> None:
+    """Store each file's rows, positions and ids beside the shards; readers of the shards skip this folder."""
+    files = spark.read.parquet(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("row_index").alias("first_row_index"),
+        F.max("row_index").alias("last_row_index"),
+        F.min("review_id").alias("min_review_id"),
+        F.max("review_id").alias("max_review_id"),
+    )
+    files.coalesce(1).write.parquet(f"{path}/{FILE_LIST}")
+
+
+def stored_slice(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
+    """Reviews at positions ``[start, end)`` of the store at ``path``, with their ``row_index``.
+
+    Only the files that hold such positions are opened, and nothing is numbered again.
+    """
+    listed = spark.read.parquet(f"{path}/{FILE_LIST}")
+    covering = listed.where((F.col("first_row_index") < end) & (F.col("last_row_index") >= start))
+    files = [r.file for r in covering.select("file").collect()] if start < end else []
+    store = spark.read.parquet(*files) if files else spark.read.parquet(path).where(F.lit(False))
+    inside = (F.col("row_index") >= start) & (F.col("row_index") < end)
+    return store.where(inside).select("row_index", *REVIEW_COLUMNS)
 
 
 def shard_manifest(store: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from reviewrank.functions.ranking import bayes_average, nan_to_null, score_order
 from reviewrank.functions.vectors import is_valid_vector
 from reviewrank.operators.numbering import sorted_row_number
-from reviewrank.operators.ranking import SCORE
+from reviewrank.operators.ranking import SCORE, global_priors
+from reviewrank.session import materialize
 from reviewrank.sources.tables import REVIEW_COLUMNS
 
 
@@ -45,21 +46,18 @@ def rank_from_reviews(reviews: DataFrame, q: float = 0.25) -> DataFrame:
     """All reviewed products ranked by Bayesian average of their recomputed ratings.
 
     ``C`` is the exact ``q`` percentile of the products' mean ratings, ``m`` the exact
-    median of their rated counts (all products). Both are scalars from one global
-    aggregate; the rank is a skew-safe dense numbering.
+    median of their rated counts (all products). The reviews are aggregated once, into a
+    stored row per product; the rank is a skew-safe dense numbering.
     """
-    stats = rating_from_reviews(reviews).select("parent_asin", "rated_count", "average_rating")
-    priors = stats.agg(
-        F.percentile("average_rating", q).alias("c"),
-        F.percentile(F.col("rated_count").cast("double"), 0.5).alias("m"),
-    ).first()
+    stats = materialize(rating_from_reviews(reviews).select("parent_asin", "rated_count", "average_rating"))
+    prior_mean, prior_weight = global_priors(stats, "average_rating", "rated_count", q)
     scored = stats.withColumn(
         SCORE,
         bayes_average(
             "average_rating",
             "rated_count",
-            F.lit(priors["c"]).cast("double"),
-            F.lit(priors["m"]).cast("double"),
+            F.lit(prior_mean).cast("double"),
+            F.lit(prior_weight).cast("double"),
         ),
     )
     ranked = sorted_row_number(scored, score_order(SCORE), name="rank", tiebreak=False)
