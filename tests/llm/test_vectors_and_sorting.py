@@ -28,9 +28,25 @@ def test_vector_links_match_brute_force(spark):
     }
     assert all(found[i].n_links == 0 and found[i].kept for i in [*range(200, 206), 300])
     assert len(found) == 177
+    # The same from many small buckets, which take more hyperplanes and tables.
+    small = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(frame, bucket_rows=4).collect()}
+    assert small == found
     assert embedding_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_blocks_of_a_bucket_count_every_pair_once(monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 100)
+    rng = np.random.default_rng(1)
+    units = rng.standard_normal((5, 8))[np.arange(40) % 5] + 0.1 * rng.standard_normal((40, 8))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    near = (units @ units.T >= 0.93) & ~np.eye(40, dtype=bool)
+    one, part = np.ones(40, np.int64), np.arange(40) // 5 % 2
+    links, root = embedding_dedup._links(units, np.zeros((40, 1)), 0, one, None, 0.93)
+    assert (links == near.sum(1)).all() and near.any() and (root <= np.arange(40)).all()
+    links, _ = embedding_dedup._links(units, np.zeros((40, 1)), 0, one, part, 0.93)
+    assert (links == (near & (part[:, None] != part)).sum(1)).all()
+
+
 def test_large_bucket_is_cut_and_every_pair_met_once(spark):
     rows = spark.createDataFrame([(i % 2 * (i % 10 == 1), i) for i in range(100)], "key int, node bigint")
 
