@@ -89,12 +89,17 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.93, buck
     names = F.xxhash64("label", "embedding").alias("a"), F.hash("embedding", "label").alias("b")
     rows = materialize(rows.select("*", fit.alias("_fit"), *names))
     good = rows.where("_fit")
-    # Written as a file, this small table has a known size, by which Spark picks the join.
-    path = f"{checkpoint_dir(spark)}/labels-{uuid.uuid4()}"
+    folder = f"{checkpoint_dir(spark)}/vectors-{uuid.uuid4()}"
+
+    def stored(small: DataFrame, name: str) -> DataFrame:
+        """Written as a file, a small table has a known size, by which Spark picks the join."""
+        small.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(small.schema).parquet(f"{folder}/{name}")
+
     planes = F.greatest(F.lit(FEWEST), F.least(F.lit(MOST), F.ceil(F.log2(F.count("*") / bucket_rows)))).cast("int")
-    good.groupBy("label").agg(planes.alias("planes")).write.parquet(path)
+    labels = stored(good.groupBy("label").agg(planes.alias("planes")), "labels")
     vectors = good.groupBy("label", "embedding", "a", "b").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight"))
-    vectors = vectors.join(spark.read.parquet(path), "label").select("label", "embedding", "a", "b", "node", "weight", "planes")
+    vectors = vectors.join(labels, "label").select("label", "embedding", "a", "b", "node", "weight", "planes")
 
     def add_hashes(batches):
         for b in batches:
@@ -133,7 +138,8 @@ def near_duplicate_vectors(embeddings: DataFrame, min_cosine: float = 0.93, buck
                 [pa.array(x[linked]) for x in (node, node[root], links)], names=["a", "b", "links"]
             )
 
-    met = materialize(linking.deal_buckets(buckets, bucket, "node").mapInArrow(run, "a bigint, b bigint, links bigint"))
+    dealt = linking.deal_buckets(buckets, bucket, "node", large=stored(linking.large_buckets(buckets, bucket), "large"))
+    met = materialize(dealt.mapInArrow(run, "a bigint, b bigint, links bigint"))
     links = met.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     components = linking.connected_components(met.select("a", "b"))
     found = hashed.select("a", "b", "node", "weight").join(links, "node", "left").join(components, "node", "left").select(

@@ -20,10 +20,21 @@ from reviewrank.session import materialize
 PART_ROWS = 4096
 
 
-def deal_buckets(rows: DataFrame, bucket: list[str], node: str, part_rows: int = PART_ROWS) -> DataFrame:
-    """Shuffle ``rows`` by ``bucket``, sorted, adding ``_low``, ``_high`` (a pair of parts) and ``_part``."""
+def large_buckets(rows: DataFrame, bucket: list[str], part_rows: int = PART_ROWS) -> DataFrame:
+    """Buckets with more than ``part_rows`` rows, and the ``_parts`` to cut them into."""
     large = rows.groupBy(*bucket).count().where(F.col("count") > part_rows)
-    large = large.select(*bucket, F.ceil(F.col("count") / part_rows).cast("int").alias("_parts"))
+    return large.select(*bucket, F.ceil(F.col("count") / part_rows).cast("int").alias("_parts"))
+
+
+def deal_buckets(
+    rows: DataFrame, bucket: list[str], node: str, part_rows: int = PART_ROWS, large: DataFrame | None = None
+) -> DataFrame:
+    """Shuffle ``rows`` by ``bucket``, sorted, adding ``_low``, ``_high`` (a pair of parts) and ``_part``.
+
+    ``large`` is the result of ``large_buckets``, if it is stored. Then Spark knows its size, and
+    need not shuffle wide rows to join them with it.
+    """
+    large = large_buckets(rows, bucket, part_rows) if large is None else large
     parts = F.coalesce("_parts", F.lit(1))
     dealt = (
         rows.join(large, bucket, "left")
