@@ -159,3 +159,11 @@ def test_lookup_catalog_with_a_long_key_list(spark, data_dir):
     keys = real + [f"NO{i:08d}" for i in range(12_000)] + [None]
     got = sorted(map(tuple, catalog.lookup_catalog(cat, keys).collect()), key=repr)
     assert got == sorted(map(tuple, cat.collect()), key=repr)
+
+
+def test_indexed_search_broadcasts_no_vectors(spark, data_dir, scratch):
+    store = f"{data_dir}/sf0.01"
+    jobs.build_search_index(spark, store, scratch)
+    found = jobs.knn_approx(spark, store, index=scratch)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
+    assert "Join" in plan and "BroadcastExchange" not in plan
