@@ -115,7 +115,7 @@ def candidates(spark: SparkSession, path: str, queries: DataFrame, k: int = 100,
                     if bounds:
                         yield found()
                     block, query_ids = b["block"][i].as_py(), b["query_ids"].slice(i, 1).flatten().to_numpy()
-                    queries = _matrix(b["queries"][i].as_py(), len(query_ids), dim)
+                    queries = _matrix(b["queries"][i].as_py(), len(query_ids), dim).astype(np.float64)
                     squares, bounds = np.square(queries).sum(1)[:, None], _Bounds(len(queries), k)
                 ids, rows, scale, error = (b[c].slice(i, 1).flatten().to_numpy() for c in ("review_id", "batch", "scale", "error"))
                 x = b["codes"].slice(i, 1).flatten().flatten().to_numpy().reshape(-1, dim) * scale[:, None]

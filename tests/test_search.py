@@ -1,10 +1,12 @@
 """Exact search and per-search ranking on a hand-checked two-dimensional case."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reviewrank import jobs
+from reviewrank.operators import knn
 from reviewrank.operators.knn import exact_knn
 from reviewrank.plans import search
 from reviewrank.sources.tables import CATALOG_SCHEMA
@@ -167,3 +169,20 @@ def test_an_unchanged_catalog_changes_no_recommendation(spark, data_dir):
     read = lambda name: spark.read.parquet(f"{store}/{name}.parquet")
     same = search.compare_catalogs(read("search_requests"), read("review_vectors"), catalog, catalog)
     assert same.count() == same.where("old_rank = new_rank AND old_score <=> new_score").count() > 0
+
+
+def test_later_blocks_cost_few_exact_distances(monkeypatch):
+    # Made-up vectors: 40 blocks of 500 rows for 50 queries.
+    x = np.random.default_rng(4).standard_normal((20_000, 16)).astype(np.float32)
+    compared, exact = [], knn._exact_distances
+    monkeypatch.setattr(knn, "_exact_distances", lambda *pairs: compared.append(len(pairs[2])) or exact(*pairs))
+    queries, ids = knn._QueryBlock(np.arange(50), x[:50], 10, {}), np.arange(len(x))
+    for at in range(0, len(x), 500):
+        queries.score(x[at : at + 500], ids[at : at + 500], pa.array(["P"] * 500))
+    found = queries.best.found()
+    for q in range(50):
+        distance = np.cumsum(np.square(x.astype(float) - x[q]), axis=1)[:, -1]
+        nearest = np.lexsort((ids, distance))[:10]
+        assert (found[2][found[0] == q] == nearest).all() and (found[1][found[0] == q] == distance[nearest]).all()
+    # The ten nearest of every block would be 400 for each query.
+    assert sum(compared) < 50 * 150
