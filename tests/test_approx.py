@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewrank import jobs
+from reviewrank.operators.knn import pack_blocks
 from reviewrank.operators.vector_index import ROWS_PER_HIT, probe_clusters, read_index, similar_rows
 from reviewrank.plans import approx, catalog, embedding, search
 from reviewrank.sources import tables
@@ -167,3 +168,11 @@ def test_indexed_search_broadcasts_no_vectors(spark, data_dir, scratch):
     found = jobs.knn_approx(spark, store, index=scratch)
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple")
     assert "Join" in plan and "BroadcastExchange" not in plan
+
+
+def test_blocks_hold_one_group_of_unsorted_rows(spark):
+    # Made-up vectors, dealt to five groups in turn.
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("id", "int(id % 5) as cell", "array(float(id), float(1)) as embedding")
+    packed = pack_blocks(rows, "id", None, "embedding", 2, "cell").select("group", "ids").collect()
+    assert sorted(i for b in packed for i in b.ids) == list(range(20_000)) and len(packed) <= 10
+    assert all(i % 5 == b.group for b in packed for i in b.ids)
