@@ -5,13 +5,14 @@ from __future__ import annotations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same
 from reviewrank import jobs
 from reviewrank.operators import compressed_vectors
-from reviewrank.operators.knn import exact_knn
+from reviewrank.operators.knn import _Excluded, exact_knn
 from reviewrank.operators.vector_index import probe_clusters, read_index, update_index, write_index
 from reviewrank.plans import approx, reviewers, reviews, search
 from reviewrank.sources import tables
@@ -38,6 +39,27 @@ def test_late_reviews_do_not_depend_on_the_time_zone(spark, data_dir):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_values_left_out_are_found_for_all_queries_at_once():
+    excluded = _Excluded(pa.array(['["b","a"]', None, '["c","b"]', "[]"]))
+    queries, rows = excluded.pairs(pa.array(["b", None, "x", "a", "b"]))
+    assert sorted(zip(queries.tolist(), rows.tolist())) == [(0, 0), (0, 3), (0, 4), (2, 0), (2, 4)]
+    assert (np.diff(queries) >= 0).all()
+    assert not len(excluded.pairs(pa.array([None, None], pa.string()))[0])
+    assert not len(_Excluded(pa.array([None, "[]"], pa.string())).pairs(pa.array(["a"]))[0])
+
+
+def test_many_searches_are_dealt_out_before_the_rows(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((5000, 4)).astype("float32")
+    rows = spark.createDataFrame([(i, "p", v.tolist()) for i, v in enumerate(vectors)], "review_id long, parent_asin string, embedding array<float>")
+    searches = rows.selectExpr("review_id AS query_id", "embedding").repartition(3)
+    hits = exact_knn(rows.repartition(40), searches, 2, dim=4)
+    found = {(h.query_id, h.hit_rank): h.review_id for h in hits.collect()}
+    distance = np.square(vectors[:, None].astype(float) - vectors[None]).sum(2)
+    nearest = np.argsort(distance, axis=1, kind="stable")[:, :2]
+    assert found == {(q, i + 1): int(r) for q, row in enumerate(nearest) for i, r in enumerate(row)}
+
+
 def test_codes_bound_the_distance():
     rng = np.random.default_rng(1)
     x = np.vstack([rng.standard_normal((50, 384)) * 10.0 ** rng.integers(-9, 9, (50, 1)), np.zeros(384), np.eye(384)[:3]])
