@@ -138,3 +138,12 @@ def test_an_update_writes_only_the_clusters_it_changes(spark, scratch):
     assert before.items() <= after.items()
     written = spark.read.schema(schema).parquet(*{str(p.parent) for p in after.keys() - before.keys()})
     assert written.count() == 11100
+
+
+def test_pairs_of_products_are_not_written_to_the_checkpoint_folder(spark):
+    # Every one of 40 people reviewed the same 60 products: 2,400 reviews, 1,770 pairs of products.
+    rows = spark.range(2400).selectExpr("concat('u', id % 40) AS user_id", "concat('p', id div 40) AS parent_asin")
+    plan = reviewers.products_reviewed_together(rows)
+    assert plan.count() == 600 and {tuple(r) for r in plan.select("common_reviewers", "share").distinct().collect()} == {(40, 1.0)}
+    # The only join left to do is that of reviews by person.
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
