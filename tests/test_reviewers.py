@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from oracle import assert_same
 from reviewrank import jobs
 from reviewrank.operators import compressed_vectors
-from reviewrank.operators.knn import _Excluded, exact_knn
+from reviewrank.operators.knn import _Excluded, _QueryBlock, exact_knn
 from reviewrank.operators.vector_index import probe_clusters, read_index, update_index, write_index
 from reviewrank.plans import approx, reviewers, reviews, search
 from reviewrank.sources import tables
@@ -147,3 +147,15 @@ def test_pairs_of_products_are_not_written_to_the_checkpoint_folder(spark):
     assert plan.count() == 600 and {tuple(r) for r in plan.select("common_reviewers", "share").distinct().collect()} == {(40, 1.0)}
     # The only join left to do is that of reviews by person.
     assert plan._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
+def test_searches_with_few_elements_find_their_nearest_rows():
+    rng = np.random.default_rng(4)
+    x = rng.standard_normal((500, 64)).astype("float32")
+    queries = np.zeros((300, 64), "float32")
+    queries[np.arange(300), rng.integers(0, 9, 300)] = rng.integers(1, 4, 300)
+    block = _QueryBlock(np.arange(300), queries, 5)
+    block.score(x, np.arange(500), pa.array(["p"] * 500))
+    found = block.best.found()[2].reshape(300, 5)
+    distance = np.square(x[None].astype(float) - queries[:, None]).sum(2)
+    assert (found == np.argsort(distance, axis=1, kind="stable")[:, :5]).all()
