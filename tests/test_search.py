@@ -186,3 +186,15 @@ def test_later_blocks_cost_few_exact_distances(monkeypatch):
         assert (found[2][found[0] == q] == nearest).all() and (found[1][found[0] == q] == distance[nearest]).all()
     # The ten nearest of every block would be 400 for each query.
     assert sum(compared) < 50 * 150
+
+
+def test_exact_search_moves_rows_once_for_each_share_of_the_searches(spark, monkeypatch):
+    """Blocks of searches are as large as their share allows, so no share needs the rows more than once."""
+    pairs = []
+    monkeypatch.setattr(knn, "search_blocks", lambda joined, *_: pairs.append(joined.count()))
+    cores = spark.sparkContext.defaultParallelism
+    vector = F.array(F.col("id").cast("float"), F.lit(1.0).cast("float")).alias("embedding")
+    rows = spark.range(0, 10_000, 1, 1).select(F.col("id").alias("review_id"), F.lit("p").alias("parent_asin"), vector)
+    searches = spark.range(2500 * cores).select(F.col("id").alias("query_id"), vector)
+    exact_knn(rows, searches, 3, dim=2)
+    assert pairs == [cores]
